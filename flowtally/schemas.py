@@ -219,3 +219,13 @@ ENRICHED_SCHEMA = _with_audit(ENRICHED_COLUMNS)
 CONSOLIDATED_SCHEMA = _with_audit(CONSOLIDATED_COLUMNS)
 DAILY_PARTIAL_SCHEMA = _with_audit(DAILY_PARTIAL_COLUMNS)
 DAILY_TOTAL_SCHEMA = _with_audit(DAILY_TOTAL_COLUMNS)
+
+
+def _dedup_type(name: str) -> T.DataType:
+    if name in ("timestamp_ts", "time_ts"):
+        return T.TimestampType()
+    return _pair_type(name)
+
+
+DEDUP_FLOW_SCHEMA = T.StructType([T.StructField(c, _dedup_type(c), True) for c in DEDUP_FLOW_COLUMNS])
+DEDUP_QUOTA_SCHEMA = T.StructType([T.StructField(c, _dedup_type(c), True) for c in DEDUP_QUOTA_COLUMNS])

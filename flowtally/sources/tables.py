@@ -8,11 +8,15 @@ error, not a column of NULLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from flowtally.schemas import RAW_SCHEMAS
 
@@ -80,9 +84,19 @@ def empty_table(spark: SparkSession, schema: T.StructType, path: str) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
+def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows for. The rebalance
+    hint lets adaptive execution size the output: small partitions are coalesced and a hot
+    partition is split over several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Append Parquet files partitioned by the given columns."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -100,7 +114,7 @@ def append_to_table(df: DataFrame, table: str, fmt: str = "parquet", partition_c
 
 def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace a whole table with a result."""
-    writer = df.write.mode("overwrite")
+    writer = rebalanced(df, partition_cols).write.mode("overwrite")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -117,52 +131,77 @@ def partition_values(spark: SparkSession, path: str, schema: T.StructType, colum
     Only partition pruning and file listing run; no data file is opened.
     """
     wanted = sorted(set(values))
-    if not wanted or not path_exists(spark, path):
+    table = try_read(spark, path, schema) if wanted else None
+    if table is None:
         return set()
-    files = spark.read.schema(schema).parquet(path).where(F.col(column).isin(wanted)).inputFiles()
+    files = table.where(F.col(column).isin(wanted)).inputFiles()
     found = set()
     marker = f"/{column}="
     for f in files:
         if marker in f:
-            found.add(_unescape_partition(f.split(marker, 1)[1].split("/", 1)[0]))
+            found.add(unquote(f.split(marker, 1)[1].split("/", 1)[0]))
     return found
 
 
-def _unescape_partition(value: str) -> str:
-    from urllib.parse import unquote
-
-    return unquote(value)
+def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column: str | None = None) -> tuple[int, set[str]]:
+    """Run a write and return the rows it wrote and, if `column` is given, the values it wrote.
 
-
-def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> None:
+    The counts ride along the write as observed metrics, so the plan runs once. The set of
+    values is bounded by the number of partitions written.
+    """
+    obs = Observation(f"write-{uuid.uuid4().hex}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if column is not None:
+        metrics.append(F.collect_set(column).alias("values"))
+    writer_of(df.observe(obs, *metrics))
+    try:
+        got = obs.get
+    except Py4JJavaError as err:
+        # Adaptive execution replaces a subtree it finds empty at run time, metrics collector
+        # included; no metrics row then means the write produced no rows.
+        if "assertion failed" not in str(err):
+            raise
+        return 0, set()
+    return int(got.get("rows", 0) or 0), set(got.get("values", []) or [])
+
+
+def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> int:
     """Make the partitions `values` of the table at `path` hold exactly the rows of `df`.
 
     Partitions that receive rows are replaced by a dynamic overwrite, so a retry after a crash
-    rewrites them instead of appending a second copy. A batch value that gets no rows but
-    already holds files (left by an earlier, stopped attempt) is overwritten with an empty
-    result, because a dynamic overwrite leaves partitions without new rows untouched.
+    rewrites them instead of appending a second copy. A batch value that gets no rows now but
+    already held files (left by an earlier, stopped attempt) is then overwritten with an empty
+    result, because a dynamic overwrite leaves partitions without new rows untouched. Returns
+    the number of rows written.
     """
     spark = df.sparkSession
     values = list(values)
-    stale = partition_values(spark, path, schema, column, values)
+    existing = partition_values(spark, path, schema, column, values)
+
+    def write(d: DataFrame) -> None:
+        rebalanced(d, [column]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+    rows, written = write_observed(write, df, column)
+    stale = existing - written
     if stale:
         data_schema = T.StructType([f for f in schema.fields if f.name != column])
         empty = spark.createDataFrame([], data_schema)
         for value in sorted(stale):
             empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    return rows
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at a path, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Read a job-owned table with its declared schema; None when nothing exists at `path`."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a job-owned table with its declared schema; an absent table reads as empty."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    df = try_read(spark, path, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
