@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.columns import default_null
@@ -24,11 +25,12 @@ from flowtally.operators.generators import explode_list
 from flowtally.operators.joins import LEFT, RIGHT, band_condition
 from flowtally.plans.enrich import BAND, PAIR_KEYS, TAG, candidate_flow_hours
 from flowtally.plans.usage import daily_totals
-from flowtally.schemas import DAILY_KEYS, DAILY_MEASURES, FLOW_COLUMNS, PAIR_FLOW_COLUMNS, PAIR_QUOTA_COLUMNS, RAW_SCHEMAS
+from flowtally.schemas import DAILY_KEYS, DAILY_MEASURES, FLOW_COLUMNS, PAIR_FLOW_COLUMNS, PAIR_QUOTA_COLUMNS, PAIR_SCHEMA, RAW_SCHEMAS
 from flowtally.session import fresh_folder, use_utc
 from flowtally.targets import REGION_TABLES, WEEK_FIRST_HOUR, WEEK_LAST_HOUR
 
 DEFAULT_DELAY = "3 hours"
+REGION_PAIR_SCHEMA = T.StructType([*PAIR_SCHEMA.fields, T.StructField("region", T.StringType(), True)])
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -159,7 +161,7 @@ def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows, quota = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "enrich-stream")
     run_to_end(start_file_sink(pair_stream(flows, quota), f"{folder}/pairs", f"{folder}/checkpoint", ["event_date_hour"]))
-    return spark.read.parquet(f"{folder}/pairs").select(*PAIR_FLOW_COLUMNS, *PAIR_QUOTA_COLUMNS, "event_date_hour", "region")
+    return spark.read.schema(REGION_PAIR_SCHEMA).parquet(f"{folder}/pairs").select(*REGION_PAIR_SCHEMA.fieldNames())
 
 
 def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
