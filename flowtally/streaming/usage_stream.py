@@ -34,11 +34,16 @@ REGION_PAIR_SCHEMA = T.StructType([*PAIR_SCHEMA.fields, T.StructField("region",
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table as a file stream: `<name>.parquet` files under `folder`, declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A raw table `<name>.parquet` under `folder` as a file stream with its declared schema.
+
+    The table may be one file or a folder that new files keep arriving in. The path is given
+    as a glob (a one-letter class on the last character), which the file source accepts for
+    both layouts.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def region_flow_stream(flows: dict[str, DataFrame]) -> DataFrame:
