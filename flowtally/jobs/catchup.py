@@ -14,6 +14,7 @@ Differences from running the plain hourly step once per hour:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,18 +59,24 @@ class HourlyCatchup:
         return self.batches
 
     def write(self) -> dict[str, int]:
-        """Replace each region's batch partitions with the batch's enriched rows."""
+        """Replace each region's batch partitions with the batch's enriched rows.
+
+        The regions' writes are independent Spark jobs and are submitted concurrently.
+        """
         if not self.batches:
             self.plan()
-        for region, hours in self.batches.items():
+
+        def write_region(region: str) -> int:
+            hours = self.batches[region]
             if not hours:
-                self.written[region] = 0
-                continue
+                return 0
             target, step = REGION_TARGETS[region], REGION_STEPS[region]
             out = enriched_rows(region_hour_pairs(self.tables, region, hours[0], hours[-1]), self.run_id, step, self.load_ts)
-            self.written[region] = replace_partitions(
-                out, self.wh.table_path(target), ENRICHED_SCHEMA, "event_date_hour", hours
-            )
+            return replace_partitions(out, self.wh.table_path(target), ENRICHED_SCHEMA, "event_date_hour", hours)
+
+        regions = list(self.batches)
+        with ThreadPoolExecutor(max_workers=max(1, len(regions))) as pool:
+            self.written = dict(zip(regions, pool.map(write_region, regions)))
         return self.written
 
     def commit(self) -> None:

@@ -104,13 +104,14 @@ def candidate_flow_hours(hour: str | Column, first: str, last: str) -> Column:
         F.array(shift_hour_key(c, -1), c, shift_hour_key(c, 1)),
         lambda h: (h >= F.lit(first)) & (h <= F.lit(last)),
     )
-    windows = F.array(
-        *[
-            F.struct(F.lit(h).alias("h"), F.lit(add_hours(h, -1)).alias("lo"), F.lit(add_hours(h, 1)).alias("hi"))
-            for h in hour_range(first, last)
-        ]
+    # Batch hour i is keys[i + 1]; its window runs from keys[i] to keys[i + 2].
+    keys = F.lit(hour_range(add_hours(first, -1), add_hours(last, 1)))
+    n = len(hour_range(first, last))
+    inside = F.filter(
+        F.sequence(F.lit(1), F.lit(n)),
+        lambda i: (F.element_at(keys, i) <= c) & (c <= F.element_at(keys, i + 2)),
     )
-    odd = F.transform(F.filter(windows, lambda w: (w["lo"] <= c) & (c <= w["hi"])), lambda w: w["h"])
+    odd = F.transform(inside, lambda i: F.element_at(keys, i + 1))
     return F.when(is_hour_key(c), near).otherwise(odd)
 
 
