@@ -21,7 +21,7 @@ from flowtally.plans.cursors import read_positions, ready_hours
 from flowtally.plans.usage import daily_totals
 from flowtally.schemas import CURSOR_SCHEMA, DAILY_PARTIAL_COLUMNS, DEDUP_FLOW_SCHEMA, DEDUP_QUOTA_SCHEMA
 from flowtally.session import fresh_folder
-from flowtally.sources.tables import append_partitioned, inline_rows, overwrite, write_observed
+from flowtally.sources.tables import append_observed, inline_rows, overwrite
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import DEFAULT_START_HOUR, REGION_STEPS, REGION_TARGETS, REPORT_LOAD_TS, REPORT_RUN_ID
 
@@ -84,7 +84,7 @@ def replay_hour_by_hour(
         flows = staged_flows.where((F.col("region") == region) & (F.col("event_date_hour") == hour))
         quota = staged_quota.where(F.col("event_date_hour").between(add_hours(hour, -1), add_hours(hour, 1)))
         out = enriched_rows(enrich.band_pairs(flows.drop("region"), quota, hour, hour), run_id, step, load_ts)
-        rows, _ = write_observed(lambda d: append_partitioned(d, wh.table_path(target), ["event_date_hour"]), out)
+        rows = append_observed(out, wh.table_path(target), ["event_date_hour"])
         return timer.row(spark, rows)
 
     with ThreadPoolExecutor(max_workers=len(regions)) as pool:

@@ -29,7 +29,7 @@ from flowtally.schemas import (
     ENRICHED_SCHEMA,
 )
 from flowtally.session import fresh_folder
-from flowtally.sources.tables import append_partitioned, append_rows, replace_partitions, write_observed
+from flowtally.sources.tables import append_observed, replace_partitions
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import (
     DAILY_STEP,
@@ -71,7 +71,7 @@ def run_hourly_step(tables: UsageTables, wh: Warehouse, region: str, run_id: str
         raise ValueError(f"{target} has no committed hour; seed the cursor or run the catch-up with a start hour")
     hour = add_hours(c, 1)
     out = enriched_rows(region_hour_pairs(tables, region, hour, hour), run_id, step, load_ts)
-    rows, _ = write_observed(lambda d: append_partitioned(d, wh.table_path(target), ["event_date_hour"]), out)
+    rows = append_observed(out, wh.table_path(target), ["event_date_hour"])
     wh.commit(cursor_row(wh.spark, target, hour, f"{run_id}.{step}"))
     wh.log(timer.row(wh.spark, rows))
     return hour
@@ -105,7 +105,7 @@ def run_consolidation(
     job_id = f"{run_id}.{UNION_STEP}"
     path = wh.table_path(UNION_TARGET)
     if upper is None:
-        written, _ = write_observed(lambda d: append_partitioned(d, path, ["event_date_hour"]), out)
+        written = append_observed(out, path, ["event_date_hour"])
         wh.commit(commit_from_max(wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA), UNION_TARGET, job_id))
     elif upper >= lo:
         written = replace_partitions(out, path, CONSOLIDATED_SCHEMA, "event_date_hour", hour_range(lo, upper))
@@ -139,7 +139,7 @@ def run_daily(
     if upper is not None and upper >= lo:
         rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
         out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
-        written, _ = write_observed(lambda d: append_partitioned(d, wh.table_path(DAILY_TARGET), ["event_date"]), out)
+        written = append_observed(out, wh.table_path(DAILY_TARGET), ["event_date"])
         wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
     wh.log(timer.row(wh.spark, written))
     return lo, upper, written
@@ -154,7 +154,7 @@ def append_run_results(wh: Warehouse, results: DataFrame) -> int:
     """Flatten a run's step results and append them to the run log; nothing when there are none."""
     if results.isEmpty():
         return 0
-    rows, _ = write_observed(lambda d: append_rows(d, wh.run_log_path), flatten_results(results))
+    rows = append_observed(flatten_results(results), wh.run_log_path)
     return rows
 
 

@@ -115,13 +115,21 @@ def candidate_flow_hours(hour: str | Column, first: str, last: str) -> Column:
     return F.when(is_hour_key(c), near).otherwise(odd)
 
 
-def _hour_batches(flows: DataFrame, quota: DataFrame, first: str, last: str) -> tuple[DataFrame, DataFrame]:
+def _hour_batches(
+    flows: DataFrame, quota: DataFrame, first: str, last: str, hot_rows: int | None
+) -> tuple[DataFrame, DataFrame]:
     f = flows.where(F.col("event_date_hour").between(first, last) & is_hour_key("event_date_hour"))
     q = quota.where(F.col("event_date_hour").between(add_hours(first, -1), add_hours(last, 1)))
     q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
+    if hot_rows is not None:
+        f, q = salt_hot_keys(f, q, ["msisdn", "event_date_hour"], ["msisdn", "flow_hour"], hot_rows)
     return f, q
 
 
+def _keys(hot_rows: int | None) -> list[tuple[str, str]]:
+    return PAIR_KEYS + ([("_salt", "_salt")] if hot_rows is not None else [])
+
+
 def _pair_columns(extra_keys: Sequence[str]) -> list[Column]:
     return (
         [F.col(f"{LEFT}.{k}").alias(k) for k in extra_keys]
@@ -133,6 +141,46 @@ def _pair_columns(extra_keys: Sequence[str]) -> list[Column]:
 
 PAIR_KEYS = [("msisdn", "msisdn"), (TAG, "reserved_2"), ("event_date_hour", "flow_hour")]
 
+# Hot-key salting, off unless a threshold is given: a (subscriber, hour) with at least that many
+# flow tags has its flows spread over SALT_BUCKETS join keys and its quota rows copied to each.
+SALT_BUCKETS = 16
+
+
+def hot_keys(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
+    """Key combinations holding at least `min_rows` rows.
+
+    At most `rows / min_rows` combinations can qualify, which bounds what is broadcast; counted
+    inside the same plan, with a map-side partial count.
+    """
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= F.lit(min_rows)).select(*keys)
+
+
+def salt_hot_keys(
+    flows: DataFrame,
+    quota: DataFrame,
+    flow_keys: list[str],
+    quota_keys: list[str],
+    min_rows: int,
+    buckets: int = SALT_BUCKETS,
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` join key that splits hot keys over `buckets` tasks; results are unchanged.
+
+    A hot key's flows get a bucket from a hash of the whole row (deterministic, so a retried
+    task routes rows the same way) and its quota rows are copied to every bucket; other keys
+    keep bucket 0 on both sides.
+    """
+    hot = F.broadcast(hot_keys(flows, flow_keys, min_rows).withColumn("_hot", F.lit(True)))
+    f = flows.join(hot, flow_keys, "left")
+    f = f.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in flows.columns]), F.lit(buckets))).otherwise(0)
+    ).drop("_hot")
+    renamed = hot.select(*[F.col(a).alias(b) for a, b in zip(flow_keys, quota_keys)], "_hot")
+    q = quota.join(renamed, quota_keys, "left")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    q = q.withColumn("_salt", F.explode(copies)).drop("_hot")
+    return f, q
+
 
 def band_pairs(
     flows: DataFrame,
@@ -140,14 +188,17 @@ def band_pairs(
     first: str,
     last: str,
     extra_keys: Sequence[str] = (),
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Pairs of deduplicated flow tags filed under hours `first..last` with their quota records.
 
     Equals running the one-hour match for every hour of the range and combining the results
     as a bag. `flows` and `quota` are outputs of :func:`dedup_flows` and :func:`dedup_quota`.
+    Hot keys are split at run time by adaptive skew-join splitting; with `hot_rows`, every
+    subscriber-hour with at least that many flow tags is also salted explicitly.
     """
-    f, q = _hour_batches(flows, quota, first, last)
-    joined = band_join(f, q, PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND)
+    f, q = _hour_batches(flows, quota, first, last, hot_rows)
+    joined = band_join(f, q, _keys(hot_rows), "timestamp_ts", "time_ts", BAND, BAND)
     return joined.select(*_pair_columns(extra_keys))
 
 
@@ -157,14 +208,15 @@ def flow_match_counts(
     first: str,
     last: str,
     extra_keys: Sequence[str] = (),
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Every deduplicated flow tag filed under `first..last` with its number of pairs (`matches`).
 
-    One left outer band join; the count groups by the flow columns, which contain the join keys,
-    so it runs in the join's own stage without another shuffle.
+    One left outer band join (flows are never copied by salting, only quota rows, so each flow
+    row is counted once), then a count grouped by the flow columns.
     """
-    f, q = _hour_batches(flows, quota, first, last)
-    joined = band_join(f, q, PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND, how="left")
+    f, q = _hour_batches(flows, quota, first, last, hot_rows)
+    joined = band_join(f, q, _keys(hot_rows), "timestamp_ts", "time_ts", BAND, BAND, how="left")
     group = [F.col(f"{LEFT}.{c}").alias(c) for c in [*extra_keys, *DEDUP_FLOW_COLUMNS]]
     return joined.groupBy(*group).agg(F.count(F.col(f"{RIGHT}.msisdn")).alias("matches"))
 
@@ -173,7 +225,9 @@ def _hour_of(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(3600))
 
 
-def event_time_pairs(flows: DataFrame, quota: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def event_time_pairs(
+    flows: DataFrame, quota: DataFrame, extra_keys: Sequence[str] = (), hot_rows: int | None = None
+) -> DataFrame:
     """Pairs by event time alone: same subscriber and key, times within one hour, any partition.
 
     Flows are bucketed by the hour their time falls in and each quota record is copied to the
@@ -185,6 +239,9 @@ def event_time_pairs(flows: DataFrame, quota: DataFrame, extra_keys: Sequence[st
         "bucket", F.explode(F.sequence(_hour_of(F.col("time_ts")) - 1, _hour_of(F.col("time_ts")) + 1))
     )
     keys = [("msisdn", "msisdn"), (TAG, "reserved_2"), ("bucket", "bucket")]
+    if hot_rows is not None:
+        f, q = salt_hot_keys(f, q, ["msisdn", "bucket"], ["msisdn", "bucket"], hot_rows)
+        keys.append(("_salt", "_salt"))
     joined = band_join(f, q, keys, "timestamp_ts", "time_ts", BAND, BAND)
     return joined.select(*_pair_columns(extra_keys))
 

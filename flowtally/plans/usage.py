@@ -45,10 +45,16 @@ def hour_bounds(flows: DataFrame) -> tuple[str, str] | None:
     return row["lo"], row["hi"]
 
 
-def region_pairs(tables: UsageTables, first: str = WEEK_FIRST_HOUR, last: str = WEEK_LAST_HOUR) -> DataFrame:
-    """All pairs of both regions for flow hours `first..last`, with `region` first."""
+def region_pairs(
+    tables: UsageTables, first: str = WEEK_FIRST_HOUR, last: str = WEEK_LAST_HOUR, hot_rows: int | None = None
+) -> DataFrame:
+    """All pairs of both regions for flow hours `first..last`, with `region` first.
+
+    `hot_rows` salts subscriber-hours with at least that many flow tags (see
+    :func:`flowtally.plans.enrich.salt_hot_keys`).
+    """
     flows, quota = regional_inputs(tables)
-    return enrich.band_pairs(flows, quota, first, last, extra_keys=("region",))
+    return enrich.band_pairs(flows, quota, first, last, extra_keys=("region",), hot_rows=hot_rows)
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:
@@ -99,13 +105,13 @@ def band_join_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.pair_rows(enrich.event_time_pairs(flows, quota))
 
 
-def usage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_backfill(spark: SparkSession, tables_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Final daily totals over every hour of the week and both regions, in one plan.
 
     Equals running the hourly enrichment for every hour and region, consolidating, and
-    re-summing the daily partials.
+    re-summing the daily partials. Pass `hot_rows` to salt known hot subscriber-hours.
     """
-    return daily_totals(region_pairs(UsageTables(spark, tables_dir)))
+    return daily_totals(region_pairs(UsageTables(spark, tables_dir), hot_rows=hot_rows))
 
 
 def geography_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,19 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str])
     rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
+def append_observed(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> int:
+    """Append like :func:`append_partitioned` and return the number of rows written."""
+
+    def write(d: DataFrame) -> None:
+        writer = d.write.mode("append")
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
+        writer.parquet(path)
+
+    rows, _ = write_observed(write, rebalanced(df, partition_cols))
+    return rows
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append a result to an unpartitioned table, columns by position of the declared order."""
     df.write.mode("append").parquet(path)
@@ -147,7 +160,9 @@ def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column
     """Run a write and return the rows it wrote and, if `column` is given, the values it wrote.
 
     The counts ride along the write as observed metrics, so the plan runs once. The set of
-    values is bounded by the number of partitions written.
+    values is bounded by the number of partitions written. Observe above any exchange (pass an
+    already rebalanced frame): metrics of the writing stage count each row once, while a map
+    stage recomputed after a lost executor would count its rows again.
     """
     obs = Observation(f"write-{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
@@ -179,9 +194,9 @@ def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: s
     existing = partition_values(spark, path, schema, column, values)
 
     def write(d: DataFrame) -> None:
-        rebalanced(d, [column]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
-    rows, written = write_observed(write, df, column)
+    rows, written = write_observed(write, rebalanced(df, [column]), column)
     stale = existing - written
     if stale:
         data_schema = T.StructType([f for f in schema.fields if f.name != column])

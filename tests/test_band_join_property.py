@@ -54,19 +54,32 @@ def brute_force(frows, qrows):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(frows=flow_rows, qrows=quota_rows)
-def test_band_pairs_equal_brute_force(spark, frows, qrows):
-    pairs = enrich.band_pairs(flows_df(spark, frows), quota_df(spark, qrows), FIRST, LAST)
+# Salting every key, salting keys with two or more rows, and no salting give the same pairs.
+SHARES = st.sampled_from([1, 2, None])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(frows=flow_rows, qrows=quota_rows, share=SHARES)
+def test_band_pairs_equal_brute_force(spark, frows, qrows, share):
+    pairs = enrich.band_pairs(flows_df(spark, frows), quota_df(spark, qrows), FIRST, LAST, hot_rows=share)
     got = Counter(
         (r.msisdn, r.monitoring_key_tag_exploded, r.vol_inc, r.quota_usage, r.event_date_hour) for r in pairs.collect()
     )
     assert got == brute_force(frows, qrows)
 
 
+def test_match_counts_count_each_flow_once_when_salted(spark):
+    frows = [("s1", BASE, "1", "2024-02-01--00", 1), ("s1", BASE, "2", "2024-02-01--00", 2), (None, BASE, "1", "2024-02-01--00", 3)]
+    qrows = [("s1", BASE, "1", "2024-02-01--00", 7), ("s1", BASE + timedelta(minutes=5), "1", "2024-02-01--00", 8)]
+    for share in (1, None):
+        counts = enrich.flow_match_counts(flows_df(spark, frows), quota_df(spark, qrows), FIRST, LAST, hot_rows=share)
+        assert sorted((r.vol_inc, r.matches) for r in counts.collect()) == [(1, 2), (2, 0), (3, 0)]
+
+
 def test_event_time_pairs_ignore_partitions(spark):
     frows = [("s1", BASE, "1", "2024-02-01--00", 1), ("s1", BASE + timedelta(hours=3), "1", "2024-02-01--00", 2)]
     qrows = [("s1", BASE + timedelta(hours=2), "1", "2024-02-01--06", 7), ("s1", BASE - timedelta(hours=1), "1", "x", 8)]
-    pairs = enrich.event_time_pairs(flows_df(spark, frows), quota_df(spark, qrows))
-    got = sorted((r.vol_inc, r.quota_usage) for r in pairs.collect())
-    assert got == [(1, 8), (2, 7)]
+    for share in (1, None):
+        pairs = enrich.event_time_pairs(flows_df(spark, frows), quota_df(spark, qrows), hot_rows=share)
+        got = sorted((r.vol_inc, r.quota_usage) for r in pairs.collect())
+        assert got == [(1, 8), (2, 7)]
