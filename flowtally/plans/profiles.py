@@ -30,7 +30,7 @@ from flowtally.targets import WEEK_FIRST_HOUR, WEEK_LAST_HOUR
 RAW_NAMES = ["flow_records_a", "flow_records_b", "quota_records"]
 
 
-def _event_times(tables: UsageTables) -> DataFrame:
+def event_times(tables: UsageTables) -> DataFrame:
     """Every raw row as (table_name, event_date_hour, event_ts)."""
     parts = []
     for name in RAW_NAMES:
@@ -72,7 +72,7 @@ def hour_key_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw table and partition hour: rows, unparseable times, and rows filed late or early."""
-    rows = _event_times(UsageTables(spark, tables_dir))
+    rows = event_times(UsageTables(spark, tables_dir))
     event_hour, part = hour_floor("event_ts"), parse_hour_key("event_date_hour")
     return rows.groupBy("table_name", "event_date_hour").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -84,7 +84,7 @@ def misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw table, how many rows lie each number of hours behind their partition hour."""
-    rows = _event_times(UsageTables(spark, tables_dir)).where(F.col("event_ts").isNotNull())
+    rows = event_times(UsageTables(spark, tables_dir)).where(F.col("event_ts").isNotNull())
     lag = hours_between(hour_floor("event_ts"), parse_hour_key("event_date_hour"))
     counts = rows.groupBy("table_name", lag.alias("lag_hours")).agg(F.count(F.lit(1)).alias("rows"))
     totals = counts.groupBy("table_name").agg(F.sum("rows").alias("parsed"))

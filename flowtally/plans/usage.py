@@ -195,6 +195,24 @@ def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quota_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and flow date: flow tags, tags whose key the subscriber has any quota record
+    for, and tags that found a record in their band.
+
+    Separates keys no quota record ever carries (a provisioning gap) from timing misses (a record
+    exists but outside the hour windows), the two reasons traffic drops out of the totals.
+    """
+    flows, quota = regional_inputs(UsageTables(spark, tables_dir))
+    counts = enrich.flow_match_counts(flows, quota, WEEK_FIRST_HOUR, WEEK_LAST_HOUR, extra_keys=("region",))
+    keys = quota.select("msisdn", F.col("reserved_2").alias(enrich.TAG)).distinct().withColumn("_known", F.lit(True))
+    tagged = counts.join(keys, ["msisdn", enrich.TAG], "left")
+    return tagged.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
+        F.count(F.lit(1)).alias("flow_tags"),
+        F.count(F.when(F.col("_known"), 1)).alias("known_key_tags"),
+        F.count(F.when(F.col("matches") > 0, 1)).alias("matched_tags"),
+    )
+
+
 def date_boundary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose quota date differs from the flow's partition date, per region and both dates."""
     pairs = region_pairs(UsageTables(spark, tables_dir))

@@ -169,3 +169,11 @@ SELECT region, substr(event_date_hour, 1, 10) AS flow_date, event_date, count(*)
 FROM pairs
 WHERE event_date IS NULL OR event_date <> substr(event_date_hour, 1, 10)
 GROUP BY region, flow_date, event_date"""
+
+QUOTA_KEY_COVERAGE_SQL = f"""{ALL},
+known AS (SELECT DISTINCT msisdn, reserved_2 FROM quota_dedup)
+SELECT m.region, substr(m.event_date_hour, 1, 10) AS flow_date, count(*) AS flow_tags,
+       count(k.msisdn) AS known_key_tags, count(*) FILTER (WHERE m.matches > 0) AS matched_tags
+FROM matches m
+LEFT JOIN known k ON k.msisdn = m.msisdn AND k.reserved_2 = m.monitoring_key_tag_exploded
+GROUP BY m.region, flow_date"""

@@ -20,6 +20,7 @@ PAIRS = [
     ("flowtally.jobs.steps", "flowtally.jobs.jobs_sql"),
     ("flowtally.jobs.catchup", "flowtally.jobs.jobs_sql"),
     ("flowtally.streaming.usage_stream", "flowtally.streaming.usage_stream_sql"),
+    ("flowtally.streaming.lateness", "flowtally.streaming.lateness_sql"),
 ]
 
 # Slow iterative replay: checked at the smallest scale only.
