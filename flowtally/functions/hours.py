@@ -86,6 +86,21 @@ def hour_key_date(key: str | Column) -> Column:
     return F.substring(_col(key), 1, 10)
 
 
+def in_hour(key: str | Column, hour: str) -> Column:
+    """Rows filed under exactly one hour; a plain comparison, so it prunes partitions."""
+    return _col(key) == F.lit(hour)
+
+
+def in_hour_window(key: str | Column, first: str, last: str) -> Column:
+    """Rows filed under hours `first..last`, both included, comparing keys as strings."""
+    return _col(key).between(first, last)
+
+
+def since_hour(key: str | Column, first: str) -> Column:
+    """Rows filed under `first` or any later hour, with no upper bound."""
+    return _col(key) >= F.lit(first)
+
+
 def hour_floor(ts: str | Column) -> Column:
     """The start of the hour a timestamp falls in."""
     return F.date_trunc("hour", _col(ts))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowtally.functions.hours import add_hours, hour_range
+from flowtally.functions.hours import add_hours, hour_range, in_hour, in_hour_window
 from flowtally.jobs.steps import LoadTime, daily_partials, enriched_rows, run_consolidation, run_daily
 from flowtally.jobs.warehouse import StepTimer, Warehouse
 from flowtally.operators.aggregates import union_all
@@ -81,8 +81,8 @@ def replay_hour_by_hour(
     def hourly_step(region: str, hour: str) -> DataFrame:
         target, step = REGION_TARGETS[region], REGION_STEPS[region]
         timer = StepTimer(run_id, step, target)
-        flows = staged_flows.where((F.col("region") == region) & (F.col("event_date_hour") == hour))
-        quota = staged_quota.where(F.col("event_date_hour").between(add_hours(hour, -1), add_hours(hour, 1)))
+        flows = staged_flows.where((F.col("region") == region) & in_hour("event_date_hour", hour))
+        quota = staged_quota.where(in_hour_window("event_date_hour", add_hours(hour, -1), add_hours(hour, 1)))
         out = enriched_rows(enrich.band_pairs(flows.drop("region"), quota, hour, hour), run_id, step, load_ts)
         rows = append_observed(out, wh.table_path(target), ["event_date_hour"])
         return timer.row(spark, rows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import with_audit
-from flowtally.functions.hours import add_hours, hour_range
+from flowtally.functions.hours import add_hours, hour_range, since_hour
 from flowtally.jobs.warehouse import StepTimer, Warehouse
 from flowtally.operators.aggregates import union_all
 from flowtally.plans import enrich
@@ -97,7 +97,7 @@ def run_consolidation(
     lo = add_hours(start_position(wh.cursors(), UNION_TARGET, start_hour), 1)
     parts = []
     for region in regions:
-        rows = wh.table(REGION_TARGETS[region], ENRICHED_SCHEMA).where(F.col("event_date_hour") >= lo)
+        rows = wh.table(REGION_TARGETS[region], ENRICHED_SCHEMA).where(since_hour("event_date_hour", lo))
         if upper is not None:
             rows = rows.where(F.col("event_date_hour") <= upper)
         parts.append(rows)

@@ -23,6 +23,7 @@ from flowtally.functions.columns import default_null
 from flowtally.functions.hours import (
     add_hours,
     hour_range,
+    in_hour_window,
     is_hour_key,
     parse_flow_time,
     parse_quota_time,
@@ -118,8 +119,8 @@ def candidate_flow_hours(hour: str | Column, first: str, last: str) -> Column:
 def _hour_batches(
     flows: DataFrame, quota: DataFrame, first: str, last: str, hot_rows: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    f = flows.where(F.col("event_date_hour").between(first, last) & is_hour_key("event_date_hour"))
-    q = quota.where(F.col("event_date_hour").between(add_hours(first, -1), add_hours(last, 1)))
+    f = flows.where(in_hour_window("event_date_hour", first, last) & is_hour_key("event_date_hour"))
+    q = quota.where(in_hour_window("event_date_hour", add_hours(first, -1), add_hours(last, 1)))
     q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
     if hot_rows is not None:
         f, q = salt_hot_keys(f, q, ["msisdn", "event_date_hour"], ["msisdn", "flow_hour"], hot_rows)

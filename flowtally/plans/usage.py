@@ -213,6 +213,50 @@ def quota_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# The columns of a deduplicated flow tag that identify its raw row: all but the parsed time and tag.
+RAW_IDENTITY = ["region", *[c for c in DEDUP_FLOW_COLUMNS if c not in ("timestamp_ts", enrich.TAG)]]
+
+
+def usage_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and flow date: raw inbound volume, the volume of raw rows that found a quota
+    record, and the volume carried into pairs.
+
+    `match_share` = matched / raw shows what the totals lose to unmatched traffic and `fanout` =
+    enriched / matched what they gain from counting a flow once per tag and matching record.
+    A raw row counts as matched when any of its tags has a pair; each raw row counts once.
+    """
+    tables = UsageTables(spark, tables_dir)
+    raw = tables.all_flows()
+    keys = ["region", "flow_date"]
+    flow_date = hour_key_date("event_date_hour").alias("flow_date")
+    raw_vol = raw.distinct().groupBy("region", flow_date).agg(F.coalesce(F.sum("vol_inc"), F.lit(0)).alias("raw_vol_inc"))
+    result = raw_vol
+    bounds = hour_bounds(raw)
+    if bounds is not None:
+        flows, quota = regional_inputs(tables)
+        counts = enrich.flow_match_counts(flows, quota, *bounds, extra_keys=("region",))
+        matched_rows = counts.groupBy(*RAW_IDENTITY).agg(F.max("matches").alias("m")).where(F.col("m") > 0)
+        matched = matched_rows.groupBy("region", flow_date).agg(F.sum("vol_inc").alias("matched_vol_inc"))
+        pairs = enrich.band_pairs(flows, quota, *bounds, extra_keys=("region",))
+        enriched = pairs.groupBy("region", flow_date).agg(F.sum("vol_inc").alias("enriched_vol_inc"))
+        result = result.join(matched, keys, "left").join(enriched, keys, "left")
+    else:
+        result = result.withColumns(
+            {"matched_vol_inc": F.lit(None).cast("bigint"), "enriched_vol_inc": F.lit(None).cast("bigint")}
+        )
+    raw_v = F.col("raw_vol_inc").cast("bigint")
+    matched_v = F.coalesce(F.col("matched_vol_inc"), F.lit(0)).cast("bigint")
+    enriched_v = F.coalesce(F.col("enriched_vol_inc"), F.lit(0)).cast("bigint")
+    return result.select(
+        *keys,
+        raw_v.alias("raw_vol_inc"),
+        matched_v.alias("matched_vol_inc"),
+        enriched_v.alias("enriched_vol_inc"),
+        F.when(raw_v != 0, matched_v.cast("double") / raw_v.cast("double")).alias("match_share"),
+        F.when(matched_v != 0, enriched_v.cast("double") / matched_v.cast("double")).alias("fanout"),
+    )
+
+
 def date_boundary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose quota date differs from the flow's partition date, per region and both dates."""
     pairs = region_pairs(UsageTables(spark, tables_dir))

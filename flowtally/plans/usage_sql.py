@@ -177,3 +177,31 @@ SELECT m.region, substr(m.event_date_hour, 1, 10) AS flow_date, count(*) AS flow
 FROM matches m
 LEFT JOIN known k ON k.msisdn = m.msisdn AND k.reserved_2 = m.monitoring_key_tag_exploded
 GROUP BY m.region, flow_date"""
+
+USAGE_RECONCILIATION_DAILY_SQL = f"""{ALL},
+raw AS (
+  SELECT region, substr(event_date_hour, 1, 10) AS flow_date, CAST(coalesce(sum(vol_inc), 0) AS BIGINT) AS raw_vol_inc
+  FROM (SELECT DISTINCT * FROM flows) GROUP BY region, flow_date
+),
+matched_rows AS (
+  SELECT region, msisdn, "timestamp", rat, application, application_category, vol_inc, vol_out, client_ip,
+         client_port, location, monitoring_key_tag, event_date_hour
+  FROM matches GROUP BY ALL HAVING max(matches) > 0
+),
+matched AS (
+  SELECT region, substr(event_date_hour, 1, 10) AS flow_date, sum(vol_inc) AS matched_vol_inc
+  FROM matched_rows GROUP BY region, flow_date
+),
+enriched AS (
+  SELECT region, substr(event_date_hour, 1, 10) AS flow_date, sum(vol_inc) AS enriched_vol_inc
+  FROM pairs GROUP BY region, flow_date
+)
+SELECT r.region, r.flow_date, r.raw_vol_inc,
+       CAST(coalesce(m.matched_vol_inc, 0) AS BIGINT) AS matched_vol_inc,
+       CAST(coalesce(e.enriched_vol_inc, 0) AS BIGINT) AS enriched_vol_inc,
+       CASE WHEN r.raw_vol_inc <> 0 THEN CAST(coalesce(m.matched_vol_inc, 0) AS DOUBLE) / r.raw_vol_inc END AS match_share,
+       CASE WHEN coalesce(m.matched_vol_inc, 0) <> 0
+            THEN CAST(coalesce(e.enriched_vol_inc, 0) AS DOUBLE) / m.matched_vol_inc END AS fanout
+FROM raw r
+LEFT JOIN matched m ON m.region = r.region AND m.flow_date = r.flow_date
+LEFT JOIN enriched e ON e.region = r.region AND e.flow_date = r.flow_date"""

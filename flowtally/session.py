@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings a usage session should run with. Adaptive execution re-plans joins from measured
 # sizes (broadcasting only what it measured small), splits skewed join partitions even when
-# that costs an extra shuffle, and coalesces small shuffle partitions.
+# that costs an extra shuffle, and coalesces small shuffle partitions. Streaming state lives in
+# RocksDB, off the JVM heap, so dedup and join state can grow past executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

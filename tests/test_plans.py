@@ -63,3 +63,25 @@ def test_projection_is_pruned(spark):
 def test_top_k_limits_each_group_before_the_shuffle(spark):
     text = plan_text(reports.top_applications_daily(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_hot_subscriber_is_salted_without_changing_totals(spark):
+    from datetime import datetime, timedelta
+
+    from flowtally.plans import enrich
+    from flowtally.plans.usage import daily_totals
+    from flowtally.schemas import DEDUP_FLOW_SCHEMA, DEDUP_QUOTA_SCHEMA
+
+    base = datetime(2024, 2, 1, 0, 0)
+    hour = "2024-02-01--00"
+    # One subscriber-hour holds a third of all flow tags.
+    hot = [("hot", None, base + timedelta(seconds=i), "4G", "app", "cat", i, 1, "ip", 1, "loc", "1", "1", hour) for i in range(300)]
+    cold = [(f"s{i}", None, base, "4G", "app", "cat", i, 1, "ip", 1, "loc", "1", "1", hour) for i in range(600)]
+    flows = spark.createDataFrame(hot + cold, DEDUP_FLOW_SCHEMA)
+    quota_rows = [(s, "p", None, base, "k", "c", "plan", "active", "1", "cell", 5, "2024-02-01", hour) for s in ["hot", "s1", "s2"]]
+    quota = spark.createDataFrame(quota_rows, DEDUP_QUOTA_SCHEMA)
+    salted = enrich.band_pairs(flows, quota, hour, hour, hot_rows=100)
+    assert "_salt" in plan_text(salted)
+    plain = enrich.band_pairs(flows, quota, hour, hour)
+    assert sorted(map(tuple, daily_totals(salted).collect())) == sorted(map(tuple, daily_totals(plain).collect()))
+    assert salted.count() == 302
