@@ -84,7 +84,7 @@ def replay_hour_by_hour(
         flows = staged_flows.where((F.col("region") == region) & in_hour("event_date_hour", hour))
         quota = staged_quota.where(in_hour_window("event_date_hour", add_hours(hour, -1), add_hours(hour, 1)))
         out = enriched_rows(enrich.band_pairs(flows.drop("region"), quota, hour, hour), run_id, step, load_ts)
-        rows = append_observed(out, wh.table_path(target), ["event_date_hour"])
+        rows = append_observed(out, wh.table_path(target), ["event_date_hour"], rebalance=False)
         return timer.row(spark, rows)
 
     with ThreadPoolExecutor(max_workers=len(regions)) as pool:

@@ -71,7 +71,7 @@ def run_hourly_step(tables: UsageTables, wh: Warehouse, region: str, run_id: str
         raise ValueError(f"{target} has no committed hour; seed the cursor or run the catch-up with a start hour")
     hour = add_hours(c, 1)
     out = enriched_rows(region_hour_pairs(tables, region, hour, hour), run_id, step, load_ts)
-    rows = append_observed(out, wh.table_path(target), ["event_date_hour"])
+    rows = append_observed(out, wh.table_path(target), ["event_date_hour"], rebalance=False)
     wh.commit(cursor_row(wh.spark, target, hour, f"{run_id}.{step}"))
     wh.log(timer.row(wh.spark, rows))
     return hour

@@ -121,7 +121,11 @@ def _hour_batches(
 ) -> tuple[DataFrame, DataFrame]:
     f = flows.where(in_hour_window("event_date_hour", first, last) & is_hour_key("event_date_hour"))
     q = quota.where(in_hour_window("event_date_hour", add_hours(first, -1), add_hours(last, 1)))
-    q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
+    if first == last:
+        # One flow hour: the filter above is exactly its quota window.
+        q = q.withColumn("flow_hour", F.lit(first))
+    else:
+        q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
     if hot_rows is not None:
         f, q = salt_hot_keys(f, q, ["msisdn", "event_date_hour"], ["msisdn", "flow_hour"], hot_rows)
     return f, q

@@ -19,7 +19,6 @@ from flowtally.schemas import (
     DAILY_TOTAL_COLUMNS,
     DEDUP_FLOW_COLUMNS,
     FLOW_COLUMNS,
-    PAIR_COLUMNS,
 )
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import WEEK_FIRST_HOUR, WEEK_LAST_HOUR
@@ -268,23 +267,3 @@ def date_boundary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pairs"), F.sum("vol_inc").alias("vol_inc"))
     )
 
-
-__all__ = [
-    "PAIR_COLUMNS",
-    "band_candidates_per_flow",
-    "band_join_all_hours",
-    "band_join_one_hour",
-    "consolidated_rows",
-    "daily_totals",
-    "date_boundary_pairs",
-    "dedup_flows",
-    "dedup_quota",
-    "explode_flow_tags",
-    "fanout_inflation",
-    "geography_daily_totals",
-    "match_rate_by_hour",
-    "region_pairs",
-    "regional_inputs",
-    "unmatched_flows",
-    "usage_backfill",
-]

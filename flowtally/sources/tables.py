@@ -99,8 +99,12 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str])
     rebalanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def append_observed(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> int:
-    """Append like :func:`append_partitioned` and return the number of rows written."""
+def append_observed(df: DataFrame, path: str, partition_cols: Sequence[str] = (), rebalance: bool = True) -> int:
+    """Append like :func:`append_partitioned` and return the number of rows written.
+
+    A write that holds a single partition value gains nothing from the rebalance (each task
+    writes one file into that partition either way) and can skip it with `rebalance=False`.
+    """
 
     def write(d: DataFrame) -> None:
         writer = d.write.mode("append")
@@ -108,7 +112,7 @@ def append_observed(df: DataFrame, path: str, partition_cols: Sequence[str] = ()
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(path)
 
-    rows, _ = write_observed(write, rebalanced(df, partition_cols))
+    rows, _ = write_observed(write, rebalanced(df, partition_cols) if rebalance else df)
     return rows
 
 

@@ -125,3 +125,11 @@ def test_flow_dedup_rules(spark, inputs):
     assert ("s1", 3, " 20") in tags
     assert ("s2", 8, "") in tags
     assert not [t for t in tags if t[1] == 9]
+
+
+def test_identical_flow_in_both_regions_counts_twice(spark):
+    row = flow("s1", "001500", "10", 40, 4)[1]
+    flows = spark.createDataFrame([("A", *row), ("B", *row)], "region string, " + FLOW_SCHEMA.simpleString()[7:-1])
+    q = spark.createDataFrame([quota("s1", "2024-02-01 00:15:00", "10", 2)], QUOTA_SCHEMA)
+    pairs = enrich.band_pairs(enrich.dedup_flows(flows, ("region",)), enrich.dedup_quota(q), "2024-02-01--00", "2024-02-01--00", ("region",))
+    assert totals(daily_totals(pairs)) == [("s1", "10", "2024-02-01", 80, 8, 4)]
