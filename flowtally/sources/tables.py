@@ -30,13 +30,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(actual: T.StructType, declared: T.StructType, table: str) -> None:
-    """Raise unless every declared column is present with the declared type."""
+def check_schema(actual: T.StructType, declared: T.StructType, table: str, partition_cols: set[str] = frozenset()) -> None:
+    """Raise unless every declared column is in the files with the declared type, or is a
+    partition directory."""
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
         if field.name not in found:
-            problems.append(f"missing column {field.name}")
+            if field.name not in partition_cols:
+                problems.append(f"missing column {field.name}")
         elif found[field.name] != field.dataType:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, declared {field.dataType.simpleString()}")
     if problems:
@@ -53,14 +55,20 @@ def read_parquet(
 ) -> DataFrame:
     """Read Parquet with a declared schema.
 
-    `check` compares the schema in the file footers with the declared one. With `all_files`
-    every file's footer is read and merged (a distributed job on large tables), so a file with a
-    conflicting type fails the read; otherwise Spark samples one footer.
+    `check` compares the declared schema with the files: data columns with the schema in the
+    file footers (one footer, or with `all_files` every footer merged, a distributed job on large
+    tables, so a file with a conflicting type fails the read), and columns missing from the
+    footers with the partition directories (`name=value`), whose values stay strings as declared.
     """
+    df = spark.read.schema(schema).parquet(path)
     if check:
-        reader = spark.read.option("mergeSchema", "true") if all_files else spark.read
-        check_schema(reader.parquet(path).schema, schema, table or path)
-    return spark.read.schema(schema).parquet(path)
+        files = df.inputFiles()
+        if files:
+            sample = files if all_files else files[:1]
+            footer = spark.read.option("mergeSchema", "true" if all_files else "false").parquet(*sample).schema
+            partition_cols = {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg}
+            check_schema(footer, schema, table or path, partition_cols)
+    return df
 
 
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True, all_files: bool = False) -> DataFrame:

@@ -89,3 +89,17 @@ def test_schema_mismatch_fails_the_read(spark, tmp_path):
     spark.createDataFrame([], missing).write.parquet(str(tmp_path / "flow_records_b.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "flow_records_b", all_files=True)
+
+
+def test_partitioned_raw_tables_pass_the_schema_check(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    flows = read_table(spark, tables_dir("sf0.001"), "flow_records_a")
+    flows.write.partitionBy("event_date_hour").parquet(str(tmp_path / "flow_records_a.parquet"))
+    quota = read_table(spark, tables_dir("sf0.001"), "quota_records")
+    # A date-like partition value would be inferred as a date; the declared type is string.
+    quota.write.partitionBy("event_date").parquet(str(tmp_path / "quota_records.parquet"))
+    back = read_table(spark, str(tmp_path), "flow_records_a", all_files=True)
+    assert back.count() == flows.count() and dict(back.dtypes)["event_date_hour"] == "string"
+    q = read_table(spark, str(tmp_path), "quota_records")
+    assert q.where(F.col("event_date") == "2024-02-01").count() == quota.where(F.col("event_date") == "2024-02-01").count()
