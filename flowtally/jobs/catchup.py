@@ -92,7 +92,11 @@ class HourlyCatchup:
     def run(self) -> dict[str, list[str]]:
         """Plan, write every batch, commit the cursors, consolidate, and log each step."""
         self.plan()
-        self.write()
+        try:
+            self.write()
+        except Exception:
+            self.wh.log(union_all([self.timers[r].row(self.wh.spark, 0, status="error") for r in self.regions]))
+            raise
         self.commit()
         logs = [self.timers[r].row(self.wh.spark, self.written.get(r, 0)) for r in self.regions]
         self.wh.log(union_all(logs))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.columns import with_audit
 from flowtally.functions.hours import add_hours, hour_range, since_hour
-from flowtally.jobs.warehouse import StepTimer, Warehouse
+from flowtally.jobs.warehouse import StepTimer, Warehouse, logged_step
 from flowtally.operators.aggregates import union_all
 from flowtally.plans import enrich
 from flowtally.plans.cursors import commit_from_max, cursor_row, read_position, start_position
@@ -65,15 +65,14 @@ def run_hourly_step(tables: UsageTables, wh: Warehouse, region: str, run_id: str
     no flows or no matches. Returns the hour processed.
     """
     target, step = REGION_TARGETS[region], REGION_STEPS[region]
-    timer = StepTimer(run_id, step, target)
-    c = read_position(wh.cursors(), target)
-    if c is None:
-        raise ValueError(f"{target} has no committed hour; seed the cursor or run the catch-up with a start hour")
-    hour = add_hours(c, 1)
-    out = enriched_rows(region_hour_pairs(tables, region, hour, hour), run_id, step, load_ts)
-    rows = append_observed(out, wh.table_path(target), ["event_date_hour"], rebalance=False)
-    wh.commit(cursor_row(wh.spark, target, hour, f"{run_id}.{step}"))
-    wh.log(timer.row(wh.spark, rows))
+    with logged_step(wh, StepTimer(run_id, step, target)) as result:
+        c = read_position(wh.cursors(), target)
+        if c is None:
+            raise ValueError(f"{target} has no committed hour; seed the cursor or run the catch-up with a start hour")
+        hour = add_hours(c, 1)
+        out = enriched_rows(region_hour_pairs(tables, region, hour, hour), run_id, step, load_ts)
+        result["rows"] = append_observed(out, wh.table_path(target), ["event_date_hour"], rebalance=False)
+        wh.commit(cursor_row(wh.spark, target, hour, f"{run_id}.{step}"))
     return hour
 
 
@@ -93,26 +92,23 @@ def run_consolidation(
     so a retry is safe, and `upper` is committed, so a lagging region never loses an hour.
     Returns the hour range (first, last) taken.
     """
-    timer = StepTimer(run_id, UNION_STEP, UNION_TARGET)
-    lo = add_hours(start_position(wh.cursors(), UNION_TARGET, start_hour), 1)
-    parts = []
-    for region in regions:
-        rows = wh.table(REGION_TARGETS[region], ENRICHED_SCHEMA).where(since_hour("event_date_hour", lo))
-        if upper is not None:
-            rows = rows.where(F.col("event_date_hour") <= upper)
-        parts.append(rows)
-    out = with_audit(consolidated_rows(union_all(parts)), run_id, UNION_STEP, load_ts).select(*CONSOLIDATED_COLUMNS)
-    job_id = f"{run_id}.{UNION_STEP}"
-    path = wh.table_path(UNION_TARGET)
-    if upper is None:
-        written = append_observed(out, path, ["event_date_hour"])
-        wh.commit(commit_from_max(wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA), UNION_TARGET, job_id))
-    elif upper >= lo:
-        written = replace_partitions(out, path, CONSOLIDATED_SCHEMA, "event_date_hour", hour_range(lo, upper))
-        wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, job_id))
-    else:
-        written = 0
-    wh.log(timer.row(wh.spark, written))
+    with logged_step(wh, StepTimer(run_id, UNION_STEP, UNION_TARGET)) as result:
+        lo = add_hours(start_position(wh.cursors(), UNION_TARGET, start_hour), 1)
+        parts = []
+        for region in regions:
+            rows = wh.table(REGION_TARGETS[region], ENRICHED_SCHEMA).where(since_hour("event_date_hour", lo))
+            if upper is not None:
+                rows = rows.where(F.col("event_date_hour") <= upper)
+            parts.append(rows)
+        out = with_audit(consolidated_rows(union_all(parts)), run_id, UNION_STEP, load_ts).select(*CONSOLIDATED_COLUMNS)
+        job_id = f"{run_id}.{UNION_STEP}"
+        path = wh.table_path(UNION_TARGET)
+        if upper is None:
+            result["rows"] = append_observed(out, path, ["event_date_hour"])
+            wh.commit(commit_from_max(wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA), UNION_TARGET, job_id))
+        elif upper >= lo:
+            result["rows"] = replace_partitions(out, path, CONSOLIDATED_SCHEMA, "event_date_hour", hour_range(lo, upper))
+            wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, job_id))
     return lo, upper
 
 
@@ -130,19 +126,17 @@ def run_daily(
     are appended partitioned by `event_date`; two runs touching one date each add their partial
     rows, and the final totals are their re-sum. Returns (first, last, rows written).
     """
-    timer = StepTimer(run_id, DAILY_STEP, DAILY_TARGET)
-    lo = add_hours(start_position(wh.cursors(), DAILY_TARGET, start_hour), 1)
-    consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
-    if upper is None:
-        upper = consolidated.agg(F.max("event_date_hour").alias("h")).first()["h"]
-    written = 0
-    if upper is not None and upper >= lo:
-        rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
-        out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
-        written = append_observed(out, wh.table_path(DAILY_TARGET), ["event_date"])
-        wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
-    wh.log(timer.row(wh.spark, written))
-    return lo, upper, written
+    with logged_step(wh, StepTimer(run_id, DAILY_STEP, DAILY_TARGET)) as result:
+        lo = add_hours(start_position(wh.cursors(), DAILY_TARGET, start_hour), 1)
+        consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
+        if upper is None:
+            upper = consolidated.agg(F.max("event_date_hour").alias("h")).first()["h"]
+        if upper is not None and upper >= lo:
+            rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
+            out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
+            result["rows"] = append_observed(out, wh.table_path(DAILY_TARGET), ["event_date"])
+            wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
+    return lo, upper, result["rows"]
 
 
 def daily_partials(wh: Warehouse) -> DataFrame:

@@ -9,6 +9,8 @@ replaced.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,6 +103,21 @@ class StepTimer:
         return inline_rows(spark, values, RUN_LOG_SCHEMA)
 
 
+@contextmanager
+def logged_step(wh: Warehouse, timer: StepTimer) -> Iterator[dict[str, int]]:
+    """Log one run-log row for a step: `success` with the rows it reports, or `error` if it fails.
+
+    The step sets `result["rows"]`; a failure is logged and then raised again.
+    """
+    result = {"rows": 0}
+    try:
+        yield result
+    except Exception:
+        wh.log(timer.row(wh.spark, result["rows"], status="error"))
+        raise
+    wh.log(timer.row(wh.spark, result["rows"]))
+
+
 def hours_of(df: DataFrame, hours: list[str], column: str = "event_date_hour") -> DataFrame:
     """Rows of a partitioned table for a set of partition hours (pruned at the scan)."""
     return df.where(F.col(column).isin(hours)) if hours else df.where(F.lit(False))

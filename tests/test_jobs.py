@@ -80,6 +80,8 @@ def test_hourly_step_needs_a_cursor(spark, folder):
     tables, wh = tables_with(spark, folder, [])
     with pytest.raises(ValueError):
         run_hourly_step(tables, wh, "A", "run1", None)
+    # The failed step is still logged, with its status.
+    assert [(r.job_id, r.status) for r in wh.run_log().collect()] == [("model.usage_mart.flow_quota_joined_a", "error")]
 
 
 def test_catchup_stops_at_ready_hour_and_consolidates_from_the_lagging_region(spark, folder):
