@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +35,10 @@ def check_schema(actual: T.StructType, declared: T.StructType, table: str, parti
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
+        if field.name in partition_cols:
+            continue
         if field.name not in found:
-            if field.name not in partition_cols:
-                problems.append(f"missing column {field.name}")
+            problems.append(f"missing column {field.name}")
         elif found[field.name] != field.dataType:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, declared {field.dataType.simpleString()}")
     if problems:
@@ -55,19 +55,28 @@ def read_parquet(
 ) -> DataFrame:
     """Read Parquet with a declared schema.
 
-    `check` compares the declared schema with the files: data columns with the schema in the
-    file footers (one footer, or with `all_files` every footer merged, a distributed job on large
-    tables, so a file with a conflicting type fails the read), and columns missing from the
-    footers with the partition directories (`name=value`), whose values stay strings as declared.
+    `check` compares the declared schema with the one Spark infers from the files: one footer,
+    or with `all_files` every footer merged (a distributed job on large tables), so a file with
+    a conflicting type fails the read. A column that disagrees only because it is a partition
+    directory (`name=value`, whose values Spark would type as dates or numbers) is accepted; one
+    sample file path, read by a one-row job, tells which columns are directories.
     """
     df = spark.read.schema(schema).parquet(path)
-    if check:
-        files = df.inputFiles()
-        if files:
-            sample = files if all_files else files[:1]
-            footer = spark.read.option("mergeSchema", "true" if all_files else "false").parquet(*sample).schema
-            partition_cols = {seg.split("=", 1)[0] for seg in files[0].split("/") if "=" in seg}
-            check_schema(footer, schema, table or path, partition_cols)
+    if not check:
+        return df
+    try:
+        inferred = spark.read.option("mergeSchema", "true" if all_files else "false").parquet(path).schema
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return df
+        raise
+    name = table or path
+    try:
+        check_schema(inferred, schema, name)
+    except SchemaMismatch:
+        sample = df.select(F.input_file_name().alias("f")).limit(1).first()
+        partition_cols = {seg.split("=", 1)[0] for seg in sample["f"].split("/") if "=" in seg} if sample else set()
+        check_schema(inferred, schema, name, partition_cols)
     return df
 
 
@@ -151,21 +160,17 @@ def insert_select(df: DataFrame, columns: Sequence[str], path: str) -> None:
 
 
 def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> set[str]:
-    """Which of the given partition values already hold files at `path`.
+    """Which of the given partition values already hold rows at `path`.
 
-    Only partition pruning and file listing run; no data file is opened.
+    Partition pruning keeps the scan to those partitions and only the partition column is
+    read; at most `len(values)` values come back to the driver.
     """
     wanted = sorted(set(values))
     table = try_read(spark, path, schema) if wanted else None
     if table is None:
         return set()
-    files = table.where(F.col(column).isin(wanted)).inputFiles()
-    found = set()
-    marker = f"/{column}="
-    for f in files:
-        if marker in f:
-            found.add(unquote(f.split(marker, 1)[1].split("/", 1)[0]))
-    return found
+    rows = table.where(F.col(column).isin(wanted)).select(column).distinct().collect()
+    return {r[0] for r in rows}
 
 
 def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column: str | None = None) -> tuple[int, set[str]]:
