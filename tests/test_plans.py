@@ -21,20 +21,23 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        usage.usage_backfill,
-        usage.unmatched_flows,
-        usage.match_rate_by_hour,
-        usage.band_join_all_hours,
-        profiles.cross_region_duplicates,
-        profiles.missing_hours,
-        reports.hot_subscribers_top_k,
-        reports.approx_volume_quantiles_by_app,
-    ],
-    ids=lambda f: f.__name__,
-)
+def _report_jobs():
+    import inspect
+
+    from flowtally.plans import cursors, runlog
+    from flowtally.sources import validate
+    from flowtally.streaming import lateness
+
+    jobs = []
+    for mod in (usage, profiles, reports, cursors, runlog, validate, lateness):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "tables_dir"]:
+                jobs.append(pytest.param(fn, id=name))
+    return jobs
+
+
+@pytest.mark.parametrize("job", _report_jobs())
 def test_no_cross_join_or_python(spark, job):
     text = plan_text(job(spark, tables_dir("sf0.001")))
     for op in FORBIDDEN:
