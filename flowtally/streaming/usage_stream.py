@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions.columns import default_null
-from flowtally.functions.hours import is_hour_key, parse_flow_time, parse_quota_time
+from flowtally.functions.hours import is_hour_key, parse_flow_time, parse_hour_key, parse_quota_time
 from flowtally.operators.aggregates import grouped_sums, union_all
 from flowtally.operators.generators import explode_list
 from flowtally.operators.joins import LEFT, RIGHT, band_condition
@@ -52,13 +52,18 @@ def region_flow_stream(flows: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts).withColumn("timestamp_ts", parse_flow_time("timestamp"))
 
 
-def dedup_flow_stream(flows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def dedup_flow_stream(flows: DataFrame, delay: str = DEFAULT_DELAY, event_time: str = "timestamp_ts") -> DataFrame:
     """Streaming flow-tag dedup: each distinct (region, fourteen-column) row once.
 
-    Whole rows are deduplicated under a watermark on their time, then each list's distinct
-    items are exploded, which gives the same rows as exploding first.
+    Whole rows are deduplicated under a watermark on `event_time`, then each list's distinct
+    items are exploded, which gives the same rows as exploding first. With the default, rows
+    without a parseable time are never evicted from the dedup state; `"state_ts"` watermarks on
+    the time or, when it does not parse, the start of the partition hour, both derived from the
+    row, so the same rows come out and the state of malformed rows is evicted too.
     """
-    unique = flows.withWatermark("timestamp_ts", delay).dropDuplicates(["region", *FLOW_COLUMNS, "timestamp_ts"])
+    if event_time == "state_ts":
+        flows = flows.withColumn("state_ts", F.coalesce(F.col("timestamp_ts"), parse_hour_key("event_date_hour")))
+    unique = flows.withWatermark(event_time, delay).dropDuplicates(["region", *FLOW_COLUMNS, event_time])
     exploded = explode_list(unique, "monitoring_key_tag", TAG, distinct_items=True)
     return exploded.select(
         "region",
@@ -173,7 +178,7 @@ def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both regions' flows through the tag dedup; read the sink."""
     flows, _ = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "dedup-stream")
-    deduped = dedup_flow_stream(region_flow_stream(flows))
+    deduped = dedup_flow_stream(region_flow_stream(flows), event_time="state_ts")
     run_to_end(start_file_sink(deduped, f"{folder}/tags", f"{folder}/checkpoint", []))
     return spark.read.schema(deduped.schema).parquet(f"{folder}/tags")
 
