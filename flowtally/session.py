@@ -7,11 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a usage session should run with. Adaptive execution re-plans joins from measured
-# sizes (broadcasting only what it measured small), splits skewed join partitions even when
-# that costs an extra shuffle, and coalesces small shuffle partitions. Streaming state lives in
-# RocksDB, off the JVM heap, so dedup and join state can grow past executor memory.
+# Settings a usage session should run with. Joins broadcast only a side that adaptive execution
+# measured small at run time: the planner's file-size estimate undercounts compressed Parquet
+# and exploded rows, so static broadcasting is off. Skewed join partitions are split even when
+# that costs an extra shuffle, and small shuffle partitions are coalesced. Streaming state lives
+# in RocksDB, off the JVM heap, so dedup and join state can grow past executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
