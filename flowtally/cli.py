@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--partition-by", default="", help="comma-separated output partition columns")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list:
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job, tables_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job}; see --list")
-    spark = build_session(args.master)
+    spark = build_session(args.master, conf={"spark.ui.enabled": "true" if args.ui else "false"})
     result = registry[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite").format(args.format)
     cols = [c for c in args.partition_by.split(",") if c]

@@ -154,8 +154,9 @@ SALT_BUCKETS = 16
 def hot_keys(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     """Key combinations holding at least `min_rows` rows.
 
-    At most `rows / min_rows` combinations can qualify, which bounds what is broadcast; counted
-    inside the same plan, with a map-side partial count.
+    At most `rows / min_rows` combinations can qualify, which bounds what is broadcast: pick
+    `min_rows` so that ratio is small (a billion flow tags and a million-row threshold give at most
+    a thousand keys). Counted inside the same plan, with a map-side partial count.
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") >= F.lit(min_rows)).select(*keys)
