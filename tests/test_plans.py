@@ -88,3 +88,16 @@ def test_hot_subscriber_is_salted_without_changing_totals(spark):
     plain = enrich.band_pairs(flows, quota, hour, hour)
     assert sorted(map(tuple, daily_totals(salted).collect())) == sorted(map(tuple, daily_totals(plain).collect()))
     assert salted.count() == 302
+
+
+def test_hour_filters_prune_partitioned_tables(spark, tmp_path):
+    from flowtally.sources.tables import read_table
+
+    folder = str(tmp_path)
+    for name in ("flow_records_a", "quota_records"):
+        read_table(spark, tables_dir("sf0.001"), name).write.partitionBy("event_date_hour").parquet(f"{folder}/{name}.parquet")
+    text = plan_text(usage.band_join_one_hour(spark, folder, "A", "2024-02-02--11"))
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert len(filters) == 2
+    assert any("2024-02-02--11" in f and "2024-02-02--10" not in f for f in filters)
+    assert any("2024-02-02--10" in f and "2024-02-02--12" in f for f in filters)
