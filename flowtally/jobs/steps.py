@@ -24,12 +24,12 @@ from flowtally.schemas import (
     CONSOLIDATED_COLUMNS,
     CONSOLIDATED_SCHEMA,
     DAILY_PARTIAL_COLUMNS,
-    DAILY_PARTIAL_SCHEMA,
+    DAILY_STORED_SCHEMA,
     ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
 )
 from flowtally.session import fresh_folder
-from flowtally.sources.tables import append_observed, replace_partitions
+from flowtally.sources.tables import append_observed, replace_batch, replace_partitions
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import (
     DAILY_STEP,
@@ -112,6 +112,18 @@ def run_consolidation(
     return lo, upper
 
 
+def write_daily_partials(wh: Warehouse, run_id: str, load_ts: LoadTime, lo: str, upper: str) -> int:
+    """Write one run's partial daily totals over consolidated hours `lo..upper`.
+
+    The rows go under their `event_date` and the run's first hour `lo`; writing the same batch
+    again (a retry after a crash before the cursor commit) replaces them instead of adding them.
+    """
+    consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
+    rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
+    out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
+    return replace_batch(out, wh.table_path(DAILY_TARGET), DAILY_STORED_SCHEMA, "event_date", "first_hour", lo)
+
+
 def run_daily(
     wh: Warehouse,
     run_id: str,
@@ -122,26 +134,23 @@ def run_daily(
     """Sum the consolidated hours after the daily cursor into this run's partial daily totals.
 
     The upper bound is fixed before reading (the greatest consolidated hour, unless given), and
-    that bound is committed, so hours landing during the run are left for the next one. Rows
-    are appended partitioned by `event_date`; two runs touching one date each add their partial
-    rows, and the final totals are their re-sum. Returns (first, last, rows written).
+    that bound is committed, so hours landing during the run are left for the next one. Two runs
+    touching one date each add their own partial rows, and the final totals are their re-sum.
+    Returns (first, last, rows written).
     """
     with logged_step(wh, StepTimer(run_id, DAILY_STEP, DAILY_TARGET)) as result:
         lo = add_hours(start_position(wh.cursors(), DAILY_TARGET, start_hour), 1)
-        consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
         if upper is None:
-            upper = consolidated.agg(F.max("event_date_hour").alias("h")).first()["h"]
+            upper = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA).agg(F.max("event_date_hour").alias("h")).first()["h"]
         if upper is not None and upper >= lo:
-            rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
-            out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
-            result["rows"] = append_observed(out, wh.table_path(DAILY_TARGET), ["event_date"])
+            result["rows"] = write_daily_partials(wh, run_id, load_ts, lo, upper)
             wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
     return lo, upper, result["rows"]
 
 
 def daily_partials(wh: Warehouse) -> DataFrame:
     """Every partial daily row appended so far."""
-    return wh.table(DAILY_TARGET, DAILY_PARTIAL_SCHEMA).select(*DAILY_PARTIAL_COLUMNS)
+    return wh.table(DAILY_TARGET, DAILY_STORED_SCHEMA).select(*DAILY_PARTIAL_COLUMNS)
 
 
 def append_run_results(wh: Warehouse, results: DataFrame) -> int:

@@ -173,18 +173,23 @@ def partition_values(spark: SparkSession, path: str, schema: T.StructType, colum
     return {r[0] for r in rows}
 
 
-def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column: str | None = None) -> tuple[int, set[str]]:
+# Directory name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column: str | None = None) -> tuple[int, set[str | None]]:
     """Run a write and return the rows it wrote and, if `column` is given, the values it wrote.
 
     The counts ride along the write as observed metrics, so the plan runs once. The set of
-    values is bounded by the number of partitions written. Observe above any exchange (pass an
-    already rebalanced frame): metrics of the writing stage count each row once, while a map
-    stage recomputed after a lost executor would count its rows again.
+    values (None standing for NULL) is bounded by the number of partitions written. Observe
+    above any exchange (pass an already rebalanced frame): metrics of the writing stage count
+    each row once, while a map stage recomputed after a lost executor would count its rows again.
     """
     obs = Observation(f"write-{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if column is not None:
         metrics.append(F.collect_set(column).alias("values"))
+        metrics.append(F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"))
     writer_of(df.observe(obs, *metrics))
     try:
         got = obs.get
@@ -194,7 +199,14 @@ def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column
         if "assertion failed" not in str(err):
             raise
         return 0, set()
-    return int(got.get("rows", 0) or 0), set(got.get("values", []) or [])
+    values: set[str | None] = set(got.get("values", []) or [])
+    if got.get("nulls"):
+        values.add(None)
+    return int(got.get("rows", 0) or 0), values
+
+
+def _partition_dir(column: str, value: str | None) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
 
 def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> int:
@@ -202,27 +214,53 @@ def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: s
 
     Partitions that receive rows are replaced by a dynamic overwrite, so a retry after a crash
     rewrites them instead of appending a second copy. A batch value that gets no rows now but
-    already held files (left by an earlier, stopped attempt) is then overwritten with an empty
+    already held rows (left by an earlier, stopped attempt) is then overwritten with an empty
     result, because a dynamic overwrite leaves partitions without new rows untouched. Returns
     the number of rows written.
     """
     spark = df.sparkSession
-    values = list(values)
-    existing = partition_values(spark, path, schema, column, values)
+    existing = partition_values(spark, path, schema, column, list(values))
 
     def write(d: DataFrame) -> None:
         d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
     rows, written = write_observed(write, rebalanced(df, [column]), column)
-    stale = existing - written
-    if stale:
-        data_schema = T.StructType([f for f in schema.fields if f.name != column])
-        empty = spark.createDataFrame([], data_schema)
-        for value in sorted(stale):
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    _clear(spark, path, schema, [column], [(_partition_dir(column, v),) for v in existing - written])
     return rows
 
 
+def replace_batch(df: DataFrame, path: str, schema: T.StructType, column: str, batch_col: str, batch: str) -> int:
+    """Make batch `batch` of a table partitioned by `column`, then `batch_col`, hold exactly `df`.
+
+    For tables whose first partition (a date, say) is shared by many runs: each run owns the
+    sub-partitions of its batch, so a retried run replaces them and never adds its rows twice;
+    other batches stay untouched. Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    table = try_read(spark, path, schema)
+    existing = set()
+    if table is not None:
+        existing = {r[0] for r in table.where(F.col(batch_col) == batch).select(column).distinct().collect()}
+    out = df.withColumn(batch_col, F.lit(batch))
+
+    def write(d: DataFrame) -> None:
+        d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, batch_col).parquet(path)
+
+    rows, written = write_observed(write, rebalanced(out, [column]), column)
+    stale = [(_partition_dir(column, v), f"{batch_col}={batch}") for v in existing - written]
+    _clear(spark, path, schema, [column, batch_col], stale)
+    return rows
+
+
+def _clear(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str], dirs: list[tuple[str, ...]]) -> None:
+    """Overwrite the given partition directories of a job-owned table with an empty result."""
+    if not dirs:
+        return
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in partition_cols]))
+    for parts in sorted(dirs):
+        empty.write.mode("overwrite").parquet("/".join([path, *parts]))
+
+
 def try_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """Read a job-owned table with its declared schema; None when nothing exists at `path`."""
     try:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally.jobs.catchup import HourlyCatchup
-from flowtally.jobs.steps import append_run_results, run_daily, run_hourly_step
+from flowtally.jobs.steps import append_run_results, daily_partials, run_daily, run_hourly_step, write_daily_partials
 from flowtally.jobs.warehouse import Warehouse
 from flowtally.plans.cursors import read_position
 from flowtally.schemas import ENRICHED_SCHEMA, RUN_RESULTS_SCHEMA
@@ -142,6 +142,17 @@ def test_daily_run_commits_its_fixed_bound(spark, folder):
     assert read_position(wh.cursors(), DAILY_TARGET) == "2024-02-01--02"
 
 
+def test_daily_retry_before_commit_does_not_double_partials(spark, folder):
+    tables, wh = tables_with(spark, folder, [cursor(A, "2024-01-31--23"), cursor(B, "2024-01-31--23"), cursor(UNION_TARGET, "2024-01-31--23"), cursor(DAILY_TARGET, "2024-01-31--23")])
+    HourlyCatchup(tables, wh, "run1", None).run()
+    # A first attempt writes its partials and stops before committing; the rerun writes them again.
+    write_daily_partials(wh, "run1", "2024-02-07 00:00:00", "2024-02-01--00", "2024-02-01--02")
+    once = sorted(tuple(r) for r in daily_partials(wh).collect())
+    lo, hi, _ = run_daily(wh, "run1", "2024-02-07 00:00:00")
+    assert (lo, hi) == ("2024-02-01--00", "2024-02-01--02")
+    assert sorted(tuple(r) for r in daily_partials(wh).collect()) == once
+
+
 def test_run_log_append_writes_nothing_without_results(spark, folder):
     tables, wh = tables_with(spark, folder, [])
     assert append_run_results(wh, spark.createDataFrame([], RUN_RESULTS_SCHEMA)) == 0
