@@ -17,19 +17,20 @@ from flowtally.functions.hours import add_hours, hour_range, since_hour
 from flowtally.jobs.warehouse import StepTimer, Warehouse, logged_step
 from flowtally.operators.aggregates import union_all
 from flowtally.plans import enrich
-from flowtally.plans.cursors import commit_from_max, cursor_row, read_position, start_position
+from flowtally.plans.cursors import commit_from_max, commit_next_hour, cursor_row, read_position, start_position
 from flowtally.plans.runlog import flatten_results
 from flowtally.plans.usage import consolidated_rows, daily_totals
 from flowtally.schemas import (
     CONSOLIDATED_COLUMNS,
     CONSOLIDATED_SCHEMA,
+    CURSOR_SCHEMA,
     DAILY_PARTIAL_COLUMNS,
     DAILY_STORED_SCHEMA,
     ENRICHED_COLUMNS,
     ENRICHED_SCHEMA,
 )
 from flowtally.session import fresh_folder
-from flowtally.sources.tables import append_observed, replace_batch, replace_partitions
+from flowtally.sources.tables import append_observed, inline_rows, replace_batch, replace_partitions
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import (
     DAILY_STEP,
@@ -187,6 +188,21 @@ def hourly_enrich_region_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hourly_enrich(spark, tables_dir, "B")
 
 
+def cursor_commit_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commit rows the hourly jobs append after a run, appended to the cursor table.
+
+    Each regional target advances one hour, whether or not the hour had rows. The rows are
+    computed before the append, so the cursor table is never read by the write that extends it.
+    """
+    tables = UsageTables(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables, "commit-step")
+    steps = {REGION_TARGETS[r]: REGION_STEPS[r] for r in ("A", "B")}
+    rows = [tuple(r) for r in commit_next_hour(wh.cursors(), steps, REPORT_RUN_ID).collect()]
+    wh.commit(inline_rows(spark, rows, CURSOR_SCHEMA))
+    job_ids = [r[3] for r in rows]
+    return wh.cursors().where(F.col("lst_updtd_job_id").isin(job_ids))
+
+
 def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-of-run job: the run log after appending the handed-over step results."""
     tables = UsageTables(spark, tables_dir)

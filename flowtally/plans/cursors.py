@@ -19,7 +19,7 @@ from flowtally.operators.aggregates import union_all
 from flowtally.schemas import CURSOR_SCHEMA
 from flowtally.sources.tables import inline_rows
 from flowtally.sources.usage import UsageTables
-from flowtally.targets import DAILY_TARGET, DEFAULT_START_HOUR, REGION_STEPS, REGION_TARGETS, REPORT_RUN_ID, UNION_TARGET
+from flowtally.targets import DAILY_TARGET, DEFAULT_START_HOUR, REGION_TARGETS, UNION_TARGET
 
 CURSOR_COLUMNS = CURSOR_SCHEMA.fieldNames()
 
@@ -117,12 +117,6 @@ def cursor_start(
     )
 
 
-def cursor_commit_step(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
-    """Commit rows the hourly jobs append after a run: each regional target advances one hour."""
-    steps = {REGION_TARGETS[r]: REGION_STEPS[r] for r in ("A", "B")}
-    return commit_next_hour(UsageTables(spark, tables_dir).cursors(), steps, run_id or REPORT_RUN_ID)
-
-
 def cursor_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many hours each regional cursor trails the newest flow hour of its region."""
     tables = UsageTables(spark, tables_dir)

@@ -17,6 +17,7 @@ PAIRS = [
     ("flowtally.plans.runlog", "flowtally.plans.runlog_sql"),
     ("flowtally.sources.validate", "flowtally.sources.validate_sql"),
     ("flowtally.jobs.steps", "flowtally.plans.runlog_sql"),
+    ("flowtally.jobs.steps", "flowtally.plans.cursors_sql"),
     ("flowtally.jobs.steps", "flowtally.jobs.jobs_sql"),
     ("flowtally.jobs.catchup", "flowtally.jobs.jobs_sql"),
     ("flowtally.streaming.usage_stream", "flowtally.streaming.usage_stream_sql"),
