@@ -78,22 +78,36 @@ def replay_hour_by_hour(
         run_daily(wh, run_id, load_ts, upper=upper, start_hour=start_hour)
         summed_through = upper
 
-    def hourly_step(region: str, hour: str) -> DataFrame:
-        target, step = REGION_TARGETS[region], REGION_STEPS[region]
-        timer = StepTimer(run_id, step, target)
-        flows = staged_flows.where((F.col("region") == region) & in_hour("event_date_hour", hour))
-        quota = staged_quota.where(in_hour_window("event_date_hour", add_hours(hour, -1), add_hours(hour, 1)))
-        out = enriched_rows(enrich.band_pairs(flows.drop("region"), quota, hour, hour), run_id, step, load_ts)
-        rows = append_observed(out, wh.table_path(target), ["event_date_hour"], rebalance=False)
+    def build(hours: dict[str, str]) -> list[tuple[str, str, DataFrame]]:
+        """The round's enriched rows per region: driver-side planning only, no data is read."""
+        built = []
+        for region, hour in hours.items():
+            flows = staged_flows.where((F.col("region") == region) & in_hour("event_date_hour", hour))
+            quota = staged_quota.where(in_hour_window("event_date_hour", add_hours(hour, -1), add_hours(hour, 1)))
+            pairs = enrich.band_pairs(flows.drop("region"), quota, hour, hour)
+            built.append((region, hour, enriched_rows(pairs, run_id, REGION_STEPS[region], load_ts)))
+        return built
+
+    def write(item: tuple[str, str, DataFrame]) -> DataFrame:
+        region, _, out = item
+        timer = StepTimer(run_id, REGION_STEPS[region], REGION_TARGETS[region])
+        rows = append_observed(out, wh.table_path(REGION_TARGETS[region]), ["event_date_hour"], rebalance=False)
         return timer.row(spark, rows)
 
-    with ThreadPoolExecutor(max_workers=len(regions)) as pool:
-        while True:
-            todo = [r for r in regions if ready[r] is not None and pos[r] < ready[r]]
-            if not todo:
-                break
-            hours = {r: add_hours(pos[r], 1) for r in todo}
-            logs.extend(pool.map(lambda r: hourly_step(r, hours[r]), todo))
+    # Each region's hours are known up front: the cursor's next hour through the ready hour.
+    schedule, ahead = [], dict(pos)
+    while todo := [r for r in regions if ready[r] is not None and ahead[r] < ready[r]]:
+        hours = {r: add_hours(ahead[r], 1) for r in todo}
+        schedule.append(hours)
+        ahead.update(hours)
+
+    with ThreadPoolExecutor(max_workers=1) as planner, ThreadPoolExecutor(max_workers=len(regions)) as writers:
+        planned = planner.submit(build, schedule[0]) if schedule else None
+        for i, hours in enumerate(schedule):
+            built = planned.result()
+            # Plan the next round while this one writes; writes and commits stay in round order.
+            planned = planner.submit(build, schedule[i + 1]) if i + 1 < len(schedule) else None
+            logs.extend(writers.map(write, built))
             commits = [(REGION_TARGETS[r], h, h[:10], f"{run_id}.{REGION_STEPS[r]}") for r, h in hours.items()]
             wh.commit(inline_rows(spark, commits, CURSOR_SCHEMA))
             pos.update(hours)
