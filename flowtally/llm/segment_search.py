@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 GROUP_VECTORS = 8192
@@ -77,10 +77,10 @@ def _vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), np.floor(256 * values).reshape(table.num_rows, -1)
 
 
-def usable(embeddings: DataFrame) -> DataFrame:
-    """The rows whose vector isn't null or empty and holds finite components only."""
-    finite = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
-    return embeddings.select("vec_id", "embedding").where(F.coalesce(finite, F.lit(False)))
+def is_usable(vector: str) -> Column:
+    """Whether the vector isn't null or empty and holds finite components only."""
+    finite = f"size({vector}) > 0 and forall({vector}, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
+    return F.coalesce(F.expr(finite), F.lit(False))
 
 
 def nearest_vectors(queries: DataFrame, embeddings: DataFrame, k: int) -> DataFrame:
@@ -90,12 +90,12 @@ def nearest_vectors(queries: DataFrame, embeddings: DataFrame, k: int) -> DataFr
     group of queries meets every group of vectors once; a query meets vectors of its own length only.
     Unusable vectors take no part.
     """
-    queries, embeddings = usable(queries), usable(embeddings)
+    queries, embeddings = (t.select("vec_id", "embedding").where(is_usable("embedding")) for t in (queries, embeddings))
     vector_groups = max(1, math.ceil(embeddings.count() / GROUP_VECTORS))
     query_groups = max(1, math.ceil(queries.count() / GROUP_QUERIES))
     length, own = F.size("embedding").alias("length"), F.xxhash64("vec_id")
-    left = queries.select("*", length, F.pmod(own, F.lit(query_groups)).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(vector_groups - 1))).alias("v"))
-    right = embeddings.select("*", length, F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1))).alias("q"), F.pmod(own, F.lit(vector_groups)).alias("v"))
+    left = queries.select("*", length, F.pmod(own, F.lit(query_groups)).cast("int").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(vector_groups - 1))).alias("v"))
+    right = embeddings.select("*", length, F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1))).alias("q"), F.pmod(own, F.lit(vector_groups)).cast("int").alias("v"))
 
     def match(one: pa.Table, other: pa.Table) -> pa.Table:
         rows = (np.zeros(0, np.int64),) * 3
@@ -106,7 +106,7 @@ def nearest_vectors(queries: DataFrame, embeddings: DataFrame, k: int) -> DataFr
         return pa.table([pa.array(r, pa.int64()) for r in rows], names=["query_id", "vec_id", "score"])
 
     keys = ["length", "q", "v"]
-    hits = left.withColumn("q", F.col("q").cast("int")).groupBy(*keys).cogroup(right.withColumn("v", F.col("v").cast("int")).groupBy(*keys)).applyInArrow(match, _HIT_SCHEMA)
+    hits = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(match, _HIT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
