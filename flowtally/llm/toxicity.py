@@ -172,38 +172,51 @@ def _in_quotation(words: list[str], at: int) -> bool:
     return any(_CLOSING.search(w) for w in words[at:])
 
 
-def _scorer(lexicon: list[Term]):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(term[:3] for term in lexicon)
-        for batch in batches:
-            clean = np.ones(batch.num_rows)  # chance that no hit of the text is abuse
-            for block in text_blocks(batch.column("text")) if lexicon else ():
-                _, words, which = _distinct_words(block)
-                chance = np.zeros(len(words))
-                for i, word in enumerate(words):
-                    found = automaton.match(_plain(word))
-                    if found is not None:
-                        chance[i] = lexicon[found[1]].toxic_misspelled if found[0] else lexicon[found[1]].toxic
-                hits = np.flatnonzero(chance[which] > 0)
-                texts = np.searchsorted(block.word_bounds, hits, side="right") - 1
-                for at, text in zip(hits.tolist(), texts.tolist()):
-                    low = max(int(block.word_bounds[text]), at - CONTEXT_WORDS)
-                    high = min(int(block.word_bounds[text + 1]), at + CONTEXT_WORDS + 1)
-                    around = [words[i] for i in which[low:high]]
-                    weight = 0.4 if _in_quotation(around, at - low) else 1.0
-                    clean[block.first + text] *= 1 - chance[which[at]] * weight
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 - clean)], names=["doc_id", "score"])
-
-    return score
+def _scores(automaton: LexiconAutomaton, lexicon: list[Term], column: pa.Array) -> np.ndarray:
+    """Chance that each text is toxic: its hits combine as independent evidence."""
+    clean = np.ones(len(column))
+    for block in text_blocks(column) if lexicon else ():
+        _, words, which = _distinct_words(block)
+        chance = np.zeros(len(words))
+        for i, word in enumerate(words):
+            found = automaton.match(_plain(word))
+            if found is not None:
+                chance[i] = lexicon[found[1]].toxic_misspelled if found[0] else lexicon[found[1]].toxic
+        hits = np.flatnonzero(chance[which] > 0)
+        texts = np.searchsorted(block.word_bounds, hits, side="right") - 1
+        for at, text in zip(hits.tolist(), texts.tolist()):
+            low = max(int(block.word_bounds[text]), at - CONTEXT_WORDS)
+            high = min(int(block.word_bounds[text + 1]), at + CONTEXT_WORDS + 1)
+            around = [words[i] for i in which[low:high]]
+            clean[block.first + text] *= 1 - chance[which[at]] * (0.4 if _in_quotation(around, at - low) else 1.0)
+    return 1 - clean
 
 
 def score_toxicity(documents: DataFrame, lexicon: list[Term]) -> DataFrame:
     """doc_id and score (0 to 1) of every document; null and empty texts score 0.
 
     A hit counts with the chance learned for its term, times 0.4 where the words around it show a
-    quotation; a text's hits combine as independent evidence.
+    quotation.
     """
-    return documents.select("doc_id", "text").mapInArrow(_scorer(lexicon), "doc_id long, score double")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(term[:3] for term in lexicon)
+        for batch in batches:
+            scores = _scores(automaton, lexicon, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+
+    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(documents: DataFrame, lexicon: list[Term]) -> DataFrame:
+    """The documents, with all their columns, that score below THRESHOLD."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(term[:3] for term in lexicon)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(automaton, lexicon, batch.column("text")) < THRESHOLD))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
