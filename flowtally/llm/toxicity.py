@@ -7,6 +7,7 @@ each hit tell abuse from quotation.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from flowtally.llm.lexicon_automaton import LexiconAutomaton
 from flowtally.llm.wordhash import WordBlock, text_blocks
 
 TRAINING_ROWS = 20_000
+TOXIC_ROWS = 4_000  # of them, toxic ones whose terms are compared with each other
 LEXICON_TERMS = 4_000
 THRESHOLD = 0.7
 CONTEXT_WORDS = 8
@@ -38,6 +40,7 @@ class Term(NamedTuple):
     edits: int  # most letters a misspelling may change
     toxic: float  # chance that a text with the term is toxic
     toxic_misspelled: float  # the same for a misspelling of it
+    harmless: frozenset[str] = frozenset()  # words that only look like misspellings of it
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -91,42 +94,43 @@ def _find_terms(automaton_entries: list[tuple[str, bool, int]]):
     return find
 
 
-def _explaining(found: list[list[int]], terms: int) -> list[int]:
-    """The terms that between them explain the toxic texts, the most telling first.
+def _telling(found: list[list[int]], terms: int, enough: int) -> list[int]:
+    """The terms that toxic texts owe to their abuse, the most frequent first.
 
-    A term has to explain two texts that no earlier one does. So the harmless words of a toxic
-    text that was copied many times, as rare elsewhere as the abuse in it, are left out.
+    Copies of one toxic text share words that are as rare elsewhere as the abuse, so texts count once
+    if half of their terms agree. A term that `enough` of the others hold is no accident; one of
+    fewer has to explain two texts that no term so far does.
     """
-    holds = np.zeros((len(found), terms), dtype=bool)
+    holds = np.zeros((len(found), terms), dtype=np.float32)
     for row, numbers in enumerate(found):
-        holds[row, numbers] = True
-    chosen: list[int] = []
-    while holds.size:
-        counts = holds.sum(axis=0)
-        best = int(counts.argmax())
-        if counts[best] < 2:
-            break
-        chosen.append(best)
-        holds = holds[~holds[:, best]]
+        holds[row, numbers] = 1
+    common, size = holds @ holds.T, holds.sum(axis=1)
+    copies = np.tril((common >= 5) & (2 * common >= np.maximum(size, size[:, None])), -1).any(axis=1)
+    holds = holds[~copies] > 0
+    chosen = [int(t) for t in np.argsort(-holds.sum(axis=0), kind="stable") if holds[:, t].sum() >= enough]
+    holds = holds[~holds[:, chosen].any(axis=1)]
+    while holds.size and holds.sum(axis=0).max() >= 2:
+        chosen.append(int(holds.sum(axis=0).argmax()))
+        holds = holds[~holds[:, chosen[-1]]]
     return chosen
 
 
-def _count_near_words(entries: list[tuple[str, bool, int]]):
-    """Texts with words one edit away from each entry, by label."""
+def _near_words(entries: list[tuple[str, bool, int]]):
+    """Words one edit away from an entry, and whether clean texts use them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(entries)
         for batch in batches:
             rows = [
-                (found[1], toxic, clean)
-                for word, toxic, clean in zip(*(batch.column(c).to_pylist() for c in ("word", "toxic", "clean")))
+                (found[1], word, clean > 0)
+                for word, clean in zip(batch.column("word").to_pylist(), batch.column("clean").to_pylist())
                 if (found := automaton.match(word)) is not None and found[0]
             ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names=["entry", "toxic", "clean"]
-            )
+            columns = list(zip(*rows)) or [()] * 3
+            kinds = (pa.int64(), pa.string(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["entry", "word", "clean"])
 
-    return count
+    return find
 
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> list[Term]:
@@ -150,15 +154,26 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int =
     candidates = words.select(F.col("word").alias("term"), F.lit(False).alias("is_stem"), "toxic", "clean").unionByName(stems)
     pure = candidates.where("toxic >= 2 and toxic >= 20 * clean").orderBy(F.desc("toxic"), F.desc("is_stem"), "term").limit(LEXICON_TERMS).collect()
     entries = [(r.term, r.is_stem, int(len(r.term) >= 5 and not r.is_stem)) for r in pure]
-    found = texts.where("toxic = 1").select("text").mapInArrow(_find_terms(entries), "entries array<int>").collect() if pure else []
-    chosen = _explaining([r.entries for r in found], len(entries))
+    found = texts.where("toxic = 1").select("text").limit(TOXIC_ROWS).mapInArrow(_find_terms(entries), "entries array<int>").collect() if pure else []
+    # As many toxic texts in a row as chance would give none of the words.
+    share = texts.agg(F.avg("toxic")).first()[0] or 0.5
+    enough = max(3, math.ceil(math.log(words.count() + 2) / -math.log(min(share, 0.5))))
+    chosen = _telling([r.entries for r in found], len(entries), enough)
     entries = [entries[i] for i in chosen]
-    near = words.mapInArrow(_count_near_words(entries), "entry long, toxic long, clean long").groupBy("entry").sum("toxic", "clean").collect() if chosen else []
-    misspelled = {r[0]: (r[1] + 4) / (r[1] + r[2] + 5) for r in near}
-    lexicon = [
-        Term(*entry, (pure[i].toxic + 0.5) / (pure[i].toxic + pure[i].clean + 1), misspelled.get(number, 0.8))
-        for number, (i, entry) in enumerate(zip(chosen, entries))
-    ]
+    near = words.mapInArrow(_near_words(entries), "entry long, word string, clean boolean").collect() if chosen else []
+    harmless: list[set[str]] = [set() for _ in entries]
+    abusive = [0] * len(entries)
+    for row in near:
+        if row.clean:
+            harmless[row.entry].add(row.word)
+        else:
+            abusive[row.entry] += 1
+    lexicon = []
+    for number, (i, entry) in enumerate(zip(chosen, entries)):
+        misspelled = (abusive[number] + 6) / (abusive[number] + len(harmless[number]) + 7)
+        toxic = (pure[i].toxic + 0.5) / (pure[i].toxic + pure[i].clean + 1)
+        # Where clean texts have many such words, an unknown one is no sign of a misspelling either.
+        lexicon.append(Term(*entry, toxic, misspelled if misspelled >= THRESHOLD else 0.0, frozenset(harmless[number])))
     words.unpersist()
     texts.unpersist()
     return lexicon
@@ -179,9 +194,10 @@ def _scores(automaton: LexiconAutomaton, lexicon: list[Term], column: pa.Array)
         _, words, which = _distinct_words(block)
         chance = np.zeros(len(words))
         for i, word in enumerate(words):
-            found = automaton.match(_plain(word))
+            found = automaton.match(plain := _plain(word))
             if found is not None:
-                chance[i] = lexicon[found[1]].toxic_misspelled if found[0] else lexicon[found[1]].toxic
+                term = lexicon[found[1]]
+                chance[i] = term.toxic if not found[0] else 0.0 if plain in term.harmless else term.toxic_misspelled
         hits = np.flatnonzero(chance[which] > 0)
         texts = np.searchsorted(block.word_bounds, hits, side="right") - 1
         for at, text in zip(hits.tolist(), texts.tolist()):
