@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.plans.runlog import MOST_ROWS
 from flowtally.schemas import CURSOR_SCHEMA, RUN_LOG_SCHEMA
 from flowtally.sources.tables import append_rows, empty_table, inline_rows, overwrite, read_back
 from flowtally.targets import DATABASE_NAME, schema_and_name
@@ -97,7 +98,7 @@ class StepTimer:
                 resource_type,
                 status,
                 seconds,
-                int(rows),
+                min(int(rows), MOST_ROWS),
             )
         ]
         return inline_rows(spark, values, RUN_LOG_SCHEMA)

@@ -15,15 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.columns import default_null
 from flowtally.functions.hours import (
+    HOUR_KEY_FORMAT,
     add_hours,
-    hour_range,
-    in_hour_window,
     is_hour_key,
     parse_flow_time,
     parse_quota_time,
@@ -93,39 +93,38 @@ def dedup_quota(quota: DataFrame) -> DataFrame:
     return projected.distinct().select(*DEDUP_QUOTA_COLUMNS)
 
 
-def candidate_flow_hours(hour: str | Column, first: str, last: str) -> Column:
-    """Flow hours H in [first, last] whose quota window `H-1 .. H+1` holds this partition hour.
+def candidate_flow_hours(hour: str) -> Column:
+    """Flow hours H whose quota window `H-1 .. H+1` holds this partition hour.
 
-    Windows compare hour keys as strings. For a real hour key P that is just P-1, P and P+1; a
-    malformed key (rare) is checked against every batch hour's window, so it lands wherever a
-    string comparison would put it.
+    Windows compare hour keys as strings. For a real hour key P that is P-1, P and P+1. A malformed
+    key (rare) that begins with a date is compared with the hours of that date and its neighbours;
+    one without a date is in no window.
     """
-    c = F.col(hour) if isinstance(hour, str) else hour
-    near = F.filter(
-        F.array(shift_hour_key(c, -1), c, shift_hour_key(c, 1)),
-        lambda h: (h >= F.lit(first)) & (h <= F.lit(last)),
-    )
-    # Batch hour i is keys[i + 1]; its window runs from keys[i] to keys[i + 2].
-    keys = F.lit(hour_range(add_hours(first, -1), add_hours(last, 1)))
-    n = len(hour_range(first, last))
-    inside = F.filter(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda i: (F.element_at(keys, i) <= c) & (c <= F.element_at(keys, i + 2)),
-    )
-    odd = F.transform(inside, lambda i: F.element_at(keys, i + 1))
-    return F.when(is_hour_key(c), near).otherwise(odd)
+    c = F.col(hour)
+    midnight = F.try_to_timestamp(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    keys = F.transform(F.sequence(F.lit(-2), F.lit(26)), lambda i: F.date_format(F.timestamp_add("HOUR", i, midnight), HOUR_KEY_FORMAT))
+    inside = F.filter(keys, lambda k, i: (F.get(keys, i - 1) <= c) & (c <= F.get(keys, i + 1)))
+    return F.when(is_hour_key(c), F.array(shift_hour_key(c, -1), c, shift_hour_key(c, 1))).otherwise(inside)
+
+
+def within_hours(column: str, first: str | None, last: str | None) -> Column:
+    """Whether an hour key lies in `first..last`; a bound that is None leaves that side open."""
+    bounds = [F.col(column) >= F.lit(first)] * (first is not None) + [F.col(column) <= F.lit(last)] * (last is not None)
+    return reduce(Column.__and__, bounds, F.lit(True))
 
 
 def _hour_batches(
-    flows: DataFrame, quota: DataFrame, first: str, last: str, hot_rows: int | None
+    flows: DataFrame, quota: DataFrame, first: str | None, last: str | None, hot_rows: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    f = flows.where(in_hour_window("event_date_hour", first, last) & is_hour_key("event_date_hour"))
-    q = quota.where(in_hour_window("event_date_hour", add_hours(first, -1), add_hours(last, 1)))
-    if first == last:
+    f = flows.where(within_hours("event_date_hour", first, last))
+    if first is not None or last is not None:
+        f = f.where(is_hour_key("event_date_hour"))
+    q = quota.where(within_hours("event_date_hour", first and add_hours(first, -1), last and add_hours(last, 1)))
+    if first is not None and first == last:
         # One flow hour: the filter above is exactly its quota window.
         q = q.withColumn("flow_hour", F.lit(first))
     else:
-        q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
+        q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour"))).where(within_hours("flow_hour", first, last))
     if hot_rows is not None:
         f, q = salt_hot_keys(f, q, ["msisdn", "event_date_hour"], ["msisdn", "flow_hour"], hot_rows)
     return f, q
@@ -191,8 +190,8 @@ def salt_hot_keys(
 def band_pairs(
     flows: DataFrame,
     quota: DataFrame,
-    first: str,
-    last: str,
+    first: str | None = None,
+    last: str | None = None,
     extra_keys: Sequence[str] = (),
     hot_rows: int | None = None,
 ) -> DataFrame:
@@ -211,8 +210,8 @@ def band_pairs(
 def flow_match_counts(
     flows: DataFrame,
     quota: DataFrame,
-    first: str,
-    last: str,
+    first: str | None = None,
+    last: str | None = None,
     extra_keys: Sequence[str] = (),
     hot_rows: int | None = None,
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from flowtally.operators.ranking import top_k_per_group
 from flowtally.schemas import FLOW_COLUMNS, RUN_LOG_SCHEMA
 from flowtally.sources.usage import UsageTables
 
+# The log's row counts are 32-bit; a larger one is logged as the largest that fits.
+MOST_ROWS = 2**31 - 1
 RUN_LOG_COLUMNS = RUN_LOG_SCHEMA.fieldNames()
 
 
@@ -31,7 +33,7 @@ def flatten_results(results: DataFrame) -> DataFrame:
         F.col("node_resource_type").alias("resource_type"),
         "status",
         F.col("execution_time").cast("float").alias("execution_time"),
-        F.coalesce(F.col("rows_affected").cast("int"), F.lit(0)).alias("rows_affected"),
+        F.coalesce(F.least("rows_affected", F.lit(MOST_ROWS)).cast("int"), F.lit(0)).alias("rows_affected"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.hours import hour_key_date, is_hour_key
+from flowtally.functions.hours import hour_key_date
 from flowtally.operators.aggregates import grouped_sums
 from flowtally.plans import enrich
 from flowtally.schemas import (
@@ -21,7 +21,6 @@ from flowtally.schemas import (
     FLOW_COLUMNS,
 )
 from flowtally.sources.usage import UsageTables
-from flowtally.targets import WEEK_FIRST_HOUR, WEEK_LAST_HOUR
 
 
 def regional_inputs(tables: UsageTables) -> tuple[DataFrame, DataFrame]:
@@ -32,22 +31,10 @@ def regional_inputs(tables: UsageTables) -> tuple[DataFrame, DataFrame]:
     return enrich.dedup_flows(tables.all_flows(), extra_keys=("region",)), enrich.dedup_quota(tables.quota())
 
 
-def hour_bounds(flows: DataFrame) -> tuple[str, str] | None:
-    """First and last real partition hour in a flow table, or None when it has none."""
-    row = (
-        flows.where(is_hour_key("event_date_hour"))
-        .agg(F.min("event_date_hour").alias("lo"), F.max("event_date_hour").alias("hi"))
-        .first()
-    )
-    if row is None or row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
-
-
 def region_pairs(
-    tables: UsageTables, first: str = WEEK_FIRST_HOUR, last: str = WEEK_LAST_HOUR, hot_rows: int | None = None
+    tables: UsageTables, first: str | None = None, last: str | None = None, hot_rows: int | None = None
 ) -> DataFrame:
-    """All pairs of both regions for flow hours `first..last`, with `region` first.
+    """All pairs of both regions for flow hours `first..last` (by default every hour), with `region` first.
 
     `hot_rows` salts subscriber-hours with at least that many flow tags (see
     :func:`flowtally.plans.enrich.salt_hot_keys`).
@@ -104,61 +91,55 @@ def band_join_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.pair_rows(enrich.event_time_pairs(flows, quota))
 
 
-def usage_backfill(spark: SparkSession, tables_dir: str, hot_rows: int | None = None) -> DataFrame:
-    """Final daily totals over every hour of the week and both regions, in one plan.
+def usage_backfill(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None, hot_rows: int | None = None
+) -> DataFrame:
+    """Final daily totals over flow hours `first..last` (by default every hour) of both regions, in one plan.
 
     Equals running the hourly enrichment for every hour and region, consolidating, and
     re-summing the daily partials. Pass `hot_rows` to salt known hot subscriber-hours.
     """
-    return daily_totals(region_pairs(UsageTables(spark, tables_dir), hot_rows=hot_rows))
+    return daily_totals(region_pairs(UsageTables(spark, tables_dir), first, last, hot_rows))
 
 
-def geography_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geography_daily_totals(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
     """Daily enriched traffic and quota usage per province and regency.
 
     Summing the daily totals again by fewer keys equals summing the pairs by those keys, so
     the pairs are aggregated directly, in one shuffle.
     """
-    pairs = region_pairs(UsageTables(spark, tables_dir))
+    pairs = region_pairs(UsageTables(spark, tables_dir), first, last)
     return grouped_sums(pairs, ["event_date", "provinsi", "kabupaten"], DAILY_MEASURES)
 
 
-def unmatched_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated flow tags of either region, filed in the week, that found no quota record."""
+def unmatched_flows(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Deduplicated flow tags of either region, filed under `first..last`, that found no quota record."""
     flows, quota = regional_inputs(UsageTables(spark, tables_dir))
-    counts = enrich.flow_match_counts(flows, quota, WEEK_FIRST_HOUR, WEEK_LAST_HOUR, extra_keys=("region",))
+    counts = enrich.flow_match_counts(flows, quota, first, last, extra_keys=("region",))
     return counts.where(F.col("matches") == 0).select("region", *DEDUP_FLOW_COLUMNS)
 
 
-def band_candidates_per_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Histogram per region of how many quota records each flow tag of the week pairs with."""
+def band_candidates_per_flow(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Histogram per region of how many quota records each flow tag filed under `first..last` pairs with."""
     flows, quota = regional_inputs(UsageTables(spark, tables_dir))
-    counts = enrich.flow_match_counts(flows, quota, WEEK_FIRST_HOUR, WEEK_LAST_HOUR, extra_keys=("region",))
+    counts = enrich.flow_match_counts(flows, quota, first, last, extra_keys=("region",))
     return counts.groupBy("region", "matches").agg(F.count(F.lit(1)).alias("flow_tags"))
 
 
 def match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and flow hour: flow tags, tags with a match, and pairs formed."""
-    tables = UsageTables(spark, tables_dir)
-    raw = tables.all_flows()
-    flows, quota = regional_inputs(tables)
-    keys = ["region", "event_date_hour"]
-    hours = raw.select(*keys).distinct()
-    tags = flows.groupBy(*keys).agg(F.count(F.lit(1)).alias("flow_tags"))
-    bounds = hour_bounds(raw)
-    result = hours.join(tags, keys, "left")
-    if bounds is not None:
-        counts = enrich.flow_match_counts(flows, quota, *bounds, extra_keys=("region",))
-        matched = counts.groupBy(*keys).agg(
-            F.count(F.when(F.col("matches") > 0, 1)).alias("matched_tags"),
-            F.sum("matches").alias("pairs"),
-        )
-        result = result.join(matched, keys, "left")
-    else:
-        result = result.withColumns({"matched_tags": F.lit(None).cast("bigint"), "pairs": F.lit(None).cast("bigint")})
-    return result.select(
-        *keys,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("flow_tags", "matched_tags", "pairs")],
+    flows, quota = regional_inputs(UsageTables(spark, tables_dir))
+    counts = enrich.flow_match_counts(flows, quota, extra_keys=("region",))
+    return counts.groupBy("region", "event_date_hour").agg(
+        F.count(F.lit(1)).alias("flow_tags"),
+        F.count(F.when(F.col("matches") > 0, 1)).alias("matched_tags"),
+        F.sum("matches").alias("pairs"),
     )
 
 
@@ -172,17 +153,12 @@ def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("region", hour_key_date("event_date_hour").alias("flow_date"))
         .agg(F.coalesce(F.sum("vol_inc"), F.lit(0)).alias("raw_vol_inc"))
     )
-    bounds = hour_bounds(raw)
-    result = raw_vol
-    if bounds is not None:
-        flows, quota = regional_inputs(tables)
-        pairs = enrich.band_pairs(flows, quota, *bounds, extra_keys=("region",))
-        enriched = pairs.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
-            F.sum("vol_inc").alias("enriched_vol_inc")
-        )
-        result = result.join(enriched, keys, "left")
-    else:
-        result = result.withColumn("enriched_vol_inc", F.lit(None).cast("bigint"))
+    flows, quota = regional_inputs(tables)
+    pairs = enrich.band_pairs(flows, quota, extra_keys=("region",))
+    enriched = pairs.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
+        F.sum("vol_inc").alias("enriched_vol_inc")
+    )
+    result = raw_vol.join(enriched, keys, "left")
     enriched_vol = F.coalesce(F.col("enriched_vol_inc"), F.lit(0)).cast("bigint")
     return result.select(
         *keys,
@@ -202,7 +178,7 @@ def quota_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     exists but outside the hour windows), the two reasons traffic drops out of the totals.
     """
     flows, quota = regional_inputs(UsageTables(spark, tables_dir))
-    counts = enrich.flow_match_counts(flows, quota, WEEK_FIRST_HOUR, WEEK_LAST_HOUR, extra_keys=("region",))
+    counts = enrich.flow_match_counts(flows, quota, extra_keys=("region",))
     keys = quota.select("msisdn", F.col("reserved_2").alias(enrich.TAG)).distinct().withColumn("_known", F.lit(True))
     tagged = counts.join(keys, ["msisdn", enrich.TAG], "left")
     return tagged.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
@@ -229,20 +205,14 @@ def usage_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFram
     keys = ["region", "flow_date"]
     flow_date = hour_key_date("event_date_hour").alias("flow_date")
     raw_vol = raw.distinct().groupBy("region", flow_date).agg(F.coalesce(F.sum("vol_inc"), F.lit(0)).alias("raw_vol_inc"))
-    result = raw_vol
-    bounds = hour_bounds(raw)
-    if bounds is not None:
-        flows, quota = regional_inputs(tables)
-        counts = enrich.flow_match_counts(flows, quota, *bounds, extra_keys=("region",))
-        matched_rows = counts.groupBy(*RAW_IDENTITY).agg(F.max("matches").alias("m")).where(F.col("m") > 0)
-        matched = matched_rows.groupBy("region", flow_date).agg(F.sum("vol_inc").alias("matched_vol_inc"))
-        pairs = enrich.band_pairs(flows, quota, *bounds, extra_keys=("region",))
-        enriched = pairs.groupBy("region", flow_date).agg(F.sum("vol_inc").alias("enriched_vol_inc"))
-        result = result.join(matched, keys, "left").join(enriched, keys, "left")
-    else:
-        result = result.withColumns(
-            {"matched_vol_inc": F.lit(None).cast("bigint"), "enriched_vol_inc": F.lit(None).cast("bigint")}
-        )
+    flows, quota = regional_inputs(tables)
+    counts = enrich.flow_match_counts(flows, quota, extra_keys=("region",))
+    # One row per raw row first, so that its volume counts once as matched and once for each pair.
+    rows = counts.groupBy(*RAW_IDENTITY).agg(F.sum("matches").alias("pairs")).where(F.col("pairs") > 0)
+    matched = rows.groupBy("region", flow_date).agg(
+        F.sum("vol_inc").alias("matched_vol_inc"), F.sum(F.col("vol_inc") * F.col("pairs")).alias("enriched_vol_inc")
+    )
+    result = raw_vol.join(matched, keys, "left")
     raw_v = F.col("raw_vol_inc").cast("bigint")
     matched_v = F.coalesce(F.col("matched_vol_inc"), F.lit(0)).cast("bigint")
     enriched_v = F.coalesce(F.col("enriched_vol_inc"), F.lit(0)).cast("bigint")
@@ -256,9 +226,11 @@ def usage_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def date_boundary_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def date_boundary_pairs(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
     """Pairs whose quota date differs from the flow's partition date, per region and both dates."""
-    pairs = region_pairs(UsageTables(spark, tables_dir))
+    pairs = region_pairs(UsageTables(spark, tables_dir), first, last)
     flow_date = hour_key_date("event_date_hour")
     return (
         pairs.withColumn("flow_date", flow_date)

@@ -196,7 +196,8 @@ def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column
     except Py4JJavaError as err:
         # Adaptive execution replaces a subtree it finds empty at run time, metrics collector
         # included; no metrics row then means the write produced no rows.
-        if "assertion failed" not in str(err):
+        # Callers clear partitions that got no rows, so the result has to be empty beyond doubt.
+        if "assertion failed" not in str(err) or not df.isEmpty():
             raise
         return 0, set()
     values: set[str | None] = set(got.get("values", []) or [])
@@ -205,8 +206,14 @@ def write_observed(writer_of: Callable[[DataFrame], None], df: DataFrame, column
     return int(got.get("rows", 0) or 0), values
 
 
+# Characters that Spark writes as % and their code in the names of partition folders.
+ESCAPED_IN_PATHS = "\"#%'*/:=?\\\x7f{[]^"
+
+
 def _partition_dir(column: str, value: str | None) -> str:
-    return f"{column}={NULL_PARTITION if value is None else value}"
+    if not value:
+        return f"{column}={NULL_PARTITION}"
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c < " " or c in ESCAPED_IN_PATHS else c for c in value)
 
 
 def replace_partitions(df: DataFrame, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> int:

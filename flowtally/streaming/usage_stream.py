@@ -23,11 +23,12 @@ from flowtally.functions.hours import is_hour_key, parse_flow_time, parse_hour_k
 from flowtally.operators.aggregates import grouped_sums, union_all
 from flowtally.operators.generators import explode_list
 from flowtally.operators.joins import LEFT, RIGHT, band_condition
-from flowtally.plans.enrich import BAND, PAIR_KEYS, TAG, candidate_flow_hours
+from flowtally.plans.enrich import BAND, PAIR_KEYS, TAG, candidate_flow_hours, within_hours
 from flowtally.plans.usage import daily_totals
 from flowtally.schemas import DAILY_KEYS, DAILY_MEASURES, FLOW_COLUMNS, PAIR_FLOW_COLUMNS, PAIR_QUOTA_COLUMNS, PAIR_SCHEMA, RAW_SCHEMAS
 from flowtally.session import fresh_folder, use_utc
-from flowtally.targets import REGION_TABLES, WEEK_FIRST_HOUR, WEEK_LAST_HOUR
+from flowtally.sources.tables import read_back
+from flowtally.targets import REGION_TABLES
 
 DEFAULT_DELAY = "3 hours"
 REGION_PAIR_SCHEMA = T.StructType([*PAIR_SCHEMA.fields, T.StructField("region", T.StringType(), True)])
@@ -100,19 +101,19 @@ def pair_stream(
     flows: dict[str, DataFrame],
     quota: DataFrame,
     delay: str = DEFAULT_DELAY,
-    first: str = WEEK_FIRST_HOUR,
-    last: str = WEEK_LAST_HOUR,
+    first: str | None = None,
+    last: str | None = None,
 ) -> DataFrame:
-    """Stream of flow/quota pairs for flow hours `first..last`, with `region` last."""
+    """Stream of flow/quota pairs for flow hours `first..last` (by default every hour), with `region` last."""
     f = region_flow_stream(flows).where(
         F.col("tokenized_msisdn").isNotNull()
         & F.col("timestamp_ts").isNotNull()
-        & F.col("event_date_hour").between(first, last)
+        & within_hours("event_date_hour", first, last)
         & is_hour_key("event_date_hour")
     )
     f = dedup_flow_stream(f, delay)
     q = dedup_quota_stream(quota, delay)
-    q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour", first, last)))
+    q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour"))).where(within_hours("flow_hour", first, last))
     cond = band_condition(PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND)
     joined = f.alias(LEFT).join(q.alias(RIGHT), cond, "inner")
     return joined.select(
@@ -166,11 +167,13 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def enrich_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrich_stream(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
     """Stream both regions' flows and the quota records through the enrichment; read the sink."""
     flows, quota = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "enrich-stream")
-    run_to_end(start_file_sink(pair_stream(flows, quota), f"{folder}/pairs", f"{folder}/checkpoint", ["event_date_hour"]))
+    run_to_end(start_file_sink(pair_stream(flows, quota, first=first, last=last), f"{folder}/pairs", f"{folder}/checkpoint", ["event_date_hour"]))
     return spark.read.schema(REGION_PAIR_SCHEMA).parquet(f"{folder}/pairs").select(*REGION_PAIR_SCHEMA.fieldNames())
 
 
@@ -183,10 +186,15 @@ def stream_dedup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(deduped.schema).parquet(f"{folder}/tags")
 
 
-def stream_usage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_usage_totals(
+    spark: SparkSession, tables_dir: str, first: str | None = None, last: str | None = None
+) -> DataFrame:
     """Stream the enrichment into running daily totals; return the final totals."""
     flows, quota = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "usage-stream")
-    run_to_end(start_partial_totals(pair_stream(flows, quota), f"{folder}/partials", f"{folder}/checkpoint"))
-    return daily_totals(spark.read.parquet(f"{folder}/partials").drop("batch_id"))
+    pairs = pair_stream(flows, quota, first=first, last=last)
+    run_to_end(start_partial_totals(pairs, f"{folder}/partials", f"{folder}/checkpoint"))
+    # Declared, since a stream that paired nothing leaves no file to infer the columns from.
+    partials = grouped_sums(pairs, DAILY_KEYS, DAILY_MEASURES).schema.add("batch_id", T.IntegerType())
+    return daily_totals(read_back(spark, f"{folder}/partials", partials).drop("batch_id"))
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import importlib
+import inspect
+from functools import partial
 
 import pytest
 
 from support import assert_same_rows, tables_dir
 
+from flowtally.targets import WEEK_FIRST_HOUR, WEEK_LAST_HOUR
+
 # Modules pairing job functions `name(spark, tables_dir)` with constants `NAME_SQL`.
 PAIRS = [
     ("flowtally.plans.usage", "flowtally.plans.usage_sql"),
@@ -55,4 +59,6 @@ def test_query_matches_reference_sql(spark, mod_name, fn, sql_name, const, folde
         pytest.skip("iterative replay checked at the smallest scale")
     func = getattr(importlib.import_module(mod_name), fn)
     sql = getattr(importlib.import_module(sql_name), const)
+    if "first" in inspect.signature(func).parameters:  # the SQL states the totals of one week
+        func = partial(func, first=WEEK_FIRST_HOUR, last=WEEK_LAST_HOUR)
     assert_same_rows(func(spark, tables_dir(folder)), sql, tables_dir(folder))

@@ -45,7 +45,7 @@ def test_no_cross_join_or_python(spark, job):
 
 
 def test_hour_range_is_pushed_into_both_scans(spark):
-    text = plan_text(usage.usage_backfill(spark, tables_dir("sf0.001")))
+    text = plan_text(usage.usage_backfill(spark, tables_dir("sf0.001"), first="2024-01-31--00", last="2024-02-06--23"))
     assert "GreaterThanOrEqual(event_date_hour,2024-01-31--00)" in text
     assert "GreaterThanOrEqual(event_date_hour,2024-01-30--23)" in text
     assert "LessThanOrEqual(event_date_hour,2024-02-07--00)" in text
