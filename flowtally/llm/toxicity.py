@@ -24,6 +24,7 @@ TRAINING_ROWS = 20_000
 TOXIC_ROWS = 4_000  # of them, toxic ones whose terms are compared with each other
 LEXICON_TERMS = 4_000
 THRESHOLD = 0.7
+COMMON_SHARE = 0.05
 CONTEXT_WORDS = 8
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _OPENING = re.compile(r"^[\W_]*[\"'“‘«„‹]")
@@ -159,7 +160,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int =
     share = texts.agg(F.avg("toxic")).first()[0] or 0.5
     enough = max(3, math.ceil(math.log(words.count() + 2) / -math.log(min(share, 0.5))))
     chosen = _telling([r.entries for r in found], len(entries), enough)
-    entries = [entries[i] for i in chosen]
+    # Misspellings are looked for where a term is common enough in toxic texts to be misspelt at all.
+    common = COMMON_SHARE * len(found)
+    entries = [(term, is_stem, edits if pure[i].toxic >= common else 0) for i in chosen for term, is_stem, edits in [entries[i]]]
     near = words.mapInArrow(_near_words(entries), "entry long, word string, clean boolean").collect() if chosen else []
     harmless: list[set[str]] = [set() for _ in entries]
     abusive = [0] * len(entries)
