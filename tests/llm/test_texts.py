@@ -79,6 +79,15 @@ def test_longer_prefixes_ask_for_matches_that_similar_sets_have():
         assert len(np.intersect1d(a, b)) >= min(wanted, also)
 
 
+def test_bitmaps_never_rule_out_shared_shingles():
+    random = np.random.default_rng(5)
+    pool = random.integers(0, 2**64, 4000, dtype=np.uint64)
+    for size, other_size in [(0, 0), (0, 5), (1, 1), (3, 900), (64, 65), (900, 1100), (2000, 2500)]:
+        one, other = (np.unique(random.choice(pool, n, replace=False)) for n in (size, other_size))
+        bound = near_texts.most_in_common(size, near_texts.bitmap(one), other_size, near_texts.bitmap(other))
+        assert len(np.intersect1d(one, other)) <= bound <= min(size, other_size)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     random.seed(2)
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)] + [(random.randrange(200, 260), random.randrange(200, 260)) for _ in range(40)]
