@@ -54,8 +54,8 @@ def band_join(
     """Join every left row with every right row within the band; pairs are not deduplicated.
 
     The result keeps both sides under the aliases `l` and `r`; select from it with
-    `F.col("l.x")` / `F.col("r.y")`. `how` may be `inner` or `left` (unmatched left rows kept
-    with NULLs on the right).
+    `F.col("l.x")` / `F.col("r.y")`. `how` may be `inner`, `left` (unmatched left rows kept
+    with NULLs on the right) or `left_anti` (only the unmatched left rows).
     """
     cond = band_condition(keys, left_time, right_time, before, after)
     return left.alias(LEFT).join(right.alias(RIGHT), cond, how)

@@ -226,6 +226,14 @@ def flow_match_counts(
     return joined.groupBy(*group).agg(F.count(F.col(f"{RIGHT}.msisdn")).alias("matches"))
 
 
+def unmatched_tags(
+    flows: DataFrame, quota: DataFrame, first: str | None = None, last: str | None = None, extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Deduplicated flow tags filed under `first..last` that pair with no quota record."""
+    f, q = _hour_batches(flows, quota, first, last, None)
+    return band_join(f, q, PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND, how="left_anti").select(*extra_keys, *DEDUP_FLOW_COLUMNS)
+
+
 def _hour_of(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(3600))
 

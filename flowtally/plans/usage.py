@@ -119,8 +119,7 @@ def unmatched_flows(
 ) -> DataFrame:
     """Deduplicated flow tags of either region, filed under `first..last`, that found no quota record."""
     flows, quota = regional_inputs(UsageTables(spark, tables_dir))
-    counts = enrich.flow_match_counts(flows, quota, first, last, extra_keys=("region",))
-    return counts.where(F.col("matches") == 0).select("region", *DEDUP_FLOW_COLUMNS)
+    return enrich.unmatched_tags(flows, quota, first, last, extra_keys=("region",))
 
 
 def band_candidates_per_flow(
