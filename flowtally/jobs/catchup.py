@@ -54,7 +54,8 @@ class HourlyCatchup:
         for region in self.regions:
             self.timers[region] = StepTimer(self.run_id, REGION_STEPS[region], REGION_TARGETS[region])
             cursor = positions[REGION_TARGETS[region]] or add_hours(self.start_hour, -1)
-            ready = ready_hours(self.tables.flows(region), quota).first()["ready_hour"]
+            later = F.col("event_date_hour") > cursor
+            ready = ready_hours(self.tables.flows(region).where(later), quota.where(later)).first()["ready_hour"]
             self.batches[region] = hour_range(add_hours(cursor, 1), ready) if ready is not None and ready > cursor else []
         return self.batches
 
