@@ -37,10 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
     while True:
-        # In a forest of stars every node has one link, and nothing links to a node that has one.
-        parents = links.groupBy("a").agg(F.count("*").alias("parents"))
-        inner = links.select(F.col("b").alias("a")).distinct().join(parents, "a", "left_semi")
-        if parents.where("parents > 1").isEmpty() and inner.isEmpty():
+        # In a forest of stars a node either has one link to its star's centre or is a centre.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("leads"))
+        roles = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("parents").alias("parents"), F.max("leads").alias("leads"))
+        if roles.where("parents + leads > 1").isEmpty():
             break
         links = saved(_linked_to_least(links), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(links.select("b", "b").distinct())
