@@ -116,13 +116,15 @@ def run_consolidation(
 def write_daily_partials(wh: Warehouse, run_id: str, load_ts: LoadTime, lo: str, upper: str) -> int:
     """Write one run's partial daily totals over consolidated hours `lo..upper`.
 
-    The rows go under their `event_date` and the run's first hour `lo`; writing the same batch
-    again (a retry after a crash before the cursor commit) replaces them instead of adding them.
+    The rows go under their date and the run's first hour `lo`; writing the same batch again (a
+    retry after a crash before the cursor commit) replaces them instead of adding them. A folder
+    can't tell an empty date from NULL, so `event_date` is also kept as a column of the files.
     """
     consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
     rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
     out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
-    return replace_batch(out, wh.table_path(DAILY_TARGET), DAILY_STORED_SCHEMA, "event_date", "first_hour", lo)
+    out = out.withColumn("date_folder", F.when(F.col("event_date") != "", F.col("event_date")))
+    return replace_batch(out, wh.table_path(DAILY_TARGET), DAILY_STORED_SCHEMA, "date_folder", "first_hour", lo)
 
 
 def run_daily(
@@ -142,7 +144,8 @@ def run_daily(
     with logged_step(wh, StepTimer(run_id, DAILY_STEP, DAILY_TARGET)) as result:
         lo = add_hours(start_position(wh.cursors(), DAILY_TARGET, start_hour), 1)
         if upper is None:
-            upper = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA).agg(F.max("event_date_hour").alias("h")).first()["h"]
+            new_hours = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA).where(since_hour("event_date_hour", lo))
+            upper = new_hours.agg(F.max("event_date_hour").alias("h")).first()["h"]
         if upper is not None and upper >= lo:
             result["rows"] = write_daily_partials(wh, run_id, load_ts, lo, upper)
             wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.columns import default_null
+from flowtally.functions.columns import default_null, split_list
 from flowtally.functions.hours import (
     HOUR_KEY_FORMAT,
     add_hours,
@@ -234,6 +234,28 @@ def unmatched_tags(
     return band_join(f, q, PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND, how="left_anti").select(*extra_keys, *DEDUP_FLOW_COLUMNS)
 
 
+def nearest_quota(flows: DataFrame, quota: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Every distinct raw flow row once, with the plan and status of the quota record nearest in time.
+
+    `flows` are raw rows, `quota` is the output of :func:`dedup_quota`. A flow's candidates are the
+    records that any of its tags pairs with. Among equally near ones the lowest `quota_name`, then
+    `quota_status`, wins, NULL last. `matched` tells whether there was a candidate. The grouping that
+    picks the nearest also removes repeated rows, so they need no shuffle of their own.
+    """
+    f = flows.withColumn("timestamp_ts", parse_flow_time("timestamp")).withColumn("msisdn", F.col("tokenized_msisdn"))
+    f = f.withColumn(TAG, F.explode_outer(F.array_distinct(split_list("monitoring_key_tag"))))
+    f, q = _hour_batches(f, quota, None, None, None)
+    joined = band_join(f, q, PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND, how="left")
+    name, status = F.col(f"{RIGHT}.quota_name"), F.col(f"{RIGHT}.quota_status")
+    apart = F.abs(F.unix_seconds(f"{LEFT}.timestamp_ts") - F.unix_seconds(f"{RIGHT}.time_ts"))
+    candidate = F.struct(apart.alias("apart"), name.isNull().alias("no_name"), name, status.isNull().alias("no_status"), status)
+    nearest = F.min(F.when(F.col(f"{RIGHT}.msisdn").isNotNull(), candidate)).alias("nearest")
+    rows = joined.groupBy(*[F.col(f"{LEFT}.{c}").alias(c) for c in [*extra_keys, *FLOW_COLUMNS]]).agg(nearest)
+    return rows.select(
+        *extra_keys, *FLOW_COLUMNS, F.col("nearest").isNotNull().alias("matched"), "nearest.quota_name", "nearest.quota_status"
+    )
+
+
 def _hour_of(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(3600))
 

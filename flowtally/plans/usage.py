@@ -238,3 +238,14 @@ def date_boundary_pairs(
         .agg(F.count(F.lit(1)).alias("pairs"), F.sum("vol_inc").alias("vol_inc"))
     )
 
+
+def plan_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic per region, quota plan and status, every flow counted once.
+
+    Pairing copies a flow's volume to each matching quota record. Here a flow belongs to the nearest
+    one alone, and flows without any keep a row of their own, so the totals equal the raw traffic.
+    """
+    tables = UsageTables(spark, tables_dir)
+    rows = enrich.nearest_quota(tables.all_flows(), enrich.dedup_quota(tables.quota()), extra_keys=("region",))
+    keys = ["region", hour_key_date("event_date_hour").alias("flow_date"), "matched", "quota_name", "quota_status"]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("flows"), F.sum("vol_inc").alias("vol_inc"), F.sum("vol_out").alias("vol_out"))

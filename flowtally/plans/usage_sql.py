@@ -205,3 +205,31 @@ SELECT r.region, r.flow_date, r.raw_vol_inc,
 FROM raw r
 LEFT JOIN matched m ON m.region = r.region AND m.flow_date = r.flow_date
 LEFT JOIN enriched e ON e.region = r.region AND e.flow_date = r.flow_date"""
+
+PLAN_TRAFFIC_DAILY_SQL = f"""WITH {QUOTA_CTE},
+flows AS (
+  SELECT DISTINCT 'A' AS region, {FLOW_COLS} FROM flow_records_a
+  UNION ALL
+  SELECT DISTINCT 'B' AS region, {FLOW_COLS} FROM flow_records_b
+),
+numbered AS (
+  SELECT row_number() OVER () AS id, *, {FLOW_TS.format(c='"timestamp"')} AS ts, {HOUR_TS.format(c="event_date_hour")} AS hour
+  FROM flows
+),
+candidates AS (
+  SELECT n.id, q.quota_name, q.quota_status, abs(epoch(n.ts) - epoch(q.time_ts)) AS apart
+  FROM numbered n
+  JOIN quota_dedup q ON q.msisdn = n.tokenized_msisdn
+   AND list_contains(string_split(n.monitoring_key_tag, ','), q.reserved_2)
+   AND n.ts BETWEEN q.time_ts - INTERVAL 1 HOUR AND q.time_ts + INTERVAL 1 HOUR
+   AND q.event_date_hour BETWEEN {HOUR_KEY.format(c="n.hour - INTERVAL 1 HOUR")} AND {HOUR_KEY.format(c="n.hour + INTERVAL 1 HOUR")}
+),
+nearest AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY apart, quota_name NULLS LAST, quota_status NULLS LAST) = 1
+)
+SELECT n.region, substr(n.event_date_hour, 1, 10) AS flow_date, c.id IS NOT NULL AS matched, c.quota_name, c.quota_status,
+       count(*) AS flows, CAST(sum(n.vol_inc) AS BIGINT) AS vol_inc, CAST(sum(n.vol_out) AS BIGINT) AS vol_out
+FROM numbered n
+LEFT JOIN nearest c ON c.id = n.id
+GROUP BY ALL"""

@@ -232,4 +232,6 @@ DEDUP_QUOTA_SCHEMA = T.StructType([T.StructField(c, _dedup_type(c), True) for c
 
 # The daily table as stored: partitioned by event_date, then by the first hour of the run that
 # wrote the rows, so a retried run replaces its own rows and nothing else.
-DAILY_STORED_SCHEMA = T.StructType([*DAILY_PARTIAL_SCHEMA.fields, T.StructField("first_hour", S, True)])
+DAILY_STORED_SCHEMA = T.StructType(
+    [*DAILY_PARTIAL_SCHEMA.fields, T.StructField("date_folder", S, True), T.StructField("first_hour", S, True)]
+)

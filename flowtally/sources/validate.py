@@ -9,6 +9,8 @@ column type fails loudly instead of turning into NULLs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,8 +18,8 @@ from pyspark.sql import types as T
 from flowtally.functions.hours import is_hour_key, parse_flow_time, parse_quota_time
 from flowtally.operators.aggregates import union_all
 from flowtally.schemas import FLOW_COLUMNS, FLOW_SCHEMA, QUOTA_COLUMNS, QUOTA_SCHEMA
-from flowtally.session import fresh_folder
-from flowtally.sources.tables import overwrite, read_back
+from flowtally.session import checkpoint_root
+from flowtally.sources.tables import append_partitioned, read_back
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import REGION_TABLES
 
@@ -67,9 +69,22 @@ def split_valid(checked: DataFrame, valid_columns: list[str], rejected_columns:
     return ok, bad
 
 
-def quarantine(rejected: DataFrame, path: str) -> None:
-    """Keep rejected rows aside in their own table."""
-    overwrite(rejected, path)
+def quarantine_path(spark: SparkSession, table: str) -> str:
+    """Where the rejected rows of all runs are kept, `flow_quarantine` or `quota_quarantine`."""
+    return f"{checkpoint_root(spark)}/flowtally/{table}"
+
+
+def quarantine(rejected: DataFrame, table: str) -> str:
+    """Add rejected rows to a quarantine table; returns the run id that its `run_id` column gives them."""
+    run_id = uuid.uuid4().hex
+    append_partitioned(rejected.withColumn("run_id", F.lit(run_id)), quarantine_path(rejected.sparkSession, table), ["run_id"])
+    return run_id
+
+
+def quarantined(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected rows of every run so far, with their reason and `run_id`."""
+    schema = {"flow_quarantine": FLOW_QUARANTINE_SCHEMA, "quota_quarantine": QUOTA_QUARANTINE_SCHEMA}[table]
+    return read_back(spark, quarantine_path(spark, table), T.StructType([*schema.fields, T.StructField("run_id", T.StringType(), True)]))
 
 
 def scan_flows_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,20 +92,19 @@ def scan_flows_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok, bad = split_valid(
         checked_flows(UsageTables(spark, tables_dir)), [*FLOW_COLUMNS, "event_ts", "region"], [*FLOW_COLUMNS, "region", "reason"]
     )
-    quarantine(bad, fresh_folder(spark, "flow-quarantine"))
+    quarantine(bad, "flow_quarantine")
     return ok
 
 
 def flow_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flow rows that fail validation, with their reason, as kept in the quarantine table."""
     _, bad = split_valid(checked_flows(UsageTables(spark, tables_dir)), [], [*FLOW_COLUMNS, "region", "reason"])
-    path = fresh_folder(spark, "flow-quarantine")
-    quarantine(bad, path)
-    return read_back(spark, path, FLOW_QUARANTINE_SCHEMA)
+    run_id = quarantine(bad, "flow_quarantine")
+    return quarantined(spark, "flow_quarantine").where(F.col("run_id") == run_id).drop("run_id")
 
 
 def scan_quota_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid quota rows with their parsed time; the rest are quarantined with their reason."""
     ok, bad = split_valid(checked_quota(UsageTables(spark, tables_dir)), [*QUOTA_COLUMNS, "event_ts"], [*QUOTA_COLUMNS, "reason"])
-    quarantine(bad, fresh_folder(spark, "quota-quarantine"))
+    quarantine(bad, "quota_quarantine")
     return ok

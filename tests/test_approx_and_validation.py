@@ -80,6 +80,14 @@ def test_validation_puts_every_row_in_exactly_one_output(spark):
     assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"bad_hour_key", "null_subscriber", "bad_timestamp"}
 
 
+def test_quarantine_table_keeps_the_rows_of_every_run(spark):
+    before = {r.run_id for r in validate.quarantined(spark, "flow_quarantine").select("run_id").distinct().collect()}
+    validate.scan_flows_validated(spark, tables_dir("odd"))
+    bad = validate.flow_quarantine(spark, tables_dir("odd")).count()
+    runs = validate.quarantined(spark, "flow_quarantine").groupBy("run_id").count().collect()
+    assert [r["count"] for r in runs if r.run_id not in before] == [bad, bad]
+
+
 def test_schema_mismatch_fails_the_read(spark, tmp_path):
     wrong = FLOW_SCHEMA.simpleString().replace("client_port:int", "client_port:string")
     spark.createDataFrame([], wrong).write.parquet(str(tmp_path / "flow_records_a.parquet"))

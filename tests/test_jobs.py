@@ -164,3 +164,18 @@ def test_run_log_append_writes_nothing_without_results(spark, folder):
     assert append_run_results(wh, results) == 2
     got = sorted((r.result_id, r.rows_affected) for r in wh.run_log().collect() if r.result_id)
     assert got == [("inv.model.x", 0)]
+
+
+def test_daily_table_tells_an_empty_date_from_null(spark, folder):
+    record = quota("s1", "2024-02-01 00:15:00", "10", 1)
+    dated = [record[:10] + (date,) + record[11:] for date in ("", None, "2024-02-01")]
+    start = [cursor(t, "2024-01-31--23") for t in (A, B, UNION_TARGET, DAILY_TARGET)]
+    flows = {"flow_records_a": [flow("s1", "001000", "10", 100, 10)], "flow_records_b": FLOWS_B[:1]}
+    quota_records = [*dated, quota("s9", "2024-02-01 01:00:00", "10", 1)]
+    tables = UsageTables(spark, write_tables(spark, f"{folder}/raw", **flows, quota_records=quota_records, load_cursors=start))
+    wh = Warehouse.create(spark, f"{folder}/wh", cursors=tables.cursors())
+    HourlyCatchup(tables, wh, "run1", None).run()
+    for _ in range(2):  # the second write stands for a retry
+        write_daily_partials(wh, "run1", None, "2024-02-01--00", "2024-02-01--00")
+        dates = [r.event_date for r in daily_partials(wh).collect()]
+        assert sorted(dates, key=str) == ["", "2024-02-01", None]
