@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.components import connected_components, saved
+from flowtally.llm.components import saved
 
 _MARKS = r"^\s*(>[>\s]*)"
 # A line such as "On Monday, Ann wrote:" right before a quote.
@@ -39,6 +39,22 @@ def _without_quotes(text: str) -> Column:
     return F.trim(F.array_join(own, "\n"))
 
 
+def _reply_chains(replies: DataFrame) -> DataFrame:
+    """The replies with `thread`, the turn that the chain of each begins with.
+
+    A message takes over what the one it has reached so far knows, so each round doubles how far it
+    sees. A reply is later than what it answers, so every chain ends.
+    """
+    chains = saved(replies.withColumn("thread", F.col("reply_to")).withColumn("ended", F.lit(False)), "reply-chains")
+    while not chains.where("not ended").isEmpty():
+        reached = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("ended").alias("next_ended"))
+        seen = chains.where("not ended").join(reached, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", "reply_to", F.coalesce("next", "thread").alias("thread"), F.coalesce("next_ended", F.lit(True)).alias("ended")
+        )
+        chains = saved(chains.where("ended").union(seen), "reply-chains")
+    return chains.drop("ended")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Every message with what it replies to; sort by conv_id, thread and turn for the reply order.
 
@@ -54,11 +70,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
     votes = quoted.join(originals, ["conv_id", "passage"]).where("original < turn").groupBy("conv_id", "turn", "level", "original").agg(F.sum("lines").alias("lines"))
     best = F.max_by("original", F.struct(-F.col("level"), "lines", "original"))
-    replies = saved(votes.groupBy("conv_id", "turn").agg(best.alias("reply_to")), "replies")
-    ends = [F.struct("conv_id", F.col(turn).alias("turn")) for turn in ("turn", "reply_to")]
-    threads = connected_components(replies.select(ends[0].alias("a"), ends[1].alias("b")))
-    threads = threads.select(F.col("node.conv_id").alias("conv_id"), F.col("node.turn").alias("turn"), F.col("component_id.turn").alias("thread"))
-    linked = messages.join(threads.join(replies, ["conv_id", "turn"], "left"), ["conv_id", "turn"], "left")
+    replies = votes.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
+    linked = messages.join(_reply_chains(replies), ["conv_id", "turn"], "left")
     body = _without_quotes("text")
     return linked.select(
         "conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to", "role", body.alias("body"),

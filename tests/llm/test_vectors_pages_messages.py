@@ -107,3 +107,10 @@ def test_replies_follow_what_they_quote(spark):
         (2, 1): (1, None, None),
         (2, 2): (2, None, ""),
     }
+
+
+def test_threads_of_long_reply_chains(spark):
+    # Made-up turns: each quotes the one before, but turns 6 and 12 begin anew.
+    rows = [("c", turn, "user", f"words {turn}" if turn in (0, 6, 12) else f"> words {turn - 1}\nwords {turn}") for turn in range(14)]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert {r.turn: (r.reply_to, r.thread) for r in got} == {t: (None if t % 6 == 0 else t - 1, t // 6 * 6) for t in range(14)}
