@@ -1,15 +1,16 @@
-"""Scores texts by how well each word can be told from the words on both sides of it.
-
-A small network sees the words before and after a gap and predicts the word in it. Counts of all
-neighbouring triples of the corpus are exact statistics for its training: their table has one size
-for any corpus, so every step of the training covers every text. A text's score is the sum of the
-conditional log-probabilities of its words.
-
-The network knows the most frequent words of the corpus; any other word counts as one of its length.
+"""Scores texts by how well each token can be told from the tokens on both sides of it.
+
+Texts are split by a byte-level subword vocabulary, so that every word is predicted, however rare.
+A small network sees the tokens before and after a gap and gives each token of the vocabulary a
+probability: that of its group of MEMBERS, times its own within the group. The network learns from
+the counts of all neighbouring triples of the corpus, where they lie: every partition follows the
+slopes of its own triples, and the sums of these changes are brought together between rounds. A
+text's score is the sum of the conditional log-probabilities of its tokens.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,133 +18,224 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.wordhash import WordBlock, text_blocks
+from flowtally.llm.components import saved
+from flowtally.llm.packing import text_encoder
 
-SYMBOLS = 128
-LENGTHS = 16  # symbols 1 to 16: a rarer word of so many bytes; symbol 0: the edge of a text
 UNITS = 32
-STEPS = 100
+MEMBERS = 256
+ROUNDS = 3
+LEAST_STEPS = 30  # of a partition in a round
+_STEP_TRIPLES = 1 << 16
+_BLOCK_TOKENS = 1 << 20
+_TOGETHER = 1 << 10  # triples whose chances are worked out at once, so that they stay in the cache
+_RATE, _FIRST_SLOPE = 0.1, 3e-5
 _PARTS = 64
+_BITS = 21  # of a token in a triple
 _SCORE_SCHEMA = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch.column("text"), lower=True):
-            words, counts = np.unique(block.hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts, pa.int64())], names=["word", "count"])
-
-
-def frequent_words(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts, as many as the network has symbols for."""
-    counts = documents.select("text").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    top = counts.orderBy(F.desc("count"), "word").limit(SYMBOLS - LENGTHS - 1).collect()
-    return np.sort(np.array([r.word for r in top], dtype=np.int64).view(np.uint64))
-
-
-def _symbols(block: WordBlock, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol of each word, and those before and after it in its text."""
-    own = np.minimum(block.ends - block.starts, LENGTHS)
-    if len(vocabulary):
-        number = np.minimum(np.searchsorted(vocabulary, block.hashes), len(vocabulary) - 1)
-        own = np.where(vocabulary[number] == block.hashes, number + LENGTHS + 1, own)
-    before, after = np.r_[0, own[:-1]][: len(own)], np.r_[own[1:], 0][: len(own)]
-    filled = np.diff(block.word_bounds) > 0
-    before[block.word_bounds[:-1][filled]] = 0
-    after[block.word_bounds[1:][filled] - 1] = 0
-    return own, before, after
-
-
-def _triples(block: WordBlock, vocabulary: np.ndarray) -> np.ndarray:
-    own, before, after = _symbols(block, vocabulary)
-    return (before * SYMBOLS + after) * SYMBOLS + own
+def _triple_blocks(ranks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: the rows, the words of each, and for each token its triple and its row.
 
+    White space around a text is no part of it. The end-of-text token stands for a text's edges.
+    """
+    encoder = text_encoder(ranks)
+    edge = np.array([encoder.n_vocab - 1], dtype=np.uint32)
+    for batch in batches:
+        first, held, words, texts = 0, 0, [], []
+        for row, text in enumerate(batch.column("text")):
+            own = (text.as_py() or "").strip(" \t\n\x0b\x0c\r")
+            words.append(len(own.encode("utf-8").split()))
+            texts.append(encoder.encode_to_numpy(own, disallowed_special=()))
+            held += len(texts[-1])
+            if held >= _BLOCK_TOKENS or row == batch.num_rows - 1:
+                tokens = np.concatenate([edge, *(part for t in texts for part in (t, edge))]).astype(np.int64)
+                triples = (tokens[:-2] << _BITS | tokens[2:]) << _BITS | tokens[1:-1]
+                inside = tokens[1:-1] != edge[0]
+                yield batch.slice(first, len(texts)), np.array(words), triples[inside], np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+                first, held, words, texts = row + 1, 0, [], []
+
+
+def count_triples(documents: DataFrame, ranks: str) -> DataFrame:
+    """Each triple of neighbouring tokens (before, after, own) in one number, and how often it occurs."""
 
-def _count_triples(vocabulary: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**3, dtype=np.int64)
-        for batch in batches:
-            for block in text_blocks(batch.column("text"), lower=True):
-                counts += np.bincount(_triples(block, vocabulary), minlength=len(counts))
-        parts = [p.tobytes() for p in np.split(counts, _PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
-
-    return count
-
+        for _, _, triples, _ in _triple_blocks(ranks, batches):
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(triples, return_counts=True)], names=["triple", "count"])
 
-def _add_counts(part: pa.Table) -> pa.Table:
-    total = np.zeros(SYMBOLS**3 // _PARTS, dtype=np.int64)
-    for counts in part["counts"]:
-        total += np.frombuffer(counts.as_py(), dtype=np.int64)
-    return pa.table({"part": part["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    return documents.select("text").mapInArrow(count, "triple long, count long").groupBy("triple").agg(F.sum("count").alias("count"))
 
 
-def count_triples(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each symbol stands between each pair of symbols: [before and after, own]."""
-    parts = documents.select("text").mapInArrow(_count_triples(vocabulary), "part int, counts binary")
-    rows = parts.groupBy("part").applyInArrow(_add_counts, "part int, counts binary").collect()
-    whole = b"".join(bytes(r.counts) for r in sorted(rows)) or bytes(8 * SYMBOLS**3)
-    return np.frombuffer(whole, dtype=np.int64).reshape(SYMBOLS**2, SYMBOLS)
+def _tokens(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    mask = (1 << _BITS) - 1
+    return triples >> 2 * _BITS, triples >> _BITS & mask, triples & mask
 
 
-def train(counts: np.ndarray, steps: int = STEPS) -> np.ndarray:
-    """Log-probability of each symbol between each pair, as the trained network gives it.
+def _untrained(token_counts: np.ndarray) -> list[np.ndarray]:
+    """Vectors of the tokens before and after, weights of the groups and of their members.
 
-    One hidden layer over a learned vector for the word before and one for the word after; Adam on
-    the likelihood of all counted triples.
+    The last weight of each group and member counts always; it starts from the token's frequency.
     """
     random = np.random.default_rng(0)
-    weight = (counts / max(counts.sum(), 1)).astype(np.float32)
-    context = weight.sum(axis=1, keepdims=True)
-    shapes = [(SYMBOLS, UNITS), (SYMBOLS, UNITS), (UNITS, SYMBOLS)]
-    values = [random.normal(0, 0.3, s).astype(np.float32) for s in shapes] + [np.log(weight.sum(axis=0, keepdims=True) + 1e-6)]
-    means, squares = ([np.zeros_like(v) for v in values] for _ in range(2))
-
-    def hidden_units() -> np.ndarray:
-        return np.tanh(values[0][:, None, :] + values[1][None, :, :]).reshape(-1, UNITS)
-
-    for step in range(1, steps + 1):
-        hidden = hidden_units()
-        wrong = np.exp(_log_softmax(hidden @ values[2] + values[3])) * context - weight
-        back = ((wrong @ values[2].T) * (1 - hidden**2)).reshape(SYMBOLS, SYMBOLS, UNITS)
-        for i, slope in enumerate((back.sum(axis=1), back.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0, keepdims=True))):
-            means[i] = 0.9 * means[i] + 0.1 * slope
-            squares[i] = 0.99 * squares[i] + 0.01 * slope**2
-            values[i] -= 0.05 * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
-    return _log_softmax(hidden_units() @ values[2] + values[3])
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _score(vocabulary: np.ndarray, chances: np.ndarray):
-    flat = chances.ravel()
+    groups = -(-len(token_counts) // MEMBERS)
+    frequency = np.full(groups * MEMBERS, 1e-9)
+    frequency[: len(token_counts)] = token_counts + 0.01
+    frequency = frequency.reshape(groups, MEMBERS)
+    shapes = [(len(token_counts), UNITS), (len(token_counts), UNITS), (UNITS + 1, groups), (groups, UNITS + 1, MEMBERS)]
+    values = [random.normal(0, 0.3 if i < 2 else 0.1, s).astype(np.float32) for i, s in enumerate(shapes)]
+    values[2][-1] = np.log(frequency.sum(axis=1) / frequency.sum())
+    values[3][:, -1] = np.log(frequency / frequency.sum(axis=1, keepdims=True))
+    return values
+
+
+def _hidden(values: list[np.ndarray], before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    hidden = np.ones((len(before), UNITS + 1), dtype=np.float32)
+    np.tanh(values[0][before] + values[1][after], out=hidden[:, :-1])
+    return hidden
+
+
+def _chances(scores: np.ndarray) -> np.ndarray:
+    """Softmax of each row, in place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
+
+
+def _log_chance(scores: np.ndarray, right: int | np.ndarray) -> np.ndarray:
+    """Logarithm of the softmax of each row at one place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), right]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _runs(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs, and where, at most _TOGETHER places at a time."""
+    order = np.argsort(numbers, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1) if len(order) else ():
+        for start in range(0, len(places), _TOGETHER):
+            yield int(numbers[places[0]]), places[start : start + _TOGETHER]
+
+
+def log_chances(values: list[np.ndarray], triples: np.ndarray) -> np.ndarray:
+    """Log-probability of the own token of each triple between the other two."""
+    before, after, own = _tokens(triples)
+    found = np.empty(len(triples))
+    for group, rows in _runs(own // MEMBERS):
+        hidden = _hidden(values, before[rows], after[rows])
+        found[rows] = _log_chance(hidden @ values[2], group) + _log_chance(hidden @ values[3][group], own[rows] % MEMBERS)
+    return found
+
+
+def _step(values: list[np.ndarray], squares: list[np.ndarray], triples: np.ndarray, weight: np.ndarray) -> None:
+    """Moves the values down the slope of the weighted triples; steps shrink with the slopes so far."""
+
+    def move(which: int, place: int | slice | np.ndarray, slope: np.ndarray) -> None:
+        squares[which][place] += slope**2
+        values[which][place] -= _RATE * slope / np.sqrt(squares[which][place])
+
+    def wrong(hidden: np.ndarray, weights: np.ndarray, right: int | np.ndarray, share: np.ndarray) -> np.ndarray:
+        chances = _chances(hidden @ weights)
+        chances[np.arange(len(hidden)), right] -= 1
+        chances *= share
+        return chances
+
+    before, after, own = _tokens(triples)
+    share = (weight / weight.sum()).astype(np.float32)[:, None]
+    hidden = _hidden(values, before, after)
+    back, of_groups = np.empty_like(hidden), np.zeros_like(values[2])
+    for group, rows in _runs(own // MEMBERS):
+        near = hidden[rows]
+        off = wrong(near, values[2], group, share[rows])
+        within = wrong(near, values[3][group], own[rows] % MEMBERS, share[rows])
+        back[rows] = off @ values[2].T + within @ values[3][group].T
+        of_groups += near.T @ off
+        move(3, group, near.T @ within)
+    move(2, slice(None), of_groups)
+    back = (back * (1 - hidden**2))[:, :-1]
+    for which, tokens in enumerate((before, after)):
+        order = np.argsort(tokens, kind="stable")
+        first = np.flatnonzero(np.r_[True, np.diff(tokens[order]) > 0])
+        move(which, tokens[order][first], np.add.reduceat(back[order], first))
+
+
+def _halved(values: list[np.ndarray]) -> list[np.ndarray]:
+    """The values as they are sent to every machine."""
+    return [v.astype(np.float16) for v in values]
+
+
+def _learn(values: list[np.ndarray], seed: int):
+    """What the triples of a partition change about the values, in _PARTS parts."""
+    sent = _halved(values)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = [(b.column("triple").to_numpy(), b.column("count").to_numpy()) for b in batches]
+        if not sum(len(t) for t, _ in table):
+            return
+        triples, counts = (np.concatenate(column) for column in zip(*table))
+        own = [v.astype(np.float32) for v in sent]
+        squares = [np.full_like(v, _FIRST_SLOPE**2) for v in own]
+        steps = max(LEAST_STEPS, -(-len(triples) // _STEP_TRIPLES))
+        # A frequent triple has a share in every step, any other is whole in one.
+        often = counts >= steps
+        rare = np.random.default_rng(seed).permutation(np.flatnonzero(~often))
+        for part in np.array_split(rare, steps):
+            rows = np.concatenate([np.flatnonzero(often), part])
+            if len(rows):
+                _step(own, squares, triples[rows], np.where(often[rows], counts[rows] / steps, counts[rows]))
+        change = np.concatenate([(a - b).ravel() for a, b in zip(own, sent)]).astype(np.float16)
+        parts = [p.tobytes() for p in np.array_split(change, _PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "change"])
+
+    return learn
+
+
+def _mean_change(part: pa.Table) -> pa.Table:
+    """The mean over the partitions that changed a value; those without its tokens have no say."""
+    total = changed = np.float32(0)
+    for change in part["change"]:
+        one = np.frombuffer(change.as_py(), dtype=np.float16).astype(np.float32)
+        total, changed = total + one, changed + (one != 0)
+    return pa.table({"part": part["part"][:1], "change": pa.array([(total / np.maximum(changed, 1)).tobytes()], pa.binary())})
+
+
+def train(triples: DataFrame, vocabulary: int) -> list[np.ndarray]:
+    """The network's values after ROUNDS rounds over all counted triples."""
+    own = triples.groupBy(F.col("triple").bitwiseAND((1 << _BITS) - 1).alias("token")).agg(F.sum("count").alias("count")).toArrow()
+    token_counts = np.zeros(vocabulary)
+    token_counts[own["token"].to_numpy()] = own["count"].to_numpy()
+    values = _untrained(token_counts)
+    for seed in range(ROUNDS if own.num_rows else 0):
+        changes = triples.mapInArrow(_learn(values, seed), "part int, change binary").groupBy("part").applyInArrow(_mean_change, "part int, change binary")
+        change = np.frombuffer(b"".join(bytes(r.change) for r in sorted(changes.collect())), dtype=np.float32)
+        ends = np.cumsum([v.size for v in values])
+        values = [v + c.reshape(v.shape) for v, c in zip(values, np.split(change, ends[:-1]))]
+    return values
+
+
+def _score(ranks: str, values: list[np.ndarray]):
+    sent = _halved(values)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for block in text_blocks(batch.column("text"), lower=True):
-                rows = slice(block.first, block.first + block.texts)
-                words[rows] = np.diff(block.word_bounds)
-                sums[rows] = np.bincount(block.text_of_word(), flat[_triples(block, vocabulary)], block.texts)
+        values = [v.astype(np.float32) for v in sent]
+        for rows, words, triples, row in _triple_blocks(ranks, batches):
+            distinct, which = np.unique(triples, return_inverse=True)
+            sums = np.bincount(row, log_chances(values, distinct)[which], len(words))
             mean = pa.array(sums / np.maximum(words, 1), mask=words == 0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words), pa.array(sums), mean], names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"]
-            )
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(words), pa.array(sums), mean], names=[f.split()[0] for f in _SCORE_SCHEMA.split(", ")])
 
     return score
 
 
-def score_texts(documents: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, ranks: str | None = None) -> DataFrame:
     """doc_id, n_words, log_likelihood and its mean per word, by a network trained on the same texts.
 
-    A text without words, or a null, scores 0 and has no mean.
+    A text without words, or a null, scores 0 and has no mean. `ranks` is the path of the
+    tokenizer's file of ranks on every machine, by default the one in TOKENIZER_DIR.
     """
-    vocabulary = frequent_words(documents)
-    chances = train(count_triples(documents, vocabulary))
-    return documents.select("doc_id", "text").mapInArrow(_score(vocabulary, chances), _SCORE_SCHEMA)
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    values = train(saved(count_triples(documents, ranks), "token-triples"), text_encoder(ranks).n_vocab)
+    return documents.select("doc_id", "text").mapInArrow(_score(ranks, values), _SCORE_SCHEMA)
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

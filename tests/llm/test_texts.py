@@ -194,6 +194,18 @@ def test_texts_like_the_corpus_are_likelier(spark):
     assert scores[0].log_likelihood == pytest.approx(120 * scores[0].mean_log_likelihood)
 
 
+def test_rare_words_are_told_apart(spark):
+    """Words that occur once or twice count by their letters, not by their length; the texts are made up."""
+    random.seed(6)
+    rare = ["".join(random.choice("bcdfgklmnprstvz") + random.choice("aeiou") for _ in range(4)) for _ in range(400)]
+    texts = [" ".join(["the", rare[i], "of", rare[i + 1], "the"]) for i in range(0, 400, 2)] * 2
+    odd = " ".join(["the", "zqxjkvwq", "of", "qjxzwvkq", "the"])
+    table = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate([*texts, odd])], SCHEMA)
+    scores = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score_texts(table).collect()}
+    assert scores[len(texts)] < min(scores[i] for i in range(len(texts)))
+    assert len({round(scores[i], 6) for i in range(200)}) > 150
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     folder = os.environ["TOKENIZER_DIR"]
