@@ -24,7 +24,6 @@ TRAINING_ROWS = 20_000
 TOXIC_ROWS = 4_000  # of them, toxic ones whose terms are compared with each other
 LEXICON_TERMS = 4_000
 THRESHOLD = 0.7
-COMMON_SHARE = 0.05
 CONTEXT_WORDS = 8
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _OPENING = re.compile(r"^[\W_]*[\"'“‘«„‹]")
@@ -160,9 +159,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int =
     share = texts.agg(F.avg("toxic")).first()[0] or 0.5
     enough = max(3, math.ceil(math.log(words.count() + 2) / -math.log(min(share, 0.5))))
     chosen = _telling([r.entries for r in found], len(entries), enough)
-    # Misspellings are looked for where a term is common enough in toxic texts to be misspelt at all.
-    common = COMMON_SHARE * len(found)
-    entries = [(term, is_stem, edits if pure[i].toxic >= common else 0) for i in chosen for term, is_stem, edits in [entries[i]]]
+    entries = [entries[i] for i in chosen]
     near = words.mapInArrow(_near_words(entries), "entry long, word string, clean boolean").collect() if chosen else []
     harmless: list[set[str]] = [set() for _ in entries]
     abusive = [0] * len(entries)
@@ -173,8 +170,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int =
             abusive[row.entry] += 1
     lexicon = []
     for number, (i, entry) in enumerate(zip(chosen, entries)):
-        misspelled = (abusive[number] + 6) / (abusive[number] + len(harmless[number]) + 7)
         toxic = (pure[i].toxic + 0.5) / (pure[i].toxic + pure[i].clean + 1)
+        # A near word tells as much as the term itself, if it is a misspelling of it.
+        misspelled = toxic * (abusive[number] + 6) / (abusive[number] + len(harmless[number]) + 7)
         # Where clean texts have many such words, an unknown one is no sign of a misspelling either.
         lexicon.append(Term(*entry, toxic, misspelled if misspelled >= THRESHOLD else 0.0, frozenset(harmless[number])))
     words.unpersist()

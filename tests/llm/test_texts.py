@@ -175,6 +175,18 @@ def test_toxicity_on_held_out_labels(spark):
     assert sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.01 * len(clean)
 
 
+def test_misspellings_of_many_rare_terms_are_caught(spark):
+    """Each of 60 made-up terms is in one in 30 toxic texts; all words are made up for the test."""
+    random.seed(8)
+    invent = lambda n: ["".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(4)) for _ in range(n)]
+    terms, plain = invent(60), invent(500)
+    texts = [" ".join([*random.choices(plain, k=12), *((terms[i % 60], terms[(i * 7 + 1) % 60]) if i < 900 else ())]) for i in range(3000)]
+    table = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    lexicon = toxicity.learn_lexicon(table, spark.createDataFrame([(i, int(i < 900)) for i in range(3000)], "doc_id long, toxic int"))
+    misspelt = spark.createDataFrame([(i, f"you {t[:4]}x{t[5:]}", 0, "x") for i, t in enumerate(terms)], SCHEMA)
+    assert toxicity.drop_toxic(misspelt, lexicon).count() <= 6
+
+
 def test_no_labels_score_nothing(spark, documents):
     labels = spark.createDataFrame([(1, None), (4, 0)], "doc_id long, toxic int")
     assert toxicity.learn_lexicon(documents, labels) == []
