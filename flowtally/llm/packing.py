@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 32
 _K1, _B = 1.2, 0.75
 # Where the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,11 +56,8 @@ class Bm25Index:
         self._size = len(texts)
 
     def neighbours(self, text: int) -> np.ndarray:
-        """Texts that share the text's QUERY_TERMS weightiest terms, the best score first."""
-        low, high = self._of_text[text], self._of_text[text + 1]
-        terms = self._terms[low:high]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self._weights[low:high], QUERY_TERMS)[:QUERY_TERMS]]
+        """Texts that share any useful term with the text, the best score over all of them first."""
+        terms = self._terms[self._of_text[text] : self._of_text[text + 1]]
         spans = [slice(self._postings[t], self._postings[t + 1]) for t in terms.tolist()]
         if not spans:
             return np.zeros(0, dtype=np.int64)

@@ -147,6 +147,13 @@ def test_neighbours_share_rare_terms():
     assert packing.Bm25Index(texts).neighbours(1).tolist()[:2] == [1, 3]
 
 
+def test_neighbours_are_ranked_by_all_common_terms():
+    # Text 0 shares its 40 rarest terms with text 1, and 400 others with texts 2 and 3.
+    rare, others = np.arange(40), np.arange(100, 500)
+    texts = [np.r_[rare, others], np.r_[rare, 600:1000], others, others, *(np.arange(1000 + 9 * i, 1009 + 9 * i) for i in range(20))]
+    assert packing.Bm25Index(texts).neighbours(0).tolist() == [0, 2, 3, 1]
+
+
 def test_automaton_matches_within_one_edit_and_by_stem():
     automaton = LexiconAutomaton([("idiot", False, 1), ("lowe", True, 0), ("scum", False, 0)])
     found = {w: automaton.match(w) for w in ("idiot", "idoit", "idi0t", "idiots", "diot", "idt", "lowesch", "low", "scum", "scun", "")}
