@@ -23,17 +23,32 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_toxic(docs, learn_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
+def by_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each doc_id, and all rows without one.
+
+    Of several rows with the same id the one whose text sorts last stays, a null text only if there
+    is no other.
+    """
+    named, nameless = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        others = [c for c in docs.columns if c not in ("doc_id", "text")]
+        last = named.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("last"))
+        named = saved(last.select("doc_id", "last.*").select(docs.columns), "corpus-ids")
+    return named, nameless
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    kept = near_text_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of each group of near copies, the document with the smallest id; every one without an id."""
+    named, nameless = by_id(docs)
+    kept = near_text_groups(named).where("doc_id = component_id").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").union(nameless)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the passages that one with a smaller id has."""
-    cut = cut_repeats(docs)
-    joined = docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-    return joined.select(docs.columns)
+    """Every document, without the passages that one with a smaller id has; whole if it has no id."""
+    named, nameless = by_id(docs)
+    joined = named.drop("text", "n_chars").join(cut_repeats(named), "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    return joined.select(docs.columns).union(nameless)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
