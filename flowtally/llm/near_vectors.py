@@ -3,7 +3,7 @@
 Equal vectors count once. The others of a label are dealt into shards of bounded size; each shard
 gets a navigable small-world graph, and the vectors of every shard are looked up in the graphs of
 all. A lookup is audited against brute force on a few vectors and repeated with a wider beam until
-it finds what it should.
+it finds their nearest ones, however far those are: close ones may be too rare to be in the sample.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from flowtally.llm.components import connected_components, saved
 from flowtally.llm.segment_search import is_usable
-from flowtally.llm.small_world import SmallWorld
+from flowtally.llm.small_world import LINKS, SmallWorld
 
 SIMILARITY = 0.93
 SHARD_VECTORS = 2048
 AUDITED = 64
+AUDITED_NEAREST = 4
 LEAST_RECALL = 0.99
 _FIRST_BEAM = 16
 _INDEX_SCHEMA = "label long, length int, shard int, shards int, graph binary"
@@ -37,14 +38,21 @@ def _index_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
 
 
 def close_pairs(queries: np.ndarray, graph: SmallWorld, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) of the pairs at least that similar, at LEAST_RECALL of them in the audited sample."""
+    """(query, vector) of the pairs at least that similar.
+
+    At least LEAST_RECALL of them are found in the audited sample, and of its AUDITED_NEAREST vectors.
+    """
     sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(np.int64)
-    wanted = (queries[sample] @ graph.vectors.T >= least).sum()
+    similar = queries[sample] @ graph.vectors.T
+    wanted = (similar >= least).sum()
     beam = _FIRST_BEAM
-    while beam < len(graph.vectors):
-        rows, near = graph.within(queries, least, beam)
-        if np.isin(rows, sample).sum() >= LEAST_RECALL * wanted:
-            return rows, near
+    while beam * LINKS < len(graph.vectors):  # a wider beam meets about as many vectors as there are
+        nearest = np.argpartition(-similar, AUDITED_NEAREST, axis=1)[:, :AUDITED_NEAREST]
+        met, _ = graph.search(queries[sample], beam)
+        if (nearest[:, :, None] == met[:, None, :]).any(axis=2).mean() >= LEAST_RECALL:
+            rows, near = graph.within(queries, least, beam)
+            if np.isin(rows, sample).sum() >= LEAST_RECALL * wanted:
+                return rows, near
         beam *= 2
     return np.nonzero(queries @ graph.vectors.T >= least)
 

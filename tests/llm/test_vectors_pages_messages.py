@@ -15,6 +15,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 from brute_force import groups
 
 from flowtally.llm import near_vectors, quotations, segment_search, warc
+from flowtally.llm.small_world import SmallWorld
 
 VECTORS = "vec_id long, embedding array<float>, label int, length int, shard int"
 
@@ -51,6 +52,32 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_rare_pairs_across_many_shards_are_linked(spark, monkeypatch):
+    """One label of made-up vectors in eight shards, where only every 50th has a close one."""
+    monkeypatch.setattr(near_vectors, "SHARD_VECTORS", 1000)
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(8000, 48))
+    vectors[4000:8000:50] = vectors[0:4000:50] + 0.3 * rng.normal(size=(80, 48))
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    close = (unit @ unit.T >= near_vectors.SIMILARITY).sum() - len(unit)
+    table = spark.createDataFrame([(i, v, 0, 0, 0) for i, v in enumerate(vectors.tolist())], VECTORS)
+    found = near_vectors.near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert close > 100 and near_vectors.LEAST_RECALL * close <= found <= close
+
+
+def test_rare_pairs_outside_the_audited_sample_are_found():
+    """Made-up vectors of two shards; none of the audited ones has a close one in the other shard."""
+    rng = np.random.default_rng(11)
+    vectors, queries = rng.normal(size=(2, 2048, 384))
+    paired = np.setdiff1d(np.arange(2048), np.linspace(0, 2047, near_vectors.AUDITED).astype(int))[::10]
+    queries[paired] = vectors[paired] + 0.35 * rng.normal(size=(len(paired), 384))
+    vectors, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (vectors, queries))
+    rows, _ = near_vectors.close_pairs(queries, SmallWorld(vectors), near_vectors.SIMILARITY)
+    wanted = (queries @ vectors.T >= near_vectors.SIMILARITY).sum()
+    assert wanted > 100 and len(rows) >= near_vectors.LEAST_RECALL * wanted
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rows = invented_vectors()
     table = spark.createDataFrame(rows, VECTORS)
