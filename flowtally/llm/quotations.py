@@ -1,13 +1,14 @@
 """Links messages to the ones they quote and orders conversations by reply, without the quotes.
 
-A line that begins with `>` is quoted, one level for each sign. Lines are compared by a hash of
-their words in lower case; the original of a quoted line is the first message of the conversation
-that says it itself.
+A line that begins with `>` is quoted, one level for each sign; quoted lines of one level in a row
+are a block. Lines are compared by a hash of their words in lower case. The original of a block is
+the latest earlier message of the conversation that says all its lines in a row itself; where there
+is none, each line of the block is looked up alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.components import saved
@@ -15,17 +16,53 @@ from flowtally.llm.components import saved
 _MARKS = r"^\s*(>[>\s]*)"
 # A line such as "On Monday, Ann wrote:" right before a quote.
 _ATTRIBUTION = r"(?i)^\s*(on|am|le|el)\s.*(wrote|schrieb.*|a écrit|escribió)\s*:\s*$"
+_SPAN = 1024  # turns searched together
 
 
 def _lines(messages: DataFrame) -> DataFrame:
-    """A row for each line with words: the message, the level of quotation and a hash of the words."""
-    line = F.col("line")
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
-    return (
-        messages.select("conv_id", "turn", F.explode(F.split("text", "\r?\n")).alias("line"))
-        .select("conv_id", "turn", F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", "")).alias("level"), words.alias("words"))
-        .where("words <> ''").select("conv_id", "turn", "level", F.xxhash64("words").alias("passage"))
+    """conv_id, turn and the lines with words of each message: their levels and hashes of their words."""
+
+    def read(line: Column) -> Column:
+        words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
+        level = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", ""))
+        return F.struct(level.alias("level"), F.when(words != "", F.xxhash64(words)).alias("words"))
+
+    lines = F.filter(F.transform(F.split("text", "\r?\n"), read), lambda line: line["words"].isNotNull())
+    return messages.where("turn is not null and text is not null").select("conv_id", "turn", lines.alias("lines"))
+
+
+def _quotes(lines: DataFrame) -> DataFrame:
+    """Each quoted block as a whole, and each line of a longer one: `passage` is a hash of `size` lines."""
+    starts = "filter(sequence(0, size(lines) - 1), i -> i = 0 or lines[i].level <> lines[greatest(i - 1, 0)].level)"
+    blocks = (
+        lines.where("exists(lines, x -> x.level > 0)").withColumn("starts", F.expr(starts))
+        .select("conv_id", "turn", "lines", F.explode(F.expr("transform(starts, (s, i) -> struct(s as start, coalesce(get(starts, i + 1), size(lines)) - s as size))")).alias("b"))
+        .select("conv_id", "turn", F.expr("lines[b.start].level").alias("level"), F.expr("slice(lines.words, b.start + 1, b.size)").alias("words")).where("level > 0")
+    )
+    passages = "concat(array(struct(xxhash64(words) as passage, size(words) as size)), if(size(words) > 1, transform(words, w -> struct(xxhash64(array(w)) as passage, 1 as size)), array()))"
+    return blocks.select("conv_id", "turn", "level", F.xxhash64("words").alias("block"), F.size("words").alias("lines"), F.explode(F.expr(passages)).alias("p")).select(
+        "conv_id", "turn", "level", "block", "lines", "p.*"
+    ).distinct()
+
+
+def _originals(quotes: DataFrame, lines: DataFrame) -> DataFrame:
+    """conv_id, passage, turn and `original`, the latest earlier turn that says the passage itself.
+
+    Turns are searched in spans, so that a passage that is said all the time is not one task's work.
+    """
+    own = lines.select("conv_id", "turn", F.expr("transform(filter(lines, x -> x.level = 0), x -> x.words)").alias("own"))
+    sizes = quotes.select("conv_id", "size").distinct()
+    said = own.join(sizes, "conv_id").where("size <= size(own)").select(
+        "conv_id", "turn", F.explode(F.expr("array_distinct(transform(sequence(1, size(own) - size + 1), i -> xxhash64(slice(own, i, size))))")).alias("passage")
     )
+    turns = said.select("conv_id", "passage", "turn", F.col("turn").alias("said")).union(quotes.select("conv_id", "passage", "turn", F.lit(None)))
+    turns = turns.groupBy("conv_id", "passage", "turn").agg(F.max("said").alias("said")).withColumn("span", F.floor(F.col("turn") / _SPAN))
+    keys = ["conv_id", "passage"]
+    spans = turns.groupBy(*keys, "span").agg(F.max("said").alias("said"))
+    before = spans.select(*keys, "span", F.max("said").over(Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    near = F.max("said").over(Window.partitionBy(*keys, "span").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1))
+    found = turns.withColumn("near", near).join(before, [*keys, "span"])
+    return found.select(*keys, "turn", F.coalesce("near", "before").alias("original")).where("original is not null")
 
 
 def _without_quotes(text: str) -> Column:
@@ -66,9 +103,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select("conv_id", "turn", "role", "text")
     lines = _lines(messages)
-    originals = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("original"))
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
-    votes = quoted.join(originals, ["conv_id", "passage"]).where("original < turn").groupBy("conv_id", "turn", "level", "original").agg(F.sum("lines").alias("lines"))
+    quotes = _quotes(lines)
+    found = quotes.join(_originals(quotes, lines), ["conv_id", "passage", "turn"])
+    blocks = found.groupBy("conv_id", "turn", "level", "block").agg(F.collect_list(F.struct("original", "size", (F.col("size") == F.col("lines")).alias("whole"))).alias("ways"))
+    ways = blocks.select("conv_id", "turn", "level", F.explode(F.expr("if(exists(ways, w -> w.whole), filter(ways, w -> w.whole), ways)")).alias("way"))
+    votes = ways.groupBy("conv_id", "turn", "level", F.col("way.original").alias("original")).agg(F.sum("way.size").alias("lines"))
     best = F.max_by("original", F.struct(-F.col("level"), "lines", "original"))
     replies = votes.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
     linked = messages.join(_reply_chains(replies), ["conv_id", "turn"], "left")

@@ -136,6 +136,14 @@ def test_replies_follow_what_they_quote(spark):
     }
 
 
+def test_quoted_blocks_lead_to_the_message_that_says_all_of_them(spark):
+    # Made-up turns with lines that recur; turn 11 quotes lines of two turns, and turn 3000 is far from what it quotes.
+    said = {1: "Thanks", 2: "yes", 8: "Thanks\nyes\nbye", 9: "Thanks", 10: "> thanks\n> yes\nok", 11: "> yes\n> ok\nfine", 3000: "> Thanks\n> yes\n> bye"}
+    rows = [("c", turn, "user", text) for turn, text in said.items()]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in got} == {1: None, 2: None, 8: None, 9: None, 10: 8, 11: 10, 3000: 8}
+
+
 def test_threads_of_long_reply_chains(spark):
     # Made-up turns: each quotes the one before, but turns 6 and 12 begin anew.
     rows = [("c", turn, "user", f"words {turn}" if turn in (0, 6, 12) else f"> words {turn - 1}\nwords {turn}") for turn in range(14)]
