@@ -33,7 +33,7 @@ def flatten_results(results: DataFrame) -> DataFrame:
         F.col("node_resource_type").alias("resource_type"),
         "status",
         F.col("execution_time").cast("float").alias("execution_time"),
-        F.coalesce(F.least("rows_affected", F.lit(MOST_ROWS)).cast("int"), F.lit(0)).alias("rows_affected"),
+        F.least(F.coalesce("rows_affected", F.lit(0)), F.lit(MOST_ROWS)).cast("int").alias("rows_affected"),
     )
 
 
