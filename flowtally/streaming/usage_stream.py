@@ -7,12 +7,18 @@ one-hour band as its time condition, which lets Spark evict join state once the
 passed. A restart resumes from the checkpoint: the file sink and the per-batch partial tables
 are written idempotently, so no pair is emitted or counted twice.
 
+Adaptive execution does not split the partitions of a stateful join, so subscribers with a large share
+of all flows are spread over several join keys. Which ones these are is decided once and kept beside
+the checkpoint: state is found again only under the key it was stored with.
+
 Rows the watermark judges late are dropped, while the hourly cursor drops rows by the
 partition they were filed under; the two agree when no row is late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +29,17 @@ from flowtally.functions.hours import is_hour_key, parse_flow_time, parse_hour_k
 from flowtally.operators.aggregates import grouped_sums, union_all
 from flowtally.operators.generators import explode_list
 from flowtally.operators.joins import LEFT, RIGHT, band_condition
-from flowtally.plans.enrich import BAND, PAIR_KEYS, TAG, candidate_flow_hours, within_hours
+from flowtally.plans.enrich import BAND, PAIR_KEYS, SALT_BUCKETS, TAG, candidate_flow_hours, within_hours
 from flowtally.plans.usage import daily_totals
 from flowtally.schemas import DAILY_KEYS, DAILY_MEASURES, FLOW_COLUMNS, PAIR_FLOW_COLUMNS, PAIR_QUOTA_COLUMNS, PAIR_SCHEMA, RAW_SCHEMAS
 from flowtally.session import fresh_folder, use_utc
-from flowtally.sources.tables import read_back
+from flowtally.sources.tables import overwrite, read_back, read_table, try_read
 from flowtally.targets import REGION_TABLES
 
 DEFAULT_DELAY = "3 hours"
+# A subscriber with at least this share of a region's flows is split; no more than 100 a region can have it.
+HOT_SHARE = 0.01
+HOT_SCHEMA = T.StructType([T.StructField("msisdn", T.StringType(), True)])
 REGION_PAIR_SCHEMA = T.StructType([*PAIR_SCHEMA.fields, T.StructField("region", T.StringType(), True)])
 
 
@@ -97,14 +106,43 @@ def dedup_quota_stream(quota: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
     return projected.withWatermark("time_ts", delay).dropDuplicates(projected.columns)
 
 
+def hot_subscribers(flows: Sequence[DataFrame], path: str) -> list[str]:
+    """Subscribers with at least HOT_SHARE of a table's rows, as found when a stream first started.
+
+    The list is written to `path` and read from there on every later start, since the join state of a
+    stream depends on it. At most `1 / HOT_SHARE` subscribers of each table qualify.
+    """
+    spark = flows[0].sparkSession
+    if try_read(spark, path, HOT_SCHEMA) is None:
+        found = []
+        for table in flows:
+            counts = table.where("tokenized_msisdn is not null").groupBy(F.col("tokenized_msisdn").alias("msisdn")).count()
+            found.append(counts.where(F.col("count") >= HOT_SHARE * table.count()).select("msisdn"))
+        overwrite(union_all(found).distinct(), path)
+    return sorted(r["msisdn"] for r in read_back(spark, path, HOT_SCHEMA).collect())
+
+
+def _split_hot(flows: DataFrame, quota: DataFrame, hot: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread the flows of hot subscribers over SALT_BUCKETS keys and copy their quota rows to each."""
+    is_hot = F.col("msisdn").isin(list(hot))
+    bucket = F.pmod(F.xxhash64(*flows.columns), F.lit(SALT_BUCKETS)).cast("int")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
+    return flows.withColumn("_salt", F.when(is_hot, bucket).otherwise(0)), quota.withColumn("_salt", F.explode(copies))
+
+
 def pair_stream(
     flows: dict[str, DataFrame],
     quota: DataFrame,
     delay: str = DEFAULT_DELAY,
     first: str | None = None,
     last: str | None = None,
+    hot: Sequence[str] = (),
 ) -> DataFrame:
-    """Stream of flow/quota pairs for flow hours `first..last` (by default every hour), with `region` last."""
+    """Stream of flow/quota pairs for flow hours `first..last` (by default every hour), with `region` last.
+
+    The flows of the `hot` subscribers are joined in several tasks. A restarted stream needs the list it
+    began with (see :func:`hot_subscribers`).
+    """
     f = region_flow_stream(flows).where(
         F.col("tokenized_msisdn").isNotNull()
         & F.col("timestamp_ts").isNotNull()
@@ -114,7 +152,8 @@ def pair_stream(
     f = dedup_flow_stream(f, delay)
     q = dedup_quota_stream(quota, delay)
     q = q.withColumn("flow_hour", F.explode(candidate_flow_hours("event_date_hour"))).where(within_hours("flow_hour", first, last))
-    cond = band_condition(PAIR_KEYS, "timestamp_ts", "time_ts", BAND, BAND)
+    f, q = _split_hot(f, q, hot)
+    cond = band_condition([*PAIR_KEYS, ("_salt", "_salt")], "timestamp_ts", "time_ts", BAND, BAND)
     joined = f.alias(LEFT).join(q.alias(RIGHT), cond, "inner")
     return joined.select(
         *[F.col(f"{LEFT}.{c}").alias(c) for c in PAIR_FLOW_COLUMNS],
@@ -161,6 +200,10 @@ def _streams(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame]
     return flows, read_stream(spark, tables_dir, "quota_records")
 
 
+def _started_with(spark: SparkSession, tables_dir: str, folder: str) -> list[str]:
+    return hot_subscribers([read_table(spark, tables_dir, name) for name in REGION_TABLES.values()], f"{folder}/hot_subscribers")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -173,7 +216,8 @@ def enrich_stream(
     """Stream both regions' flows and the quota records through the enrichment; read the sink."""
     flows, quota = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "enrich-stream")
-    run_to_end(start_file_sink(pair_stream(flows, quota, first=first, last=last), f"{folder}/pairs", f"{folder}/checkpoint", ["event_date_hour"]))
+    pairs = pair_stream(flows, quota, first=first, last=last, hot=_started_with(spark, tables_dir, folder))
+    run_to_end(start_file_sink(pairs, f"{folder}/pairs", f"{folder}/checkpoint", ["event_date_hour"]))
     return spark.read.schema(REGION_PAIR_SCHEMA).parquet(f"{folder}/pairs").select(*REGION_PAIR_SCHEMA.fieldNames())
 
 
@@ -192,7 +236,7 @@ def stream_usage_totals(
     """Stream the enrichment into running daily totals; return the final totals."""
     flows, quota = _streams(spark, tables_dir)
     folder = fresh_folder(spark, "usage-stream")
-    pairs = pair_stream(flows, quota, first=first, last=last)
+    pairs = pair_stream(flows, quota, first=first, last=last, hot=_started_with(spark, tables_dir, folder))
     run_to_end(start_partial_totals(pairs, f"{folder}/partials", f"{folder}/checkpoint"))
     # Declared, since a stream that paired nothing leaves no file to infer the columns from.
     partials = grouped_sums(pairs, DAILY_KEYS, DAILY_MEASURES).schema.add("batch_id", T.IntegerType())

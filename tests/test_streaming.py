@@ -12,6 +12,7 @@ from flowtally.plans.usage import daily_totals
 from flowtally.schemas import RAW_SCHEMAS
 from flowtally.streaming.usage_stream import (
     REGION_PAIR_SCHEMA,
+    hot_subscribers,
     pair_stream,
     read_stream,
     run_to_end,
@@ -77,3 +78,25 @@ def test_running_totals_survive_a_restart(spark, tmp_path):
     run_to_end(start_partial_totals(pair_stream(*streams(spark, folder)), partials, ckpt))
     got = daily_totals(spark.read.parquet(partials).drop("batch_id"))
     assert rows(got) == rows(daily_totals(batch_pairs(spark, folder)))
+
+
+def test_a_hot_subscriber_is_split_and_survives_a_restart(spark, tmp_path):
+    """One made-up subscriber has a third of all flows, each paired with several quota records."""
+    hot = [flow("hot", f"00{i // 60:02d}{i % 60:02d}", "10,20", i, 1) for i in range(0, 600, 7)]
+    rest = [flow(f"s{i}", "001500", "10", i, 1) for i in range(170)]
+    records = [quota("hot", f"2024-02-01 00:{m:02d}:00", key, m) for m in (5, 40) for key in ("10", "20")]
+    folder = write_tables(spark, str(tmp_path / "in"), flow_records_a=hot + rest, quota_records=[*records, quota("s7", "2024-02-01 00:20:00", "10", 3)])
+    kept, sink, ckpt = (str(tmp_path / name) for name in ("hot", "pairs", "ckpt"))
+
+    def run():
+        tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in REGION_TABLES.values()]
+        found = hot_subscribers(tables, kept)
+        run_to_end(start_file_sink(pair_stream(*streams(spark, folder), hot=found), sink, ckpt, ["event_date_hour"]))
+        return found
+
+    assert run() == ["hot"]
+    # Now another subscriber has most flows, but the stream keeps the keys that its state is stored under.
+    append_files(spark, folder, flow_records_a=[flow("s7", f"0020{i:02d}", "10", i, 2) for i in range(60)] + [flow("hot", "005959", "20", 5, 5)], quota_records=[quota("hot", "2024-02-01 00:50:00", "10", 9)])
+    assert run() == ["hot"]
+    got = spark.read.schema(REGION_PAIR_SCHEMA).parquet(sink)
+    assert got.count() > 400 and rows(got) == rows(batch_pairs(spark, folder).select(*REGION_PAIR_SCHEMA.fieldNames()))
