@@ -85,3 +85,27 @@ pairs AS (
     AND {HOUR_TS.format(c='f.event_date_hour')} IS NOT NULL
 )
 {DAILY_TOTALS_SELECT}"""
+
+REPAIR_LATE_HOURS_SQL = f"""WITH {FLOWS_CTE},{QUOTA_CTE},
+cur AS (
+  SELECT v.*, (SELECT max(lst_tgt_prtn_hr_val) FROM load_cursors c WHERE c.tgt_tbl_name = v.tgt) AS c
+  FROM (VALUES ('A', 'flow_records_a', 'proc_temp.flow_quota_joined_a', 'model.usage_mart.flow_quota_joined_a'),
+               ('B', 'flow_records_b', 'proc_temp.flow_quota_joined_b', 'model.usage_mart.flow_quota_joined_b')) v(region, feed, tgt, step)
+),
+landed AS (SELECT table_name AS feed, event_date_hour AS h, min(landed_at) AS landed FROM feed_landings GROUP BY ALL),
+late AS (
+  SELECT cur.*, f.event_date_hour AS hk
+  FROM cur JOIN (SELECT DISTINCT region, event_date_hour FROM flows) f ON f.region = cur.region AND f.event_date_hour <= cur.c
+  WHERE EXISTS (
+    SELECT 1 FROM landed l
+    WHERE l.landed > {HOUR_TS.format(c='f.event_date_hour')} + INTERVAL 3 HOUR
+      AND (l.feed = cur.feed AND l.h = f.event_date_hour
+           OR l.feed = 'quota_records' AND l.h BETWEEN {shift('f.event_date_hour', -1)} AND {shift('f.event_date_hour', 1)}))
+)
+SELECT {PAIR_DATA}, {audit(REPORT_RUN_ID, REPORT_LOAD_TS, 'late.step')}, f.event_date_hour, late.tgt AS tgt_tbl_name
+FROM flow_tags f
+JOIN late ON late.region = f.region AND late.hk = f.event_date_hour
+JOIN quota_dedup q ON {BAND}
+ AND q.event_date_hour BETWEEN {shift('f.event_date_hour', -1)} AND {shift('f.event_date_hour', 1)}
+WHERE EXISTS (SELECT 1 FROM landed l WHERE l.feed = late.feed AND l.h = f.event_date_hour)
+  AND EXISTS (SELECT 1 FROM landed l WHERE l.feed = 'quota_records' AND l.h = q.event_date_hour)"""

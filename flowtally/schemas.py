@@ -85,6 +85,9 @@ RUN_RESULTS_SCHEMA = _struct(
     ("rows_affected", L),
 )
 
+# Deliveries of the hourly partitions of the raw feeds, each with all rows of its partition.
+LANDING_SCHEMA = _struct(("table_name", S), ("event_date_hour", S), ("landed_at", T.TimestampNTZType()))
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "flow_records_a": FLOW_SCHEMA,
     "flow_records_b": FLOW_SCHEMA,
@@ -92,6 +95,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "load_cursors": CURSOR_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
     "run_results": RUN_RESULTS_SCHEMA,
+    "feed_landings": LANDING_SCHEMA,
 }
 
 FLOW_COLUMNS = FLOW_SCHEMA.fieldNames()

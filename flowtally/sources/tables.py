@@ -45,6 +45,29 @@ def check_schema(actual: T.StructType, declared: T.StructType, table: str, parti
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+def every_file_complete(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read Parquet so that a file without one of the declared columns fails the query and is named.
+
+    Spark fills such a column with its default value. Here that is a mark made for this read, which the
+    scan itself looks for: a text no feed holds, or a negative number no volume or port reaches. So
+    every file is checked where its rows are read, for the columns that the query uses.
+    """
+    mark = uuid.uuid4()
+    marks = {T.StringType(): f"missing {mark}", T.LongType(): -(2**62) - mark.int % 2**61, T.IntegerType(): -(2**30) - mark.int % 2**29}
+    fields, columns = [], []
+    for field in schema:
+        column = F.col(field.name)
+        if field.dataType in marks:
+            value = marks[field.dataType]
+            default = f"'{value}'" if isinstance(value, str) else str(value)
+            field = T.StructField(field.name, field.dataType, True, {"CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default})
+            error = F.raise_error(F.concat(F.lit(f"missing column {field.name} in "), F.col("_metadata.file_path")))
+            column = F.when(column == value, error).otherwise(column).alias(field.name)
+        fields.append(field)
+        columns.append(column)
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*columns)
+
+
 def read_parquet(
     spark: SparkSession,
     path: str,
@@ -57,11 +80,11 @@ def read_parquet(
 
     `check` compares the declared schema with the one Spark infers from the files: one footer,
     or with `all_files` every footer merged (a distributed job on large tables), so a file with
-    a conflicting type fails the read. A column that disagrees only because it is a partition
+    a conflicting type fails the read, and one that lacks a column fails when it is read. A column that disagrees only because it is a partition
     directory (`name=value`, whose values Spark would type as dates or numbers) is accepted; one
     sample file path, read by a one-row job, tells which columns are directories.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = every_file_complete(spark, path, schema) if check and all_files else spark.read.schema(schema).parquet(path)
     if not check:
         return df
     try:
@@ -74,7 +97,7 @@ def read_parquet(
     try:
         check_schema(inferred, schema, name)
     except SchemaMismatch:
-        sample = df.select(F.input_file_name().alias("f")).limit(1).first()
+        sample = spark.read.schema(schema).parquet(path).select(F.input_file_name().alias("f")).limit(1).first()
         partition_cols = {seg.split("=", 1)[0] for seg in sample["f"].split("/") if "=" in seg} if sample else set()
         check_schema(inferred, schema, name, partition_cols)
     return df
@@ -85,10 +108,11 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True, al
     return read_parquet(spark, table_path(root, name), RAW_SCHEMAS[name], check=check, all_files=all_files, table=name)
 
 
-def staging_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame unchanged under a view name for SQL users."""
-    df.createOrReplaceTempView(name)
-    return df
+def staging_view(spark: SparkSession, root: str, name: str, view: str) -> str:
+    """Expose a raw table unchanged as a view of the catalog, for SQL users; returns the view's name."""
+    columns = ", ".join(f"`{c}`" for c in read_table(spark, root, name).columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{table_path(root, name)}`")
+    return view
 
 
 def inline_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: T.StructType) -> DataFrame:
@@ -138,14 +162,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_to_table(df: DataFrame, table: str, fmt: str = "parquet", partition_cols: Sequence[str] = ()) -> None:
-    """Append to a catalog table in the given format (Parquet unless the catalog provides another)."""
-    writer = df.write.format(fmt).mode("append")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.saveAsTable(table)
-
-
 def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace a whole table with a result."""
     writer = rebalanced(df, partition_cols).write.mode("overwrite")
@@ -154,9 +170,15 @@ def overwrite(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def insert_select(df: DataFrame, columns: Sequence[str], path: str) -> None:
-    """Append a result by position under the target's column order."""
-    df.select(*columns).write.mode("append").parquet(path)
+def insert_select(df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> int:
+    """Append a result to a catalog table and return its number of rows.
+
+    Inserts go by position, and the table stores its partition columns last, so the result is first
+    brought into the stored order by name.
+    """
+    stored = df.sparkSession.table(table).columns
+    rows, _ = write_observed(lambda d: d.write.insertInto(table), rebalanced(df.select(*stored), partition_cols))
+    return rows
 
 
 def partition_values(spark: SparkSession, path: str, schema: T.StructType, column: str, values: Iterable[str]) -> set[str]:
@@ -259,6 +281,29 @@ def replace_batch(df: DataFrame, path: str, schema: T.StructType, column: str, b
     return rows
 
 
+def replace_range(
+    df: DataFrame, path: str, schema: T.StructType, column: str, first: str, last: str, batch_col: str, batch: str
+) -> int:
+    """Make the partitions `first..last` of such a table hold exactly `df`, whatever batches they had.
+
+    The rows become batch `batch`; then the range's other batches are emptied. Values outside the range
+    stay untouched, and so do rows without a value. Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    table = try_read(spark, path, schema)
+    existing = set()
+    if table is not None:
+        existing = {tuple(r) for r in table.where(F.col(column).between(first, last)).select(column, batch_col).distinct().collect()}
+
+    def write(d: DataFrame) -> None:
+        d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column, batch_col).parquet(path)
+
+    rows, written = write_observed(write, rebalanced(df.withColumn(batch_col, F.lit(batch)), [column]), column)
+    stale = existing - {(value, batch) for value in written}
+    _clear(spark, path, schema, [column, batch_col], [(_partition_dir(column, v), _partition_dir(batch_col, b)) for v, b in stale])
+    return rows
+
+
 def _clear(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str], dirs: list[tuple[str, ...]]) -> None:
     """Overwrite the given partition directories of a job-owned table with an empty result."""
     if not dirs:

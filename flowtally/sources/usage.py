@@ -45,5 +45,9 @@ class UsageTables:
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
+    def feed_landings(self) -> DataFrame:
+        """When each delivery of an hourly partition of the raw feeds landed."""
+        return self.read("feed_landings")
+
     def run_results(self) -> DataFrame:
         return self.read("run_results")

@@ -22,6 +22,9 @@ UNION_STEP = "model.usage_mart.flow_quota_union"
 DAILY_TARGET = "processed_target.flow_quota_daily"
 DAILY_STEP = "model.usage_mart.flow_quota_daily"
 
+# Where SQL users find the raw feeds as views.
+STAGING_SCHEMA = "staging"
+
 # Catalog and schema names recorded in the run log for each target.
 DATABASE_NAME = "spark_catalog"
 

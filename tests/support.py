@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ["flow_records_a", "flow_records_b", "quota_records", "load_cursors", "run_log", "run_results"]
+RAW_TABLES = ["flow_records_a", "flow_records_b", "quota_records", "load_cursors", "run_log", "run_results", "feed_landings"]
 
 
 def data_root() -> str:

@@ -99,6 +99,20 @@ def test_schema_mismatch_fails_the_read(spark, tmp_path):
         read_table(spark, str(tmp_path), "flow_records_b", all_files=True)
 
 
+def test_one_file_without_a_column_fails_the_read_and_is_named(spark, tmp_path):
+    """Made-up volumes and ports of -1 and NULL are ordinary values."""
+    path = str(tmp_path / "flow_records_a.parquet")
+    whole = spark.createDataFrame([("s", "20240201000000", None, "a", "c", -1, None, "ip", -1, "l", "10", "2024-02-01--00")], FLOW_SCHEMA).coalesce(1)
+    whole.write.parquet(path)
+    assert read_table(spark, str(tmp_path), "flow_records_a", all_files=True).collect() == whole.collect()
+    for column in ("location", "vol_out", "client_port"):
+        known = {f for f in os.listdir(path)}
+        whole.drop(column).write.mode("append").parquet(path)
+        added = next(f for f in os.listdir(path) if f not in known and f.endswith(".parquet"))
+        with pytest.raises(Exception, match=f"missing column {column} in .*{added}"):
+            read_table(spark, str(tmp_path), "flow_records_a", all_files=True).select(column).collect()
+
+
 def test_partitioned_raw_tables_pass_the_schema_check(spark, tmp_path):
     from pyspark.sql import functions as F
 
