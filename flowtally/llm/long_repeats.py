@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.components import saved
@@ -31,12 +31,13 @@ from flowtally.llm.wordhash import mix
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 64
-INDEX_BYTES = 1 << 17
+GROUP_BYTES = 1 << 17
+_INDEX_BYTES = 1 << 17  # small indexes are faster, so groups share one only up to this size
+_TASK_BYTES = 1 << 23
 _BLOCK_BYTES = 1 << 17
-_INDEXES_IN_TASK = 64
 _PLACE = np.uint64((1 << 24) - 1)
 _OWNER = "doc_id long, fingerprint long"
-_STRETCH_SCHEMA = f"{_OWNER}, start long, windows int, place int, anchor long, digest long"
+_STRETCH_SCHEMA = f"{_OWNER}, stretch long, anchor long, digest long"
 _GROUPED_SCHEMA = f"{_OWNER}, start long, copies long, grp long, low int, high int, place int, body binary"
 _SPAN_SCHEMA = f"{_OWNER}, start long, stop long"
 
@@ -80,6 +81,15 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.nd
             yield first + begin, last + begin, anchors[first] + begin, hashes[anchors[first]].view(np.int64)
 
 
+def _located() -> tuple[Column, Column, Column]:
+    """First byte of a stretch in its text, how many windows it has, and where in it the anchor begins.
+
+    The three make one number, since most of what is shuffled are stretches.
+    """
+    stretch = F.col("stretch")
+    return F.shiftright(stretch, 16), F.shiftright(stretch, 8).bitwiseAND(255), stretch.bitwiseAND(255)
+
+
 def _short_hash(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
 
@@ -91,7 +101,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, anchor, hashes in find_stretches(data, bounds):
             text = np.searchsorted(bounds, first, side="right") - 1
             digests = [_short_hash(raw[a : b + WINDOW_BYTES]) for a, b in zip(first.tolist(), last.tolist())]
-            numbers = [first - bounds[text], (last - first + 1).astype(np.int32), (anchor - first).astype(np.int32), hashes]
+            numbers = [((first - bounds[text]) << 16) | ((last - first + 1) << 8) | (anchor - first), hashes]
             owner = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "fingerprint")]
             yield pa.RecordBatch.from_arrays([*owner, *map(pa.array, numbers), pa.array(digests, pa.int64())], names=[f.split()[0] for f in _STRETCH_SCHEMA.split(", ")])
 
@@ -135,7 +145,7 @@ def _match(bucket: pa.Table) -> pa.Table:
     cuts, held = [0], 0
     begins = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
     for begin, size in zip(begins.tolist(), np.add.reduceat(sizes, begins).tolist()):
-        if held + size > INDEX_BYTES and held:
+        if held + size > _INDEX_BYTES and held:
             cuts.append(begin)
             held = 0
         held += size
@@ -159,16 +169,16 @@ def _of_texts(documents: DataFrame, table: DataFrame, column: str, how: str) ->
     return documents.join(table, same, how).select("doc_id", "fingerprint", "text", column)
 
 
-def _matched_spans(grouped: DataFrame, index_bytes: int) -> DataFrame:
+def _matched_spans(grouped: DataFrame, group_bytes: int) -> DataFrame:
     """Repeated windows among stretches of the same group, as spans of their texts."""
     spans = []
     while True:
         sizes = saved(grouped.groupBy("grp").agg(F.count("*").alias("members"), F.sum(F.length("body")).alias("bytes")).where("members > 1"), "group-sizes")
-        small = sizes.where(F.col("bytes") <= index_bytes)
-        tasks = 1 + (small.agg(F.sum("bytes")).first()[0] or 0) // (_INDEXES_IN_TASK * INDEX_BYTES)
+        small = sizes.where(F.col("bytes") <= group_bytes)
+        tasks = 1 + (small.agg(F.sum("bytes")).first()[0] or 0) // _TASK_BYTES
         ready = grouped.join(small, "grp", "left_semi").withColumn("bucket", F.pmod(F.xxhash64("grp"), F.lit(tasks)))
         spans.append(saved(ready.groupBy("bucket").applyInArrow(_match, _SPAN_SCHEMA), "matched-spans"))
-        large = sizes.where(F.col("bytes") > index_bytes)
+        large = sizes.where(F.col("bytes") > group_bytes)
         if large.isEmpty():
             break
         rest = grouped.join(large, "grp", "left_semi")
@@ -181,20 +191,21 @@ def _matched_spans(grouped: DataFrame, index_bytes: int) -> DataFrame:
     return whole
 
 
-def repeated_spans(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+def repeated_spans(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """doc_id, fingerprint of the text, and all spans (start, stop) of its bytes to remove."""
+    start, windows, place = _located()
     stretches = saved(documents.mapInArrow(_stretches, _STRETCH_SCHEMA), "stretches")
-    member = [F.first(c).alias(c) for c in ("doc_id", "fingerprint", "start", "windows", "place")]
+    member = [F.first(c).alias(c) for c in ("doc_id", "fingerprint", "stretch")]
     classes = saved(stretches.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *member), "stretch-classes")
     equal = stretches.join(classes.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
-    equal = equal.select("doc_id", "fingerprint", "start", (F.col("start") + F.col("windows") + (WINDOW_BYTES - 1)).alias("stop"))
+    equal = equal.select("doc_id", "fingerprint", start.alias("start"), (start + windows + (WINDOW_BYTES - 1)).alias("stop"))
 
     shared = classes.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = classes.join(shared, "anchor", "left_semi").groupBy("doc_id", "fingerprint")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "windows", "place", "copies", "anchor")).alias("wanted"))
+    parts = F.struct(start.alias("start"), windows.alias("windows"), place.alias("place"), "copies", "anchor")
+    wanted = classes.join(shared, "anchor", "left_semi").groupBy("doc_id", "fingerprint").agg(F.collect_list(parts).alias("wanted"))
     bodies = _of_texts(documents, wanted, "wanted", "inner").mapInArrow(_read_bodies, _GROUPED_SCHEMA)
     bodies = saved(bodies.dropDuplicates(["doc_id", "fingerprint", "start"]), "stretch-bodies")  # rows may be repeated
-    return equal.union(_matched_spans(bodies, index_bytes)).groupBy("doc_id", "fingerprint").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return equal.union(_matched_spans(bodies, group_bytes)).groupBy("doc_id", "fingerprint").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def _kept_parts(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, list[bytes]]]:
@@ -230,27 +241,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
 
-def _without_repeats(documents: DataFrame, finish: Callable, schema: str, index_bytes: int) -> DataFrame:
+def _without_repeats(documents: DataFrame, finish: Callable, schema: str, group_bytes: int) -> DataFrame:
     documents = documents.select("doc_id", F.xxhash64("text").alias("fingerprint"), "text")
-    return _of_texts(documents, repeated_spans(documents, index_bytes), "spans", "left").mapInArrow(finish, schema)
+    return _of_texts(documents, repeated_spans(documents, group_bytes), "spans", "left").mapInArrow(finish, schema)
 
 
-def cut_long_repeats(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+def cut_long_repeats(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """doc_id and text of every row without the bytes that lie in a repeated string of WINDOW_BYTES.
 
     Such a string also starts elsewhere, in the same text or another one; strings don't cross texts.
     A letter that loses one of its bytes goes whole. Null texts stay null, rows without a doc_id or with
     a repeated one are treated like any other, and of equal rows each is the repeat of the others.
     """
-    return _without_repeats(documents, _cut, "doc_id long, text string", index_bytes)
+    return _without_repeats(documents, _cut, "doc_id long, text string", group_bytes)
 
 
-def measure_long_repeats(documents: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+def measure_long_repeats(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of every row: what `cut_long_repeats` finds.
 
     The digest covers all bytes left, those of damaged letters too. A null text counts as empty.
     """
-    return _without_repeats(documents, _measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", index_bytes)
+    return _without_repeats(documents, _measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", group_bytes)
 
 
 def long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

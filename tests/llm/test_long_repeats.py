@@ -61,12 +61,12 @@ def expected(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 17, 900])
-def test_removed_bytes_equal_brute_force(spark, index_bytes):
+@pytest.mark.parametrize("group_bytes", [1 << 17, 900])
+def test_removed_bytes_equal_brute_force(spark, group_bytes):
     """A small limit makes most groups too large for an index, so that they are split."""
     rows = made_up_texts()
     documents = spark.createDataFrame([(i, t, 0, "x", "y") for i, t in rows], SCHEMA).repartition(5)
-    found = measure_long_repeats(documents, index_bytes).collect()
+    found = measure_long_repeats(documents, group_bytes).collect()
     assert Counter(map(tuple, found)) == Counter(expected(rows))
 
 
