@@ -11,8 +11,9 @@ Matching statistics of the text say where such strings start. They come from run
   index, together with all others of that anchor.
 
 An anchor with more text than an index takes is split: into windows that begin well before it, and
-those that begin close to it. Either half has more bytes in common, by which it is grouped anew. After
-eight such steps these are whole windows, so copies of one line never meet in one task.
+those that begin close to it. Either half has more bytes in common, by which it is grouped anew, and
+equal halves again count as one class. After eight such steps these are whole windows, so the
+surroundings of a common line never meet in one task.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from flowtally.llm.wordhash import mix
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 64
-GROUP_BYTES = 1 << 17
+GROUP_BYTES = 1 << 20
 _INDEX_BYTES = 1 << 17  # small indexes are faster, so groups share one only up to this size
 _TASK_BYTES = 1 << 23
 _BLOCK_BYTES = 1 << 17
@@ -169,26 +170,27 @@ def _of_texts(documents: DataFrame, table: DataFrame, column: str, how: str) ->
     return documents.join(table, same, how).select("doc_id", "fingerprint", "text", column)
 
 
+def _whole_span(members: DataFrame) -> DataFrame:
+    return members.select("doc_id", "fingerprint", "start", (F.col("start") + F.length("body")).alias("stop"))
+
+
 def _matched_spans(grouped: DataFrame, group_bytes: int) -> DataFrame:
-    """Repeated windows among stretches of the same group, as spans of their texts."""
-    spans = []
+    """Repeated windows among different stretches of the same group, as spans of their texts."""
+    spans = grouped.sparkSession.createDataFrame([], _SPAN_SCHEMA)
     while True:
         sizes = saved(grouped.groupBy("grp").agg(F.count("*").alias("members"), F.sum(F.length("body")).alias("bytes")).where("members > 1"), "group-sizes")
-        small = sizes.where(F.col("bytes") <= group_bytes)
+        small, large = sizes.where(F.col("bytes") <= group_bytes), sizes.where(F.col("bytes") > group_bytes)
         tasks = 1 + (small.agg(F.sum("bytes")).first()[0] or 0) // _TASK_BYTES
         ready = grouped.join(small, "grp", "left_semi").withColumn("bucket", F.pmod(F.xxhash64("grp"), F.lit(tasks)))
-        spans.append(saved(ready.groupBy("bucket").applyInArrow(_match, _SPAN_SCHEMA), "matched-spans"))
-        large = sizes.where(F.col("bytes") > group_bytes)
+        spans = spans.union(saved(ready.groupBy("bucket").applyInArrow(_match, _SPAN_SCHEMA), "matched-spans"))
         if large.isEmpty():
-            break
-        rest = grouped.join(large, "grp", "left_semi")
-        # Groups that can't be split further are copies of one window.
-        spans.append(rest.where("low = high").select("doc_id", "fingerprint", "start", (F.col("start") + WINDOW_BYTES).alias("stop")))
-        grouped = saved(rest.where("low < high").mapInArrow(_split_groups, _GROUPED_SCHEMA), "split-groups")
-    whole = spans[0]
-    for more in spans[1:]:
-        whole = whole.union(more)
-    return whole
+            return spans
+        halves = saved(grouped.join(large, "grp", "left_semi").mapInArrow(_split_groups, _GROUPED_SCHEMA).withColumn("digest", F.xxhash64("body")), "split-groups")
+        member = [F.first(c).alias(c) for c in ("doc_id", "fingerprint", "start", "low", "high", "place", "body")]
+        grouped = saved(halves.groupBy("grp", "digest").agg(F.sum("copies").alias("copies"), *member), "split-classes")
+        equal = grouped.where("copies > 1").select("grp", "digest")
+        spans = spans.union(_whole_span(halves.where("copies = 1").join(equal, ["grp", "digest"], "left_semi")))
+        grouped = grouped.select([field.split()[0] for field in _GROUPED_SCHEMA.split(", ")])
 
 
 def repeated_spans(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:

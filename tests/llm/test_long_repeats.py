@@ -61,7 +61,7 @@ def expected(rows: list[tuple[int | None, str | None]]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("group_bytes", [1 << 17, 900])
+@pytest.mark.parametrize("group_bytes", [1 << 20, 900])
 def test_removed_bytes_equal_brute_force(spark, group_bytes):
     """A small limit makes most groups too large for an index, so that they are split."""
     rows = made_up_texts()
