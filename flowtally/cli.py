@@ -12,13 +12,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.jobs import catchup, repair, replay, steps
+from flowtally.jobs import catchup, repair, replay, step_graph, steps
 from flowtally.plans import cursors, profiles, reports, runlog, usage
 from flowtally.session import build_session
 from flowtally.sources import validate
 from flowtally.streaming import lateness, usage_stream
 
-JOB_MODULES = (usage, profiles, reports, cursors, runlog, validate, steps, catchup, repair, replay, usage_stream, lateness)
+JOB_MODULES = (usage, profiles, reports, cursors, runlog, validate, steps, catchup, repair, replay, step_graph, usage_stream, lateness)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -8,21 +8,22 @@ that stops in between leaves rows that nobody reads, so the next run simply take
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowtally.functions.columns import with_audit
+from flowtally.jobs.step_graph import DataTest, Step, run_steps
 from flowtally.jobs.steps import LoadTime
-from flowtally.jobs.warehouse import StepTimer, Warehouse, logged_step
+from flowtally.jobs.warehouse import Warehouse
 from flowtally.operators.aggregates import union_all
 from flowtally.plans.cursors import cursor_row, read_positions
 from flowtally.plans.usage import consolidated_rows, daily_totals
 from flowtally.schemas import (
-    CONSOLIDATED_COLUMNS,
     CONSOLIDATED_SCHEMA,
     CURSOR_SCHEMA,
-    DAILY_PARTIAL_COLUMNS,
     DAILY_PARTIAL_SCHEMA,
     ENRICHED_SCHEMA,
     RUN_LOG_SCHEMA,
@@ -94,47 +95,62 @@ class CatalogWarehouse(Warehouse):
         insert_select(rows, RUN_LOG_TABLE)
 
 
-def create_staging_views(tables: UsageTables, wh: CatalogWarehouse) -> list[str]:
-    """Expose the raw feeds unchanged as SQL views, `staging.flow_records_a` and so on."""
+def create_staging_view(tables: UsageTables, wh: CatalogWarehouse, name: str) -> str:
+    """Expose a raw feed unchanged as an SQL view, such as `staging.flow_records_a`."""
     wh.create_schema(STAGING_SCHEMA)
-    return [staging_view(tables.spark, tables.root, name, f"{STAGING_SCHEMA}.{name}") for name in STAGED_TABLES]
+    return staging_view(tables.spark, tables.root, name, f"{STAGING_SCHEMA}.{name}")
+
 
+def _hours(after: str, upper: str) -> Column:
+    return (F.col("event_date_hour") > after) & (F.col("event_date_hour") <= upper)
 
-def consolidate_through(wh: CatalogWarehouse, after: str, upper: str, run_id: str, load_ts: LoadTime) -> None:
+
+def consolidate_through(wh: CatalogWarehouse, after: str, upper: str, run_id: str, load_ts: LoadTime) -> int:
     """Append both regions' enriched hours after `after` through `upper` to the consolidated table."""
-    with logged_step(wh, StepTimer(run_id, UNION_STEP, UNION_TARGET)) as result:
-        if after < upper:
-            new = (F.col("event_date_hour") > after) & (F.col("event_date_hour") <= upper)
-            rows = consolidated_rows(union_all([wh.table(target).where(new) for target in REGION_TARGETS.values()]))
-            out = with_audit(rows, run_id, UNION_STEP, load_ts).select(*CONSOLIDATED_COLUMNS)
-            result["rows"] = insert_select(out, UNION_TARGET, ["event_date_hour"])
-            wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, f"{run_id}.{UNION_STEP}"))
+    if after >= upper:
+        return 0
+    rows = consolidated_rows(union_all([wh.table(target).where(_hours(after, upper)) for target in REGION_TARGETS.values()]))
+    written = insert_select(with_audit(rows, run_id, UNION_STEP, load_ts), UNION_TARGET, ["event_date_hour"])
+    wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, f"{run_id}.{UNION_STEP}"))
+    return written
 
 
-def total_through(wh: CatalogWarehouse, after: str, upper: str, run_id: str, load_ts: LoadTime) -> None:
+def total_through(wh: CatalogWarehouse, after: str, upper: str, run_id: str, load_ts: LoadTime) -> int:
     """Append the partial daily totals of the consolidated hours after `after` through `upper`."""
-    with logged_step(wh, StepTimer(run_id, DAILY_STEP, DAILY_TARGET)) as result:
-        if after < upper:
-            new = (F.col("event_date_hour") > after) & (F.col("event_date_hour") <= upper)
-            totals = daily_totals(wh.table(UNION_TARGET).where(new))
-            out = with_audit(totals, run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
-            result["rows"] = insert_select(out, DAILY_TARGET, ["event_date"])
-            wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
+    if after >= upper:
+        return 0
+    totals = daily_totals(wh.table(UNION_TARGET).where(_hours(after, upper)))
+    written = insert_select(with_audit(totals, run_id, DAILY_STEP, load_ts), DAILY_TARGET, ["event_date"])
+    wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
+    return written
 
 
 def run_daily_chain(tables: UsageTables, wh: CatalogWarehouse, run_id: str, load_ts: LoadTime) -> str:
     """Views, consolidation and daily totals up to the hour that both regions have reached.
 
     That hour is returned. The leading region's later hours wait for the next run, so none is skipped
-    or totalled twice. Every target needs a committed hour to start from.
+    or totalled twice. Nothing is totalled while a consolidated row lacks its subscriber. Every target
+    needs a committed hour to start from.
     """
-    timers = [StepTimer(run_id, f"model.usage_mart.{name}", f"{STAGING_SCHEMA}.{name}") for name in STAGED_TABLES]
-    create_staging_views(tables, wh)
-    wh.log(union_all([timer.row(wh.spark, 0) for timer in timers]))
     positions = read_positions(wh.cursors(), [*REGION_TARGETS.values(), UNION_TARGET, DAILY_TARGET])
     if missing := [target for target, hour in positions.items() if hour is None]:
         raise ValueError(f"no committed hour to start from: {', '.join(missing)}")
     upper = min(positions[target] for target in REGION_TARGETS.values())
-    consolidate_through(wh, positions[UNION_TARGET], upper, run_id, load_ts)
-    total_through(wh, positions[DAILY_TARGET], upper, run_id, load_ts)
+
+    def expose(name: str) -> Callable[[dict[str, int]], None]:
+        return lambda result: create_staging_view(tables, wh, name)
+
+    def consolidate(result: dict[str, int]) -> None:
+        result["rows"] = consolidate_through(wh, positions[UNION_TARGET], upper, run_id, load_ts)
+
+    def total(result: dict[str, int]) -> None:
+        result["rows"] = total_through(wh, positions[DAILY_TARGET], upper, run_id, load_ts)
+
+    new_rows = lambda: wh.table(UNION_TARGET).where(_hours(positions[DAILY_TARGET], upper))
+    steps = [Step(f"model.usage_mart.{name}", f"{STAGING_SCHEMA}.{name}", expose(name)) for name in STAGED_TABLES]
+    steps += [
+        Step(UNION_STEP, UNION_TARGET, consolidate, tests=(DataTest("not_null", "msisdn"),), output=new_rows),
+        Step(DAILY_STEP, DAILY_TARGET, total, inputs=(UNION_STEP,)),
+    ]
+    run_steps(wh, run_id, steps)
     return upper

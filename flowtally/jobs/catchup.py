@@ -28,7 +28,7 @@ from flowtally.plans.cursors import read_positions, ready_hours
 from flowtally.schemas import CURSOR_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from flowtally.sources.tables import inline_rows, replace_partitions
 from flowtally.sources.usage import UsageTables
-from flowtally.targets import DEFAULT_START_HOUR, REGION_STEPS, REGION_TARGETS, REPORT_LOAD_TS, REPORT_RUN_ID
+from flowtally.targets import DEFAULT_START_HOUR, REGION_STEPS, REGION_TARGETS, REPORT_LOAD_TS, REPORT_RUN_ID, UNION_STEP, UNION_TARGET
 
 
 @dataclass
@@ -43,6 +43,7 @@ class HourlyCatchup:
     regions: tuple[str, ...] = ("A", "B")
     batches: dict[str, list[str]] = field(default_factory=dict)
     written: dict[str, int] = field(default_factory=dict)
+    failed: dict[str, BaseException] = field(default_factory=dict)
     timers: dict[str, StepTimer] = field(default_factory=dict)
 
     def plan(self) -> dict[str, list[str]]:
@@ -75,32 +76,38 @@ class HourlyCatchup:
             out = enriched_rows(region_hour_pairs(self.tables, region, hours[0], hours[-1]), self.run_id, step, self.load_ts)
             return replace_partitions(out, self.wh.table_path(target), ENRICHED_SCHEMA, "event_date_hour", hours)
 
-        regions = list(self.batches)
-        with ThreadPoolExecutor(max_workers=max(1, len(regions))) as pool:
-            self.written = dict(zip(regions, pool.map(write_region, regions)))
+        with ThreadPoolExecutor(max_workers=max(1, len(self.batches))) as pool:
+            running = {region: pool.submit(write_region, region) for region in self.batches}
+        self.failed = {region: task.exception() for region, task in running.items() if task.exception()}
+        self.written = {region: task.result() for region, task in running.items() if region not in self.failed}
         return self.written
 
     def commit(self) -> None:
-        """Append one cursor row per region that processed hours, at its last batch hour."""
+        """Append one cursor row per region whose hours were written, at its last batch hour."""
         rows = [
             (REGION_TARGETS[r], hours[-1], hours[-1][:10], f"{self.run_id}.{REGION_STEPS[r]}")
             for r, hours in self.batches.items()
-            if hours
+            if hours and r not in self.failed
         ]
         if rows:
             self.wh.commit(inline_rows(self.wh.spark, rows, CURSOR_SCHEMA))
 
     def run(self) -> dict[str, list[str]]:
-        """Plan, write every batch, commit the cursors, consolidate, and log each step."""
+        """Plan, write every batch, commit the cursors, consolidate, and log each step.
+
+        A region that fails keeps its cursor and doesn't hold up the other one. The consolidation, which
+        reads both, is then logged as skipped, and the region's error is raised.
+        """
         self.plan()
-        try:
-            self.write()
-        except Exception:
-            self.wh.log(union_all([self.timers[r].row(self.wh.spark, 0, status="error") for r in self.regions]))
-            raise
+        self.write()
         self.commit()
-        logs = [self.timers[r].row(self.wh.spark, self.written.get(r, 0)) for r in self.regions]
+        status = {r: "error" if r in self.failed else "success" for r in self.regions}
+        logs = [self.timers[r].row(self.wh.spark, self.written.get(r, 0), status=status[r]) for r in self.regions]
+        if self.failed:
+            logs.append(StepTimer(self.run_id, UNION_STEP, UNION_TARGET).row(self.wh.spark, 0, status="skipped"))
         self.wh.log(union_all(logs))
+        for error in self.failed.values():
+            raise error
         positions = read_positions(self.wh.cursors(), [REGION_TARGETS[r] for r in self.regions])
         known = [p for p in positions.values() if p is not None]
         if known and len(known) == len(positions):

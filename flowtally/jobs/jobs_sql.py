@@ -109,3 +109,18 @@ JOIN quota_dedup q ON {BAND}
  AND q.event_date_hour BETWEEN {shift('f.event_date_hour', -1)} AND {shift('f.event_date_hour', 1)}
 WHERE EXISTS (SELECT 1 FROM landed l WHERE l.feed = late.feed AND l.h = f.event_date_hour)
   AND EXISTS (SELECT 1 FROM landed l WHERE l.feed = 'quota_records' AND l.h = q.event_date_hour)"""
+
+
+def _test_sql(table: str, kind: str, column: str) -> str:
+    broken = f"count(*) FILTER ({column} IS NULL)" if kind == "not_null" else f"count({column}) - count(DISTINCT {column})"
+    return (
+        f"SELECT 'test.usage_mart.{kind}_{table}_{column}' AS job_id, '{table}' AS name, 'test' AS resource_type, "
+        f"CASE WHEN {broken} = 0 THEN 'pass' ELSE 'fail' END AS status, CAST({broken} AS INTEGER) AS failing_rows FROM {table}"
+    )
+
+
+FEED_TEST_RESULTS_SQL = " UNION ALL ".join(
+    [_test_sql(t, "not_null", "event_date_hour") for t in ("flow_records_a", "flow_records_b", "quota_records")]
+    + [_test_sql(t, "not_null", "tokenized_msisdn") for t in ("flow_records_a", "flow_records_b")]
+    + [_test_sql("quota_records", "not_null", "reserved_2"), _test_sql("run_log", "not_null", "result_id"), _test_sql("run_log", "unique", "result_id")]
+)

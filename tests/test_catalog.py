@@ -60,7 +60,7 @@ def test_a_lagging_region_loses_no_hour(spark, chain):
     assert volumes(wh.table(DAILY_TARGET)) == {"a": 1210, "b": 1210}
     assert {read_position(wh.cursors(), t) for t in (UNION_TARGET, DAILY_TARGET)} == {hour(3)}
     log = spark.table(RUN_LOG_TABLE).where("invocation_id = 'run1'").select("name", "rows_affected").collect()
-    assert {tuple(r) for r in log} == {("flow_records_a", 0), ("flow_records_b", 0), ("quota_records", 0), ("flow_quota_union", 6), ("flow_quota_daily", 2)}
+    assert {tuple(r) for r in log} == {("flow_records_a", 0), ("flow_records_b", 0), ("quota_records", 0), ("flow_quota_union", 6), ("flow_quota_union", 0), ("flow_quota_daily", 2)}
     parts = {t: [f.name for f in spark.catalog.listColumns(t) if f.isPartition] for t in (UNION_TARGET, DAILY_TARGET, CURSOR_TABLE)}
     assert parts == {UNION_TARGET: ["event_date_hour"], DAILY_TARGET: ["event_date"], CURSOR_TABLE: []}
 
@@ -83,8 +83,19 @@ def test_rows_of_a_stopped_run_are_never_read(spark, chain, monkeypatch, stopped
     assert volumes(wh.table(DAILY_TARGET)) == {"a": 210, "b": 210}
 
 
+def test_a_failed_data_test_keeps_rows_out_of_the_totals(spark, chain):
+    tables, wh = chain
+    enriched = spark.table(REGION_TARGETS["A"]).limit(1).withColumn("msisdn", F.lit(None).cast("string")).withColumn("event_date_hour", F.lit(hour(2)))
+    insert_select(enriched, REGION_TARGETS["A"])
+    run_daily_chain(tables, wh, "run1", LOADED)
+    assert spark.table(DAILY_TARGET).count() == 0 and read_position(wh.cursors(), DAILY_TARGET) == hour(0)
+    log = {r.job_id.split(".")[-1]: (r.resource_type, r.status, r.rows_affected) for r in wh.run_log().where("name in ('flow_quota_union', 'flow_quota_daily')").collect()}
+    assert log == {"flow_quota_union": ("model", "success", 7), "not_null_flow_quota_union_msisdn": ("test", "fail", 1), "flow_quota_daily": ("model", "skipped", 0)}
+
+
 def test_raw_feeds_are_views_for_sql(spark, chain):
-    catalog.create_staging_views(*chain)
+    for name in catalog.STAGED_TABLES:
+        catalog.create_staging_view(*chain, name)
     found = spark.sql("SELECT f.tokenized_msisdn, count(*) AS n FROM staging.flow_records_a f JOIN staging.quota_records q USING (tokenized_msisdn) GROUP BY 1")
     assert [tuple(r) for r in found.collect()] == [("a", 8)]
     assert spark.table("staging.flow_records_b").schema == chain[0].flows("B").schema
