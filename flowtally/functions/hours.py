@@ -129,8 +129,3 @@ def hour_range(first: str, last: str) -> list[str]:
     start, end = hour_key_to_datetime(first), hour_key_to_datetime(last)
     n = int((end - start).total_seconds() // 3600)
     return [(start + timedelta(hours=i)).strftime(HOUR_KEY_PY_FORMAT) for i in range(n + 1)]
-
-
-def hour_count(first: str, last: str) -> int:
-    """Whole hours from one hour key to another."""
-    return int((hour_key_to_datetime(last) - hour_key_to_datetime(first)).total_seconds() // 3600)

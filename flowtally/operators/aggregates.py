@@ -1,7 +1,4 @@
-"""Grouping operators: duplicate removal, grouped sums, global maxima and unions.
-
-All of them are hash aggregations with a map-side partial step, so a hot key or a row repeated
-many times is collapsed before the shuffle and never lands whole in one task.
+"""Grouped sums and unions. The sums combine map-side, so a hot key is collapsed before the shuffle.
 """
 
 from __future__ import annotations
@@ -9,33 +6,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str | Column] | None = None) -> DataFrame:
-    """Each distinct combination of the columns once; NULLs compare equal, strings exactly."""
-    projected = df.select(*columns) if columns is not None else df
-    return projected.distinct()
-
-
 def grouped_sums(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum each measure per key combination. NULL keys form groups; an all-NULL sum is NULL."""
     return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def max_value(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """The global maximum of a column as one row; NULL on empty input."""
-    return df.agg(F.max(column).alias(alias or column))
-
-
 def union_all(dfs: Sequence[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
     """Bag union by column name; duplicates stay."""
     if columns is not None:
         dfs = [d.select(*columns) for d in dfs]
     return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def count_by(df: DataFrame, keys: Sequence[str], alias: str = "rows") -> DataFrame:
-    """Rows per key combination."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))

@@ -6,7 +6,7 @@ Each public function taking `(spark, tables_dir)` is a complete job over the raw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.hours import hour_key_date
@@ -153,9 +153,9 @@ def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.coalesce(F.sum("vol_inc"), F.lit(0)).alias("raw_vol_inc"))
     )
     flows, quota = regional_inputs(tables)
-    pairs = enrich.band_pairs(flows, quota, extra_keys=("region",))
-    enriched = pairs.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
-        F.sum("vol_inc").alias("enriched_vol_inc")
+    counts = enrich.flow_match_counts(flows, quota, extra_keys=("region",))
+    enriched = counts.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
+        F.sum(F.col("vol_inc") * F.col("matches")).alias("enriched_vol_inc")
     )
     result = raw_vol.join(enriched, keys, "left")
     enriched_vol = F.coalesce(F.col("enriched_vol_inc"), F.lit(0)).cast("bigint")
@@ -179,11 +179,14 @@ def quota_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows, quota = regional_inputs(UsageTables(spark, tables_dir))
     counts = enrich.flow_match_counts(flows, quota, extra_keys=("region",))
     keys = quota.select("msisdn", F.col("reserved_2").alias(enrich.TAG)).distinct().withColumn("_known", F.lit(True))
-    tagged = counts.join(keys, ["msisdn", enrich.TAG], "left")
-    return tagged.groupBy("region", hour_key_date("event_date_hour").alias("flow_date")).agg(
-        F.count(F.lit(1)).alias("flow_tags"),
-        F.count(F.when(F.col("_known"), 1)).alias("known_key_tags"),
-        F.count(F.when(F.col("matches") > 0, 1)).alias("matched_tags"),
+    # Counted per key first, so that a subscriber with many flows brings few rows to the join.
+    per_key = counts.groupBy("region", hour_key_date("event_date_hour").alias("flow_date"), "msisdn", enrich.TAG).agg(
+        F.count(F.lit(1)).alias("flow_tags"), F.count(F.when(F.col("matches") > 0, 1)).alias("matched_tags")
+    )
+    return per_key.join(keys, ["msisdn", enrich.TAG], "left").groupBy("region", "flow_date").agg(
+        F.sum("flow_tags").alias("flow_tags"),
+        F.sum(F.when(F.col("_known"), F.col("flow_tags")).otherwise(0)).alias("known_key_tags"),
+        F.sum("matched_tags").alias("matched_tags"),
     )
 
 
@@ -249,3 +252,41 @@ def plan_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = enrich.nearest_quota(tables.all_flows(), enrich.dedup_quota(tables.quota()), extra_keys=("region",))
     keys = ["region", hour_key_date("event_date_hour").alias("flow_date"), "matched", "quota_name", "quota_status"]
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("flows"), F.sum("vol_inc").alias("vol_inc"), F.sum("vol_out").alias("vol_out"))
+
+
+def exhausted_spells(quota: DataFrame) -> DataFrame:
+    """Spells (msisdn, reserved_2, spell_start, spell_end) in which a subscriber's quota was used up.
+
+    `quota` is the output of :func:`flowtally.plans.enrich.dedup_quota`. A spell ends at the next record
+    that is not exhausted; without one `spell_end` is NULL and it goes on.
+    """
+    known = quota.where("msisdn IS NOT NULL AND time_ts IS NOT NULL AND quota_status IS NOT NULL")
+    keys = ["msisdn", "reserved_2"]
+    states = known.groupBy(*keys, "time_ts").agg(F.max(F.col("quota_status") == "exhausted").alias("exhausted"))
+    in_order = Window.partitionBy(*keys).orderBy("time_ts")
+    # Only changes of state are kept, so the row after a spell's start is its end.
+    changes = states.withColumn("before", F.lag("exhausted", 1, False).over(in_order)).where(F.col("exhausted") != F.col("before"))
+    spells = changes.withColumn("spell_end", F.lead("time_ts").over(in_order)).where("exhausted")
+    return spells.select(*keys, F.col("time_ts").alias("spell_start"), "spell_end")
+
+
+def traffic_after_exhaustion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spell without quota, with the traffic of both regions that still flowed under its key.
+
+    Shows what enforcement lets through. Spells and flows meet per day, so that neither a long spell nor
+    a subscriber with much traffic is compared with all of the other side.
+    """
+    flows, quota = regional_inputs(UsageTables(spark, tables_dir))
+    spells = exhausted_spells(quota)
+    used = flows.where("msisdn IS NOT NULL AND timestamp_ts IS NOT NULL").groupBy("msisdn", F.col(enrich.TAG).alias("reserved_2"), "timestamp_ts")
+    used = used.agg(F.count(F.lit(1)).alias("flows"), F.sum("vol_inc").alias("vol_inc"), F.sum("vol_out").alias("vol_out"))
+    last = used.agg(F.max("timestamp_ts")).first()[0]
+    end = F.greatest("spell_start", F.least("spell_end", F.lit(last)))  # NULLs are skipped
+    days = F.sequence(F.to_date("spell_start"), F.to_date(end))
+    keys = ["msisdn", "reserved_2"]
+    met = spells.withColumn("day", F.explode(days)).join(used.withColumn("day", F.to_date("timestamp_ts")), [*keys, "day"])
+    met = met.where((F.col("timestamp_ts") >= F.col("spell_start")) & (F.col("spell_end").isNull() | (F.col("timestamp_ts") < F.col("spell_end"))))
+    traffic = met.groupBy(*keys, "spell_start").agg(*[F.sum(c).alias(c) for c in ("flows", "vol_inc", "vol_out")])
+    return spells.join(traffic, [*keys, "spell_start"], "left").select(
+        *keys, "spell_start", "spell_end", F.coalesce("flows", F.lit(0)).alias("flows"), "vol_inc", "vol_out"
+    )

@@ -233,3 +233,24 @@ SELECT n.region, substr(n.event_date_hour, 1, 10) AS flow_date, c.id IS NOT NULL
 FROM numbered n
 LEFT JOIN nearest c ON c.id = n.id
 GROUP BY ALL"""
+
+TRAFFIC_AFTER_EXHAUSTION_SQL = f"""WITH {FLOWS_CTE},{QUOTA_CTE},
+states AS (
+  SELECT msisdn, reserved_2, time_ts, bool_or(quota_status = 'exhausted') AS exhausted
+  FROM quota_dedup WHERE msisdn IS NOT NULL AND time_ts IS NOT NULL AND quota_status IS NOT NULL GROUP BY ALL
+),
+spells AS (
+  SELECT s.msisdn, s.reserved_2, s.time_ts AS spell_start,
+         (SELECT min(n.time_ts) FROM states n
+          WHERE n.msisdn = s.msisdn AND n.reserved_2 = s.reserved_2 AND n.time_ts > s.time_ts AND NOT n.exhausted) AS spell_end
+  FROM states s
+  WHERE s.exhausted AND NOT coalesce(
+    (SELECT arg_max(p.exhausted, p.time_ts) FROM states p
+     WHERE p.msisdn = s.msisdn AND p.reserved_2 = s.reserved_2 AND p.time_ts < s.time_ts), false)
+)
+SELECT s.msisdn, s.reserved_2, s.spell_start, s.spell_end, count(f.msisdn) AS flows,
+       CAST(sum(f.vol_inc) AS BIGINT) AS vol_inc, CAST(sum(f.vol_out) AS BIGINT) AS vol_out
+FROM spells s
+LEFT JOIN flow_tags f ON f.msisdn = s.msisdn AND f.monitoring_key_tag_exploded = s.reserved_2
+ AND f.timestamp_ts >= s.spell_start AND (s.spell_end IS NULL OR f.timestamp_ts < s.spell_end)
+GROUP BY ALL"""

@@ -25,6 +25,8 @@ PAIRS = [
     ("flowtally.jobs.steps", "flowtally.jobs.jobs_sql"),
     ("flowtally.jobs.catchup", "flowtally.jobs.jobs_sql"),
     ("flowtally.jobs.replay", "flowtally.jobs.jobs_sql"),
+    ("flowtally.jobs.repair", "flowtally.jobs.jobs_sql"),
+    ("flowtally.jobs.step_graph", "flowtally.jobs.jobs_sql"),
     ("flowtally.streaming.usage_stream", "flowtally.streaming.usage_stream_sql"),
     ("flowtally.streaming.lateness", "flowtally.streaming.lateness_sql"),
 ]
