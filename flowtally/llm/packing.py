@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +25,10 @@ SHARD_TOKENS = 4_000_000
 _K1, _B = 1.2, 0.75
 # Where the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+# White space as SPLIT_PATTERN has it, in runs that its engine may not have the stack for.
+_LONG = 100_000
+_LONG_BLANK = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{_LONG},}}")
 _PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -31,7 +36,25 @@ def text_encoder(ranks: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a file of ranks; its end-of-text string in a text is that token."""
     with open(ranks, "rb") as file:
         known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={"<|endoftext|>": len(known)})
+    return tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={END_OF_TEXT: len(known)})
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str, special: bool) -> np.ndarray:
+    """Ids of a whole text; `special` tells whether the end-of-text string in it is that token.
+
+    A very long run of white space is encoded as the one piece that it is, without the pattern.
+    """
+    allowed = {END_OF_TEXT} if special else set()
+    parts, start = [], 0
+    for blank in _LONG_BLANK.finditer(text) if len(text) >= _LONG else ():
+        # The last blank belongs to the word that follows, if one does.
+        last = blank.end() == len(text) or special and text.startswith(END_OF_TEXT, blank.end())
+        end = blank.end() if last else blank.end() - 1
+        parts.append(encoder.encode_to_numpy(text[start : blank.start()], allowed_special=allowed, disallowed_special=()))
+        parts.append(np.array(encoder._encode_single_piece(text[blank.start() : end]), dtype=np.uint32))
+        start = end
+    rest = encoder.encode_to_numpy(text[start:], allowed_special=allowed, disallowed_special=())
+    return np.concatenate([*parts, rest]) if parts else rest
 
 
 class Bm25Index:
@@ -122,7 +145,7 @@ def _pack(ranks: str):
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(END_TOKEN))
+                ids = np.append(token_ids(encoder, text.as_py() or "", special=True), np.uint32(END_TOKEN))
                 doc_ids.append(doc_id)
                 texts.append(ids)
                 held += len(ids)

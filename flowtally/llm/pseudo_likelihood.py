@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.llm.components import saved
-from flowtally.llm.packing import text_encoder
+from flowtally.llm.packing import text_encoder, token_ids
 
 UNITS = 32
 MEMBERS = 256
@@ -46,7 +46,7 @@ def _triple_blocks(ranks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tu
         for row, text in enumerate(batch.column("text")):
             own = (text.as_py() or "").strip(" \t\n\x0b\x0c\r")
             words.append(len(own.encode("utf-8").split()))
-            texts.append(encoder.encode_to_numpy(own, disallowed_special=()))
+            texts.append(token_ids(encoder, own, special=False))
             held += len(texts[-1])
             if held >= _BLOCK_TOKENS or row == batch.num_rows - 1:
                 tokens = np.concatenate([edge, *(part for t in texts for part in (t, edge))]).astype(np.int64)

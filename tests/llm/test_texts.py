@@ -142,6 +142,17 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert sorted(filled)[1:] == [packing.SEQUENCE_TOKENS] * (len(filled) - 1) and max(filled) <= packing.SEQUENCE_TOKENS
 
 
+def test_very_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder = packing.text_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    blank = " " * 1_000_000
+    for text in (blank, f"a{blank}b c", f"a {blank}\n\nb", f"{blank}<|endoftext|>{blank}\n", "\u3000" * 100_001 + "1"):
+        assert packing.token_ids(encoder, text, special=True).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_neighbours_share_rare_terms():
     texts = [np.array(t) for t in ([1, 2, 3, 9], [1, 5, 6, 7], [2, 3, 8, 4], [1, 5, 6, 8], [1, 10, 11, 12], [1, 13, 14, 15])]
     assert packing.Bm25Index(texts).neighbours(1).tolist()[:2] == [1, 3]
