@@ -2,8 +2,8 @@
 
 Texts are split by a byte-level subword vocabulary, so that every word is predicted, however rare.
 A small network sees the tokens before and after a gap and gives each token of the vocabulary a
-probability: that of its group of MEMBERS, times its own within the group. The network learns from
-the counts of all neighbouring triples of the corpus, where they lie: every partition follows the
+probability: that of each branch on the way to it in a tree of three levels, multiplied. So a token
+costs a hundred or two exponentials, not one for each of the vocabulary. The network learns from the counts of all neighbouring triples of the corpus, where they lie: every partition follows the
 slopes of its own triples, and the sums of these changes are brought together between rounds. A
 text's score is the sum of the conditional log-probabilities of its tokens.
 """
@@ -22,7 +22,7 @@ from flowtally.llm.components import saved
 from flowtally.llm.packing import text_encoder, token_ids
 
 UNITS = 32
-MEMBERS = 256
+BRANCHES = (16, 32)  # of the first two levels of the tree; the third has what the vocabulary needs
 ROUNDS = 3
 LEAST_STEPS = 30  # of a partition in a round
 _STEP_TRIPLES = 1 << 16
@@ -72,19 +72,20 @@ def _tokens(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _untrained(token_counts: np.ndarray) -> list[np.ndarray]:
-    """Vectors of the tokens before and after, weights of the groups and of their members.
+    """Vectors of the tokens before and after, and for each level of the tree its nodes' weights.
 
-    The last weight of each group and member counts always; it starts from the token's frequency.
+    The last weight of each branch counts always; it starts from the frequency of the tokens there.
     """
     random = np.random.default_rng(0)
-    groups = -(-len(token_counts) // MEMBERS)
-    frequency = np.full(groups * MEMBERS, 1e-9)
+    shape = (*BRANCHES, -(-len(token_counts) // int(np.prod(BRANCHES))))
+    frequency = np.full(int(np.prod(shape)), 1e-9)
     frequency[: len(token_counts)] = token_counts + 0.01
-    frequency = frequency.reshape(groups, MEMBERS)
-    shapes = [(len(token_counts), UNITS), (len(token_counts), UNITS), (UNITS + 1, groups), (groups, UNITS + 1, MEMBERS)]
-    values = [random.normal(0, 0.3 if i < 2 else 0.1, s).astype(np.float32) for i, s in enumerate(shapes)]
-    values[2][-1] = np.log(frequency.sum(axis=1) / frequency.sum())
-    values[3][:, -1] = np.log(frequency / frequency.sum(axis=1, keepdims=True))
+    values = [random.normal(0, 0.3, (len(token_counts), UNITS)).astype(np.float32) for _ in range(2)]
+    for level in range(len(shape)):
+        branches = frequency.reshape(int(np.prod(shape[:level])), shape[level], -1).sum(axis=2)
+        weights = random.normal(0, 0.1, (len(branches), UNITS + 1, shape[level])).astype(np.float32)
+        weights[:, -1] = np.log(branches / branches.sum(axis=1, keepdims=True))
+        values.append(weights)
     return values
 
 
@@ -94,64 +95,63 @@ def _hidden(values: list[np.ndarray], before: np.ndarray, after: np.ndarray) ->
     return hidden
 
 
-def _chances(scores: np.ndarray) -> np.ndarray:
-    """Softmax of each row, in place."""
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+def _choices(values: list[np.ndarray], own: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each level of the tree, the last first: where its weights are, each token's node and its branch there."""
+    for level in range(len(values) - 1, 1, -1):
+        own, branch = np.divmod(own, values[level].shape[2])
+        yield level, own, branch
 
 
-def _log_chance(scores: np.ndarray, right: int | np.ndarray) -> np.ndarray:
-    """Logarithm of the softmax of each row at one place."""
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(scores)), right]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-
-def _runs(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each number that occurs, and where, at most _TOGETHER places at a time."""
-    order = np.argsort(numbers, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1) if len(order) else ():
-        for start in range(0, len(places), _TOGETHER):
-            yield int(numbers[places[0]]), places[start : start + _TOGETHER]
+def _runs(nodes: np.ndarray) -> Iterator[tuple[int, list[slice]]]:
+    """Each of the sorted nodes, and its places, at most _TOGETHER at a time."""
+    cuts = np.flatnonzero(np.r_[True, np.diff(nodes) > 0, True]).tolist() if len(nodes) else []
+    for first, end in zip(cuts, cuts[1:]):
+        yield int(nodes[first]), [slice(i, min(i + _TOGETHER, end)) for i in range(first, end, _TOGETHER)]
 
 
 def log_chances(values: list[np.ndarray], triples: np.ndarray) -> np.ndarray:
     """Log-probability of the own token of each triple between the other two."""
-    before, after, own = _tokens(triples)
-    found = np.empty(len(triples))
-    for group, rows in _runs(own // MEMBERS):
-        hidden = _hidden(values, before[rows], after[rows])
-        found[rows] = _log_chance(hidden @ values[2], group) + _log_chance(hidden @ values[3][group], own[rows] % MEMBERS)
+    found = np.zeros(len(triples))
+    order = np.argsort(_tokens(triples)[2], kind="stable")
+    for start in range(0, len(order), _STEP_TRIPLES):
+        rows = order[start : start + _STEP_TRIPLES]
+        before, after, own = _tokens(triples[rows])
+        hidden, sums = _hidden(values, before, after), np.zeros(len(rows))
+        for level, nodes, branch in _choices(values, own):
+            for node, runs in _runs(nodes):
+                for run in runs:
+                    scores = values[level][node].T @ hidden[run].T
+                    scores -= scores.max(axis=0)
+                    right = scores[branch[run], np.arange(scores.shape[1])]
+                    sums[run] += right - np.log(np.exp(scores, out=scores).sum(axis=0))
+        found[rows] = sums
     return found
 
 
 def _step(values: list[np.ndarray], squares: list[np.ndarray], triples: np.ndarray, weight: np.ndarray) -> None:
     """Moves the values down the slope of the weighted triples; steps shrink with the slopes so far."""
 
-    def move(which: int, place: int | slice | np.ndarray, slope: np.ndarray) -> None:
+    def move(which: int, place: int | np.ndarray, slope: np.ndarray) -> None:
         squares[which][place] += slope**2
         values[which][place] -= _RATE * slope / np.sqrt(squares[which][place])
 
-    def wrong(hidden: np.ndarray, weights: np.ndarray, right: int | np.ndarray, share: np.ndarray) -> np.ndarray:
-        chances = _chances(hidden @ weights)
-        chances[np.arange(len(hidden)), right] -= 1
-        chances *= share
-        return chances
-
-    before, after, own = _tokens(triples)
-    share = (weight / weight.sum()).astype(np.float32)[:, None]
+    order = np.argsort(_tokens(triples)[2], kind="stable")
+    before, after, own = _tokens(triples[order])
+    share = (weight[order] / weight.sum()).astype(np.float32)
     hidden = _hidden(values, before, after)
-    back, of_groups = np.empty_like(hidden), np.zeros_like(values[2])
-    for group, rows in _runs(own // MEMBERS):
-        near = hidden[rows]
-        off = wrong(near, values[2], group, share[rows])
-        within = wrong(near, values[3][group], own[rows] % MEMBERS, share[rows])
-        back[rows] = off @ values[2].T + within @ values[3][group].T
-        of_groups += near.T @ off
-        move(3, group, near.T @ within)
-    move(2, slice(None), of_groups)
+    back = np.zeros_like(hidden)
+    for level, nodes, branch in _choices(values, own):
+        for node, runs in _runs(nodes):
+            weights, slope = values[level][node], 0
+            for run in runs:
+                wrong = weights.T @ hidden[run].T
+                wrong -= wrong.max(axis=0)
+                np.exp(wrong, out=wrong)
+                wrong *= share[run] / wrong.sum(axis=0)
+                wrong[branch[run], np.arange(wrong.shape[1])] -= share[run]
+                back[run] += (weights @ wrong).T
+                slope = slope + (wrong @ hidden[run]).T
+            move(level, node, slope)
     back = (back * (1 - hidden**2))[:, :-1]
     for which, tokens in enumerate((before, after)):
         order = np.argsort(tokens, kind="stable")
@@ -176,13 +176,14 @@ def _learn(values: list[np.ndarray], seed: int):
         own = [v.astype(np.float32) for v in sent]
         squares = [np.full_like(v, _FIRST_SLOPE**2) for v in own]
         steps = max(LEAST_STEPS, -(-len(triples) // _STEP_TRIPLES))
-        # A frequent triple has a share in every step, any other is whole in one.
-        often = counts >= steps
-        rare = np.random.default_rng(seed).permutation(np.flatnonzero(~often))
-        for part in np.array_split(rare, steps):
-            rows = np.concatenate([np.flatnonzero(often), part])
-            if len(rows):
-                _step(own, squares, triples[rows], np.where(often[rows], counts[rows] / steps, counts[rows]))
+        # A frequent triple is spread over several steps, so that it doesn't outweigh the others of one.
+        times = np.clip(-(-counts // steps), 1, steps)
+        rows = np.repeat(np.arange(len(triples)), times)
+        nth = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
+        step = (np.random.default_rng(seed).integers(0, steps, len(triples))[rows] + nth) % steps
+        for part in np.split(rows[np.argsort(step, kind="stable")], np.cumsum(np.bincount(step, minlength=steps))[:-1]):
+            if len(part):
+                _step(own, squares, triples[part], counts[part] / times[part])
         change = np.concatenate([(a - b).ravel() for a, b in zip(own, sent)]).astype(np.float16)
         parts = [p.tobytes() for p in np.array_split(change, _PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "change"])

@@ -224,6 +224,22 @@ def test_texts_like_the_corpus_are_likelier(spark):
     assert scores[0].log_likelihood == pytest.approx(120 * scores[0].mean_log_likelihood)
 
 
+def test_chances_multiply_plain_softmaxes_down_the_tree():
+    vocabulary = 1300
+    values = pseudo_likelihood._untrained(np.arange(vocabulary) % 7)
+    own = np.random.default_rng(1).permutation(vocabulary)
+    found = pseudo_likelihood.log_chances(values, (5 << 21 | 9) << 21 | own)
+    hidden = np.append(np.tanh(values[0][5] + values[1][9]), 1).astype(np.float64)
+    softmax = lambda scores: np.exp(scores) / np.exp(scores).sum()
+    first, second, third = (w.shape[2] for w in values[2:])
+    for token, chance in zip(own.tolist(), found.tolist()):
+        inner, last = divmod(token, third)
+        outer, middle = divmod(inner, second)
+        expected = softmax(hidden @ values[2][0])[outer] * softmax(hidden @ values[3][outer])[middle] * softmax(hidden @ values[4][inner])[last]
+        assert chance == pytest.approx(np.log(expected), abs=1e-4)
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_rare_words_are_told_apart(spark):
     """Words that occur once or twice count by their letters, not by their length; the texts are made up."""
     random.seed(6)
