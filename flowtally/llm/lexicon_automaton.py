@@ -22,7 +22,7 @@ class LexiconAutomaton:
 
     def __init__(self, entries: Iterable[tuple[str, bool, int]]):
         self._children: list[dict[str, int]] = [{}]
-        self._ends: list[tuple[int, bool, int] | None] = [None]
+        self._ends: list[list[tuple[int, bool, int]]] = [[]]
         self._room: list[int] = [0]  # most edits any entry at or below the node allows
         for number, (term, is_stem, edits) in enumerate(entries):
             node = 0
@@ -31,11 +31,11 @@ class LexiconAutomaton:
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
-                    self._ends.append(None)
+                    self._ends.append([])
                     self._room.append(0)
                 node = self._children[node][letter]
                 self._room[node] = max(self._room[node], edits)
-            self._ends[node] = (number, is_stem, edits)
+            self._ends[node].append((number, is_stem, edits))
         self._reset()
 
     def _reset(self) -> None:
@@ -63,7 +63,7 @@ class LexiconAutomaton:
             self._numbers[key] = len(self._states)
             self._states.append(alive)
             self._moves.append({})
-            found = [(spent, self._ends[n]) for n, spent in alive.items() if self._ends[n] and spent <= self._ends[n][2]]
+            found = [(spent, end) for n, spent in alive.items() for end in self._ends[n] if spent <= end[2]]
             self._matches.append(min(((spent, end[0]) for spent, end in found), default=None))
             self._stems.append(min(((spent, end[0]) for spent, end in found if end[1]), default=None))
         return self._numbers[key]

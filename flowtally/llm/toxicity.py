@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from flowtally.llm.wordhash import WordBlock, text_blocks
 
 TRAINING_ROWS = 20_000
 TOXIC_ROWS = 4_000  # of them, toxic ones whose terms are compared with each other
-LEXICON_TERMS = 4_000
+_TOGETHER = 4_096  # terms compared at once
 THRESHOLD = 0.7
 CONTEXT_WORDS = 8
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -101,17 +102,25 @@ def _telling(found: list[list[int]], terms: int, enough: int) -> list[int]:
     if half of their terms agree. A term that `enough` of the others hold is no accident; one of
     fewer has to explain two texts that no term so far does.
     """
-    holds = np.zeros((len(found), terms), dtype=np.float32)
-    for row, numbers in enumerate(found):
-        holds[row, numbers] = 1
-    common, size = holds @ holds.T, holds.sum(axis=1)
+    common = np.zeros((len(found), len(found)), dtype=np.float32)
+    for low in range(0, terms, _TOGETHER):
+        holds = np.zeros((len(found), _TOGETHER), dtype=np.float32)
+        for row, numbers in enumerate(found):
+            holds[row, [n - low for n in numbers if low <= n < low + _TOGETHER]] = 1
+        common += holds @ holds.T
+    size = np.diag(common)
     copies = np.tril((common >= 5) & (2 * common >= np.maximum(size, size[:, None])), -1).any(axis=1)
-    holds = holds[~copies] > 0
-    chosen = [int(t) for t in np.argsort(-holds.sum(axis=0), kind="stable") if holds[:, t].sum() >= enough]
-    holds = holds[~holds[:, chosen].any(axis=1)]
-    while holds.size and holds.sum(axis=0).max() >= 2:
-        chosen.append(int(holds.sum(axis=0).argmax()))
-        holds = holds[~holds[:, chosen[-1]]]
+    texts = [set(numbers) for numbers, copy in zip(found, copies) if not copy]
+    held = Counter(n for numbers in texts for n in numbers)
+    chosen = sorted((t for t, count in held.items() if count >= enough), key=lambda t: (-held[t], t))
+    texts = [numbers for numbers in texts if numbers.isdisjoint(chosen)]
+    held = Counter(n for numbers in texts for n in numbers)
+    while held and held[best := min(held, key=lambda t: (-held[t], t))] >= 2:
+        chosen.append(best)
+        for numbers in texts:
+            if best in numbers:
+                held.subtract(numbers)
+        texts = [numbers for numbers in texts if best not in numbers]
     return chosen
 
 
@@ -133,18 +142,19 @@ def _near_words(entries: list[tuple[str, bool, int]]):
     return find
 
 
-def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> list[Term]:
-    """Terms and stems that give toxic texts away, at most LEXICON_TERMS of them.
+def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, toxic_rows: int = TOXIC_ROWS) -> list[Term]:
+    """Terms and stems that give toxic texts away.
 
     Learned from at most `training_rows` labelled documents outside the held-out third, picked by a
-    hash of their id; rows without a label are passed over. Without toxic examples it is empty.
+    hash of their id; rows without a label are passed over. Which terms tell is decided on at most
+    `toxic_rows` of the toxic ones, picked by a hash of the text. Without toxic examples it is empty.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id")))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_rows).dropDuplicates(["doc_id"])
     texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id").select("text", "toxic").persist()
     words = (
         texts.mapInArrow(_count_words, "word string, toxic long, clean long")
-        .where("length(word) between 3 and 40").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
+        .where("word <> ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
     )
     stems = (
         words.withColumn("term", F.explode(F.expr("transform(sequence(4, greatest(4, least(8, length(word)))), n -> left(word, n))")))
@@ -152,9 +162,10 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, training_rows: int =
         .where("forms >= 3").select("term", F.lit(True).alias("is_stem"), "toxic", "clean")
     )
     candidates = words.select(F.col("word").alias("term"), F.lit(False).alias("is_stem"), "toxic", "clean").unionByName(stems)
-    pure = candidates.where("toxic >= 2 and toxic >= 20 * clean").orderBy(F.desc("toxic"), F.desc("is_stem"), "term").limit(LEXICON_TERMS).collect()
+    pure = candidates.where("toxic >= 2 and toxic >= 20 * clean").orderBy(F.desc("toxic"), F.desc("is_stem"), "term").collect()
     entries = [(r.term, r.is_stem, int(len(r.term) >= 5 and not r.is_stem)) for r in pure]
-    found = texts.where("toxic = 1").select("text").limit(TOXIC_ROWS).mapInArrow(_find_terms(entries), "entries array<int>").collect() if pure else []
+    abusive_texts = texts.where("toxic = 1").select("text").orderBy(F.xxhash64("text"), "text").limit(toxic_rows)
+    found = abusive_texts.mapInArrow(_find_terms(entries), "entries array<int>").collect() if pure else []
     # As many toxic texts in a row as chance would give none of the words.
     share = texts.agg(F.avg("toxic")).first()[0] or 0.5
     enough = max(3, math.ceil(math.log(words.count() + 2) / -math.log(min(share, 0.5))))

@@ -174,6 +174,28 @@ def test_automaton_matches_within_one_edit_and_by_stem():
     }
 
 
+def test_automaton_equals_plain_edit_distance():
+    """Words of three letters, so that terms, stems and words often coincide."""
+    random.seed(9)
+    invent = lambda low, high: "".join(random.choice("abc") for _ in range(random.randint(low, high)))
+    entries = [(invent(2, 6), random.random() < 0.4, random.randint(0, 1)) for _ in range(25)]
+    entries += [("cabba", True, 0), ("cabba", False, 1)]
+
+    def distances(term, word):
+        """Edit distance of the term to each beginning of the word."""
+        row = list(range(len(word) + 1))
+        for i, letter in enumerate(term, 1):
+            last, row = row, [i]
+            for j, other in enumerate(word, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (letter != other)))
+        return row
+
+    automaton = LexiconAutomaton(entries)
+    for word in ["", "cabba", "cabb", *(invent(1, 9) for _ in range(3000))]:
+        closest = [(min(d) if stem else d[-1], n) for n, (term, stem, _) in enumerate(entries) for d in [distances(term, word)]]
+        assert automaton.match(word) == min(((d, n) for d, n in closest if d <= entries[n][2]), default=None), word
+
+
 def test_toxicity_tells_abuse_from_quotation(spark):
     """The terms and texts are made up for the test."""
     lexicon = [toxicity.Term("grobnik", False, 1, 0.99, 0.8)]
