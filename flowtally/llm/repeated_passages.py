@@ -30,7 +30,7 @@ _EDGES_SCHEMA = f"{_KEYS_SCHEMA}, docs binary, places binary"
 _PATH_SCHEMA = "shard int, doc_id long, start long, words long, source_doc long, source_start long, digest binary"
 
 
-def _edges(block: WordBlock, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _edges(block: WordBlock, doc_ids: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, document and first word (its number in the block) of each edge."""
     whole = np.flatnonzero(block.whole_grams(EDGE_WORDS))
     least = block.grams(ANCHOR_WORDS)
@@ -39,10 +39,37 @@ def _edges(block: WordBlock, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return least[whole], doc_ids[block.first + block.text_of_word()[whole]], whole
 
 
-def _blocks(shard: pa.Table) -> Iterator[tuple[WordBlock, np.ndarray]]:
+def _first_places(shard: pa.Table, doc_ids: np.ndarray) -> np.ndarray:
+    """The place of each text's first word: 0, or beyond the words of the other texts with its id.
+
+    A shard holds all texts of an id, so the order of their letters numbers them alike in every step.
+    """
+    places = np.zeros(len(doc_ids), dtype=np.int64)
+    order = np.argsort(doc_ids, kind="stable")
+    again = doc_ids[order][1:] == doc_ids[order][:-1]
+    texts: dict[int, list[tuple[str, int]]] = {}
+    for row in order[np.r_[again, False] | np.r_[False, again]].tolist() if again.any() else ():
+        texts.setdefault(int(doc_ids[row]), []).append((shard["text"][row].as_py() or "", row))
+    for same in texts.values():
+        place = 0
+        for text, row in sorted(same):
+            places[row] = place
+            place += len(text) + 1
+    return places
+
+
+def _blocks(shard: pa.Table) -> Iterator[tuple[WordBlock, np.ndarray, np.ndarray]]:
+    """Some texts at a time, with the ids and first places of all rows of the shard."""
     doc_ids = shard["doc_id"].to_numpy()
+    first_places = _first_places(shard, doc_ids)
     for block in text_blocks(shard["text"]):
-        yield block, doc_ids
+        yield block, doc_ids, first_places
+
+
+def _places(block: WordBlock, first_places: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where words of the block stand among those of their doc_id."""
+    text = block.text_of_word()[at]
+    return at - block.word_bounds[text] + first_places[block.first + text]
 
 
 def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
@@ -94,14 +121,14 @@ def _received(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 def _report_edges(buckets: int) -> Callable:
     def report(key: tuple[pa.Scalar, ...], shard: pa.Table, anchors: pa.Table) -> pa.Table:
-        blocks = [(*_edges(b, ids), b.grams(EDGE_WORDS), b) for b, ids in _blocks(shard)]
+        blocks = [(*_edges(*b), b[0].grams(EDGE_WORDS), b[0], b[2]) for b in _blocks(shard)]
         shared = np.union1d(_received(anchors, "keys", np.uint64), _shared_within(_joined([b[0] for b in blocks], np.uint64), _joined([b[1] for b in blocks], np.int64)))
         edges, docs, places = [], [], []
-        for anchor, doc, at, grams, block in blocks:
+        for anchor, doc, at, grams, block, first_places in blocks:
             known = _holds(shared, anchor)
             edges.append(grams[at[known]])
             docs.append(doc[known])
-            places.append(at[known] - block.word_bounds[block.text_of_word()[at[known]]])
+            places.append(_places(block, first_places, at[known]))
         edges, docs, places = _joined(edges, np.uint64), _joined(docs, np.int64), _joined(places, np.int64)
         order = np.lexsort((places, docs, edges))
         order = order[np.r_[True, edges[order][1:] != edges[order][:-1]]] if len(order) else order
@@ -144,27 +171,27 @@ def _compact_paths(key: tuple[pa.Scalar, ...], shard: pa.Table, sources: pa.Tabl
     keys, docs, places = _received(sources, "keys", np.uint64), _received(sources, "docs", np.int64), _received(sources, "places", np.int32)
     order = np.argsort(keys, kind="stable")
     keys, docs, places = keys[order], docs[order], places[order].astype(np.int64)
-    blocks = [(*_edges(b, ids), b) for b, ids in _blocks(shard)]
+    blocks = [(*_edges(*b), b[0], b[2]) for b in _blocks(shard)]
     # Edges that only documents of this shard share have their source here.
     local = _shared_within(_joined([b[3].grams(EDGE_WORDS)[b[2]] for b in blocks], np.uint64), _joined([b[1] for b in blocks], np.int64))
-    first_docs, first_places = np.full(len(local), np.iinfo(np.int64).max), np.zeros(len(local), np.int64)
+    local_docs, local_places = np.full(len(local), np.iinfo(np.int64).max), np.zeros(len(local), np.int64)
     found = []
-    for _, doc, at, block in blocks:
+    for _, doc, at, block, first_places in blocks:
         edge = block.grams(EDGE_WORDS)[at]
         known = _holds(local, edge)
-        place = at - block.word_bounds[block.text_of_word()[at]]
+        place = _places(block, first_places, at)
         found.append((np.searchsorted(local, edge[known]), doc[known], place[known]))
     if found:
         number, doc, place = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((place, doc, number))
         order = order[np.r_[True, number[order][1:] != number[order][:-1]]] if len(order) else order
-        first_docs[number[order]], first_places[number[order]] = doc[order], place[order]
+        local_docs[number[order]], local_places[number[order]] = doc[order], place[order]
     rows: list[tuple] = []
-    for _, doc, at, block in blocks:
+    for _, doc, at, block, first_places in blocks:
         edge = block.grams(EDGE_WORDS)[at]
         text = block.text_of_word()[at]
         source, source_place = np.full(len(at), np.iinfo(np.int64).max), np.zeros(len(at), np.int64)
-        for own, own_docs, own_places in ((local, first_docs, first_places), (keys, docs, places)):
+        for own, own_docs, own_places in ((local, local_docs, local_places), (keys, docs, places)):
             known = _holds(own, edge)
             number = np.searchsorted(own, edge[known])
             source[known], source_place[known] = own_docs[number], own_places[number]
@@ -176,9 +203,10 @@ def _compact_paths(key: tuple[pa.Scalar, ...], shard: pa.Table, sources: pa.Tabl
         begin = np.flatnonzero(np.r_[True, ~goes_on])
         end = np.r_[begin[1:], len(at)] - 1
         plain, begins = _plain_words(block)
+        place = _places(block, first_places, at)
         for b, e in zip(begin.tolist(), end.tolist()):
             stop = int(at[e]) + EDGE_WORDS
-            rows.append((int(doc[b]), int(at[b] - block.word_bounds[text[b]]), stop - int(at[b]), int(source[b]), int(source_place[b]), _digest(plain[begins[at[b]] : begins[stop]])))
+            rows.append((int(doc[b]), int(place[b]), stop - int(at[b]), int(source[b]), int(source_place[b]), _digest(plain[begins[at[b]] : begins[stop]])))
     columns = list(zip(*rows)) or [()] * 6
     kinds = [pa.int64()] * 5 + [pa.binary()]
     return pa.table([pa.array([key[0].as_py()] * len(rows), pa.int32()), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=[f.split()[0] for f in _PATH_SCHEMA.split(", ")])
@@ -191,13 +219,13 @@ def _check_sources(shard: pa.Table, paths: pa.Table) -> pa.Table:
         wanted.setdefault(doc_id, []).append(row)
     starts, words, digests = (paths[c].to_pylist() for c in ("source_start", "words", "digest"))
     good = np.zeros(paths.num_rows, dtype=bool)
-    for block, doc_ids in _blocks(shard) if wanted else ():
+    for block, doc_ids, first_places in _blocks(shard) if wanted else ():
         plain, begins = _plain_words(block)
         for text in range(block.texts):
             first, last = int(block.word_bounds[text]), int(block.word_bounds[text + 1])
             for row in wanted.get(int(doc_ids[block.first + text]), ()):
-                start = first + starts[row]
-                good[row] |= start + words[row] <= last and _digest(plain[begins[start] : begins[start + words[row]]]) == digests[row]
+                start = first + starts[row] - int(first_places[block.first + text])
+                good[row] |= first <= start and start + words[row] <= last and _digest(plain[begins[start] : begins[start + words[row]]]) == digests[row]
     return paths.select(["source_doc", "source_start", "words", "digest"]).filter(pa.array(good))
 
 
@@ -206,12 +234,14 @@ def _removed(shard: pa.Table, paths: pa.Table) -> Iterator[tuple[WordBlock, np.n
     spans: dict[int, list[tuple[int, int]]] = {}
     for doc_id, start, words in zip(*(paths[c].to_pylist() for c in ("doc_id", "start", "words"))):
         spans.setdefault(doc_id, []).append((start, start + words))
-    for block, doc_ids in _blocks(shard):
+    for block, doc_ids, first_places in _blocks(shard):
         gone = np.zeros(len(block.starts), dtype=bool)
         for text in range(block.texts) if spans else ():
-            first = int(block.word_bounds[text])
+            first, last = int(block.word_bounds[text]), int(block.word_bounds[text + 1])
+            place = int(first_places[block.first + text])
             for start, stop in spans.get(int(doc_ids[block.first + text]), ()):
-                gone[first + start : first + stop] = True
+                if place <= start and first + stop - place <= last:
+                    gone[first + start - place : first + stop - place] = True
         yield block, gone
 
 
@@ -253,7 +283,8 @@ def _without_repeats(documents: DataFrame, finish: Callable, schema: str) -> Dat
         return F.pmod(F.xxhash64(doc_id), F.lit(2 * buckets)).cast("int").alias("shard")
 
     # One shuffle of the texts serves all steps: Spark reuses it wherever the same table is grouped alike.
-    shards = documents.select(shard_of("doc_id"), "doc_id", "text").groupBy("shard")
+    shards = documents.where("doc_id is not null").select(shard_of("doc_id"), "doc_id", "text").groupBy("shard")
+    nameless = documents.where("doc_id is null").select("doc_id", "text")
     anchors = shards.applyInArrow(_report_anchors(buckets), _KEYS_SCHEMA).groupBy("bucket").applyInArrow(_in_several_shards, "shard int, keys binary")
     edges = shards.cogroup(anchors.groupBy("shard")).applyInArrow(_report_edges(buckets), _EDGES_SCHEMA)
     sources = edges.groupBy("bucket").applyInArrow(_find_sources, "shard int, keys binary, docs binary, places binary")
@@ -262,14 +293,26 @@ def _without_repeats(documents: DataFrame, finish: Callable, schema: str) -> Dat
     sought = paths.select(*where).distinct().select(shard_of("source_doc"), *where)
     verified = shards.cogroup(sought.groupBy("shard")).applyInArrow(_check_sources, "source_doc long, source_start long, words long, digest binary")
     cuts = paths.join(verified, where, "left_semi").select("shard", "doc_id", "start", "words")
-    return shards.cogroup(cuts.groupBy("shard")).applyInArrow(finish, schema)
+    return shards.cogroup(cuts.groupBy("shard")).applyInArrow(finish, schema).union(nameless.mapInArrow(_finish_whole(finish), schema))
+
+
+def _finish_whole(finish: Callable) -> Callable:
+    """Applies `finish` to texts from which nothing is cut."""
+    no_paths = pa.table({name: pa.array([], pa.int64()) for name in ("doc_id", "start", "words")})
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from finish(pa.Table.from_batches([batch]), no_paths).to_batches()
+
+    return whole
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """doc_id and text of every document without the passages that a smaller doc_id has.
 
     A word goes when it lies in 13 consecutive words that also stand in such a document. What is
-    left keeps its white space, and texts without repeats stay as they are, null ones too.
+    left keeps its white space, and texts without repeats stay as they are, null ones too. Texts with
+    the same doc_id cut nothing from each other; those without one stay whole and cut nothing.
     """
     return _without_repeats(documents, _cut_texts, "doc_id long, text string")
 

@@ -61,6 +61,19 @@ def test_repeated_passages_equal_brute_force(documents):
         assert expected[doc_id][1] or cut[doc_id] == text
 
 
+def test_repeated_and_missing_ids_cut_only_what_a_smaller_id_has(spark):
+    """Three texts of one id, each of its own words; later documents quote from them."""
+    invent = lambda name, n: [f"{name}{i}" for i in range(n)]
+    short, long, third, own = invent("s", 20), invent("l", 200), invent("t", 60), invent("o", 100)
+    rows = [(3, long), (3, short), (3, third), (3, short), (None, long), (None, own), (5, own), (7, own[:50] + long[90:130] + short + own[50:]), (8, third[20:50]), (8, own[:30])]
+    table = spark.createDataFrame([(i, " ".join(w), 0, "x") for i, w in rows], SCHEMA)
+    left = repeated_passages.cut_repeats(table).collect()
+    kept = [(3, long), (3, short), (3, third), (3, short), (None, long), (None, own), (5, own), (7, []), (8, []), (8, [])]
+    assert sorted((str(r.doc_id), r.text.split()) for r in left) == sorted((str(i), w) for i, w in kept)
+    measured = repeated_passages.measure_repeats(table).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed) for r in measured) == sorted((str(i), len(w), len(w) - len(k)) for (i, w), (_, k) in zip(rows, kept))
+
+
 def test_near_text_groups_equal_brute_force(documents):
     sets = {i: shingles(t, 5) for i, t in invented_texts().items()}
     linked = lambda a, b: bool(sets[a] and sets[b]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
