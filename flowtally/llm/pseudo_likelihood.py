@@ -34,36 +34,49 @@ _BITS = 21  # of a token in a triple
 _SCORE_SCHEMA = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
 
 
-def _triple_blocks(ranks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Some rows at a time: the rows, the words of each, and for each token its triple and its row.
+def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
+    """doc_id, number of words and tokens (32-bit integers) of every text; a null text has none.
 
-    White space around a text is no part of it. The end-of-text token stands for a text's edges.
+    White space around a text is no part of it.
     """
-    encoder = text_encoder(ranks)
-    edge = np.array([encoder.n_vocab - 1], dtype=np.uint32)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(ranks)
+        for batch in batches:
+            texts = [(text.as_py() or "").strip(" \t\n\x0b\x0c\r") for text in batch.column("text")]
+            words = pa.array([len(text.encode("utf-8").split()) for text in texts], pa.int64())
+            tokens = pa.array([token_ids(encoder, text, special=False).tobytes() for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), words, tokens], names=["doc_id", "n_words", "tokens"])
+
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_words long, tokens binary")
+
+
+def _triple_blocks(edge: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some encoded texts at a time: their rows, and for each token its triple and its row.
+
+    The token `edge` stands for a text's edges.
+    """
+    edges = np.array([edge], dtype=np.uint32)
     for batch in batches:
-        first, held, words, texts = 0, 0, [], []
-        for row, text in enumerate(batch.column("text")):
-            own = (text.as_py() or "").strip(" \t\n\x0b\x0c\r")
-            words.append(len(own.encode("utf-8").split()))
-            texts.append(token_ids(encoder, own, special=False))
+        first, held, texts = 0, 0, []
+        for row, text in enumerate(batch.column("tokens")):
+            texts.append(np.frombuffer(text.as_py(), dtype=np.uint32))
             held += len(texts[-1])
             if held >= _BLOCK_TOKENS or row == batch.num_rows - 1:
-                tokens = np.concatenate([edge, *(part for t in texts for part in (t, edge))]).astype(np.int64)
+                tokens = np.concatenate([edges, *(part for t in texts for part in (t, edges))]).astype(np.int64)
                 triples = (tokens[:-2] << _BITS | tokens[2:]) << _BITS | tokens[1:-1]
-                inside = tokens[1:-1] != edge[0]
-                yield batch.slice(first, len(texts)), np.array(words), triples[inside], np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-                first, held, words, texts = row + 1, 0, [], []
+                yield batch.slice(first, len(texts)), triples[tokens[1:-1] != edge], np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+                first, held, texts = row + 1, 0, []
 
 
-def count_triples(documents: DataFrame, ranks: str) -> DataFrame:
+def count_triples(encoded: DataFrame, edge: int) -> DataFrame:
     """Each triple of neighbouring tokens (before, after, own) in one number, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, triples, _ in _triple_blocks(ranks, batches):
+        for _, triples, _ in _triple_blocks(edge, batches):
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(triples, return_counts=True)], names=["triple", "count"])
 
-    return documents.select("text").mapInArrow(count, "triple long, count long").groupBy("triple").agg(F.sum("count").alias("count"))
+    return encoded.select("tokens").mapInArrow(count, "triple long, count long").groupBy("triple").agg(F.sum("count").alias("count"))
 
 
 def _tokens(triples: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,12 +227,13 @@ def train(triples: DataFrame, vocabulary: int) -> list[np.ndarray]:
     return values
 
 
-def _score(ranks: str, values: list[np.ndarray]):
+def _score(edge: int, values: list[np.ndarray]):
     sent = _halved(values)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = [v.astype(np.float32) for v in sent]
-        for rows, words, triples, row in _triple_blocks(ranks, batches):
+        for rows, triples, row in _triple_blocks(edge, batches):
+            words = rows.column("n_words").to_numpy()
             distinct, which = np.unique(triples, return_inverse=True)
             sums = np.bincount(row, log_chances(values, distinct)[which], len(words))
             mean = pa.array(sums / np.maximum(words, 1), mask=words == 0)
@@ -235,8 +249,11 @@ def score_texts(documents: DataFrame, ranks: str | None = None) -> DataFrame:
     tokenizer's file of ranks on every machine, by default the one in TOKENIZER_DIR.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    values = train(saved(count_triples(documents, ranks), "token-triples"), text_encoder(ranks).n_vocab)
-    return documents.select("doc_id", "text").mapInArrow(_score(ranks, values), _SCORE_SCHEMA)
+    vocabulary = text_encoder(ranks).n_vocab
+    edge = vocabulary - 1  # the end-of-text token
+    encoded = saved(encode_texts(documents, ranks), "text-tokens")
+    values = train(saved(count_triples(encoded, edge), "token-triples"), vocabulary)
+    return encoded.mapInArrow(_score(edge, values), _SCORE_SCHEMA)
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
