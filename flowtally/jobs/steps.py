@@ -54,8 +54,9 @@ def enriched_rows(pairs: DataFrame, run_id: str, step_id: str, load_ts: LoadTime
 
 def region_hour_pairs(tables: UsageTables, region: str, first: str, last: str) -> DataFrame:
     """One region's pairs for flow hours `first..last` (one hour when they are equal)."""
-    flows = enrich.dedup_flows(tables.flows(region))
-    quota = enrich.dedup_quota(tables.quota())
+    by_period = enrich.spans_a_day(first, last)
+    flows = enrich.dedup_flows(tables.flows(region), by_period=by_period)
+    quota = enrich.dedup_quota(tables.quota(), by_period)
     return enrich.band_pairs(flows, quota, first, last)
 
 
