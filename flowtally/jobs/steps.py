@@ -106,10 +106,10 @@ def run_consolidation(
         job_id = f"{run_id}.{UNION_STEP}"
         path = wh.table_path(UNION_TARGET)
         if upper is None:
-            result["rows"] = append_observed(out, path, ["event_date_hour"])
+            result["rows"] = append_observed(out, path, ["event_date_hour"], rebalance=False)
             wh.commit(commit_from_max(wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA), UNION_TARGET, job_id))
         elif upper >= lo:
-            result["rows"] = replace_partitions(out, path, CONSOLIDATED_SCHEMA, "event_date_hour", hour_range(lo, upper))
+            result["rows"] = replace_partitions(out, path, CONSOLIDATED_SCHEMA, "event_date_hour", hour_range(lo, upper), rebalance=False)
             wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, job_id))
     return lo, upper
 
