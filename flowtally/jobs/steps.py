@@ -19,7 +19,7 @@ from flowtally.operators.aggregates import union_all
 from flowtally.plans import enrich
 from flowtally.plans.cursors import commit_from_max, commit_next_hour, cursor_row, read_position, start_position
 from flowtally.plans.runlog import flatten_results
-from flowtally.plans.usage import consolidated_rows, daily_totals
+from flowtally.plans.usage import consolidated_rows, daily_totals, laid_out_by_date
 from flowtally.schemas import (
     CONSOLIDATED_COLUMNS,
     CONSOLIDATED_SCHEMA,
@@ -123,9 +123,9 @@ def write_daily_partials(wh: Warehouse, run_id: str, load_ts: LoadTime, lo: str,
     """
     consolidated = wh.table(UNION_TARGET, CONSOLIDATED_SCHEMA)
     rows = consolidated.where(F.col("event_date_hour").between(lo, upper))
-    out = with_audit(daily_totals(rows), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
+    out = with_audit(daily_totals(laid_out_by_date(rows)), run_id, DAILY_STEP, load_ts).select(*DAILY_PARTIAL_COLUMNS)
     out = out.withColumn("date_folder", F.when(F.col("event_date") != "", F.col("event_date")))
-    return replace_batch(out, wh.table_path(DAILY_TARGET), DAILY_STORED_SCHEMA, "date_folder", "first_hour", lo)
+    return replace_batch(out, wh.table_path(DAILY_TARGET), DAILY_STORED_SCHEMA, "date_folder", "first_hour", lo, rebalance=False)
 
 
 def run_daily(

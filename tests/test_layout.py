@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowtally.plans import enrich
-from flowtally.schemas import FLOW_SCHEMA, QUOTA_SCHEMA
+from flowtally.plans.usage import daily_totals, laid_out_by_date
+from flowtally.schemas import CONSOLIDATED_SCHEMA, FLOW_SCHEMA, QUOTA_SCHEMA
 
 # Made up for the test: repeated rows and tags, no subscriber, a broken hour key, pairs across periods.
 FLOWS = [
@@ -54,3 +56,14 @@ def test_each_feed_is_moved_once_with_the_same_result(spark, no_broadcast, step)
     in_place, by_hour = step(*sides(spark, True)), step(*sides(spark, False))
     assert moves(in_place) == 2
     assert rows(in_place) == rows(by_hour) and in_place.count() > 0
+
+
+def consolidated(spark):
+    pairs = enrich.band_pairs(*sides(spark, True))
+    return pairs.select(*[F.col(f.name) if f.name in pairs.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CONSOLIDATED_SCHEMA])
+
+
+def test_daily_totals_are_summed_where_the_rows_lie(spark):
+    stored = consolidated(spark)
+    assert moves(daily_totals(laid_out_by_date(stored))) - moves(stored) == 1
+    assert rows(daily_totals(laid_out_by_date(stored))) == rows(daily_totals(stored))
