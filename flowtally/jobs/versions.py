@@ -19,7 +19,7 @@ from flowtally.functions.columns import with_audit
 from flowtally.functions.hours import add_hours
 from flowtally.jobs.repair import restated_totals
 from flowtally.jobs.steps import LoadTime
-from flowtally.plans.usage import daily_totals
+from flowtally.plans.usage import daily_totals, laid_out_by_date
 from flowtally.schemas import DAILY_MEASURES, DAILY_PARTIAL_COLUMNS, DAILY_PARTIAL_SCHEMA
 from flowtally.sources.tables import inline_rows, read_back, rebalanced, write_observed
 from flowtally.sources.usage import UsageTables
@@ -51,11 +51,11 @@ class DailyVersions:
     def _stored(self) -> DataFrame:
         return read_back(self.spark, f"{self.root}/rows", STORED_SCHEMA)
 
-    def publish(self, rows: DataFrame, run_id: str, through_hour: str | None, replaced: tuple[str, str] | None = None) -> int:
+    def publish(self, rows: DataFrame, run_id: str, through_hour: str | None, replaced: tuple[str, str] | None = None, rebalance: bool = True) -> int:
         """Make the next version: the latest one and these rows, which take the place of a range of dates.
 
         Without a range they are added. Returns the version's number. If another run has published that
-        number meanwhile, this one fails and changes nothing.
+        number meanwhile, this one fails and changes nothing. Rows already laid out by date need no `rebalance`.
         """
         latest = self.latest()
         number, parts = (1, []) if latest is None else (latest["version"] + 1, [tuple(p) for p in latest["parts"]])
@@ -67,7 +67,7 @@ class DailyVersions:
         def write(d: DataFrame) -> None:
             d.write.mode("append").partitionBy("batch", "date_folder").parquet(f"{self.root}/rows")
 
-        _, dates = write_observed(write, rebalanced(out, ["date_folder"]), "date_folder")
+        _, dates = write_observed(write, rebalanced(out, ["date_folder"]) if rebalance else out, "date_folder")
         parts += [(batch, date) for date in sorted(dates, key=lambda d: d or "")]
         self._announce(number, run_id, through_hour, parts)
         return number
@@ -104,8 +104,8 @@ def publish_daily_run(
     """Publish the partial totals of the hours after the latest version's cursor through `upper`."""
     latest = table.latest()
     lo = start_hour if latest is None or latest["through_hour"] is None else add_hours(latest["through_hour"], 1)
-    totals = daily_totals(consolidated.where(F.col("event_date_hour").between(lo, upper)))
-    return table.publish(with_audit(totals, run_id, DAILY_STEP, load_ts), run_id, upper)
+    totals = daily_totals(laid_out_by_date(consolidated.where(F.col("event_date_hour").between(lo, upper))))
+    return table.publish(with_audit(totals, run_id, DAILY_STEP, load_ts), run_id, upper, rebalance=False)
 
 
 def publish_restatement(table: DailyVersions, tables: UsageTables, first_date: str, last_date: str, run_id: str, load_ts: LoadTime) -> int:
