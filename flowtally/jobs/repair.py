@@ -102,7 +102,8 @@ def restated_totals(tables: UsageTables, first_date: str, last_date: str) -> Dat
     fed = quota.select("event_date_hour").distinct().select(F.explode(enrich.candidate_flow_hours("event_date_hour")).alias("hour"))
     first, last = fed.agg(F.min("hour"), F.max("hour")).first()
     flows = tables.all_flows().where(F.col("event_date_hour").between(first, last))
-    pairs = enrich.band_pairs(enrich.dedup_flows(flows, extra_keys=("region",)), enrich.dedup_quota(quota), extra_keys=("region",))
+    flow_tags = enrich.dedup_flows(flows, extra_keys=("region",), by_period=True)
+    pairs = enrich.band_pairs(flow_tags, enrich.dedup_quota(quota, by_period=True), extra_keys=("region",))
     return daily_totals(pairs)
 
 
