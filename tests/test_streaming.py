@@ -14,6 +14,7 @@ from flowtally.streaming.usage_stream import (
     REGION_PAIR_SCHEMA,
     hot_subscribers,
     pair_stream,
+    pair_writer,
     read_stream,
     run_to_end,
     start_file_sink,
@@ -100,3 +101,29 @@ def test_a_hot_subscriber_is_split_and_survives_a_restart(spark, tmp_path):
     assert run() == ["hot"]
     got = spark.read.schema(REGION_PAIR_SCHEMA).parquet(sink)
     assert got.count() > 400 and rows(got) == rows(batch_pairs(spark, folder).select(*REGION_PAIR_SCHEMA.fieldNames()))
+
+
+def test_a_stream_keeps_only_what_its_watermark_leaves_open(spark, tmp_path):
+    """Ten days arrive at once; then a repeat, a late row, and a record that pairs with an earlier flow."""
+    days = [f"202402{d:02d}" for d in range(1, 11)]
+    flows = [flow("s1", "001000", "10", i, 1, day=d) for i, d in enumerate(days)]
+    records = [quota("s1", f"{d[:4]}-{d[4:6]}-{d[6:]} 00:30:00", "10", 1) for d in days]
+    folder = write_tables(spark, str(tmp_path / "in"), flow_records_a=flows, quota_records=records)
+    sink, ckpt = str(tmp_path / "pairs"), str(tmp_path / "ckpt")
+    run_to_end(start_file_sink(pair_stream(*streams(spark, folder)), sink, ckpt, ["event_date_hour"]))
+    assert spark.read.parquet(sink).count() == 10
+    assert spark.read.parquet(f"{ckpt}/open_rows/0").count() == 2  # the last day's flow and record
+    append_files(spark, folder, flow_records_a=[flows[-1], flows[0]], quota_records=[quota("s1", "2024-02-10 00:40:00", "10", 2)])
+    run_to_end(start_file_sink(pair_stream(*streams(spark, folder)), sink, ckpt, ["event_date_hour"]))
+    assert spark.read.parquet(sink).count() == 11
+
+
+def test_a_batch_that_runs_again_adds_only_what_is_missing(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "in"), flow_records_a=FIRST_A, flow_records_b=FIRST_B, quota_records=FIRST_Q)
+    pairs = batch_pairs(spark, folder).select(*REGION_PAIR_SCHEMA.fieldNames())
+    pairs = pairs.unionByName(pairs)  # pairs can be alike
+    sink = str(tmp_path / "pairs")
+    pair_writer(sink, ["event_date_hour"])(pairs.where("region = 'A'"), 0)  # stopped before it was through
+    for _ in range(2):
+        pair_writer(sink, ["event_date_hour"])(pairs, 0)
+        assert rows(spark.read.schema(REGION_PAIR_SCHEMA).parquet(sink)) == rows(pairs)
