@@ -24,6 +24,7 @@ from flowtally.functions.hours import add_hours, hour_range
 from flowtally.jobs.steps import LoadTime, enriched_rows, region_hour_pairs, run_consolidation, seeded_warehouse
 from flowtally.jobs.warehouse import StepTimer, Warehouse, hours_of
 from flowtally.operators.aggregates import union_all
+from flowtally.plans.enrich import spans_a_day
 from flowtally.plans.cursors import read_positions, ready_hours
 from flowtally.schemas import CURSOR_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from flowtally.sources.tables import inline_rows, replace_partitions
@@ -74,7 +75,7 @@ class HourlyCatchup:
                 return 0
             target, step = REGION_TARGETS[region], REGION_STEPS[region]
             out = enriched_rows(region_hour_pairs(self.tables, region, hours[0], hours[-1]), self.run_id, step, self.load_ts)
-            return replace_partitions(out, self.wh.table_path(target), ENRICHED_SCHEMA, "event_date_hour", hours)
+            return replace_partitions(out, self.wh.table_path(target), ENRICHED_SCHEMA, "event_date_hour", hours, rebalance=not spans_a_day(hours[0], hours[-1]))
 
         with ThreadPoolExecutor(max_workers=max(1, len(self.batches))) as pool:
             running = {region: pool.submit(write_region, region) for region in self.batches}

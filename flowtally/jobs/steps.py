@@ -53,10 +53,13 @@ def enriched_rows(pairs: DataFrame, run_id: str, step_id: str, load_ts: LoadTime
 
 
 def region_hour_pairs(tables: UsageTables, region: str, first: str, last: str) -> DataFrame:
-    """One region's pairs for flow hours `first..last` (one hour when they are equal)."""
+    """One region's pairs for flow hours `first..last` (one hour when they are equal).
+
+    Over a day or more they can be written by hour as they lie.
+    """
     by_period = enrich.spans_a_day(first, last)
-    flows = enrich.dedup_flows(tables.flows(region), by_period=by_period)
-    quota = enrich.dedup_quota(tables.quota(), by_period)
+    flows = enrich.dedup_flows(tables.flows(region), by_period=by_period, for_hours=by_period)
+    quota = enrich.dedup_quota(tables.quota(), by_period, for_hours=by_period)
     return enrich.band_pairs(flows, quota, first, last)
 
 
