@@ -21,7 +21,7 @@ from flowtally.plans.cursors import read_positions, ready_hours
 from flowtally.plans.usage import daily_totals
 from flowtally.schemas import CURSOR_SCHEMA, DAILY_PARTIAL_COLUMNS, DEDUP_FLOW_SCHEMA, DEDUP_QUOTA_SCHEMA
 from flowtally.session import fresh_folder
-from flowtally.sources.tables import append_observed, inline_rows, overwrite
+from flowtally.sources.tables import append_observed, inline_rows, overwrite, rebalanced
 from flowtally.sources.usage import UsageTables
 from flowtally.targets import DEFAULT_START_HOUR, REGION_STEPS, REGION_TARGETS, REPORT_LOAD_TS, REPORT_RUN_ID
 
@@ -34,12 +34,16 @@ def stage_inputs(tables: UsageTables, folder: str, regions: tuple[str, ...]) ->
     """Write the deduplicated flow tags and quota records once, partitioned by hour.
 
     Deduplicating the whole table and then taking one hour equals deduplicating that hour
-    (the hour is one of the compared columns), so each round can read just its partitions.
+    (the hour is one of the compared columns), so each round can read just its partitions. Flows
+    without a subscriber pair with nothing and are left out. A subscriber's rows are written next to
+    each other, which makes them small, in the files and whenever a round moves them.
     """
     flows_path, quota_path = f"{folder}/flow_tags", f"{folder}/quota"
-    flows = enrich.dedup_flows(tables.all_flows(regions), extra_keys=("region",))
-    overwrite(flows, flows_path, ["region", "event_date_hour"])
-    overwrite(enrich.dedup_quota(tables.quota()), quota_path, ["event_date_hour"])
+    known = tables.all_flows(regions).where(F.col("tokenized_msisdn").isNotNull())
+    flows = enrich.dedup_flows(known, extra_keys=("region",), by_period=True, for_hours=True).drop(enrich.PERIOD)
+    overwrite(flows.sortWithinPartitions("region", "event_date_hour", "msisdn"), flows_path, ["region", "event_date_hour"], rebalance=False)
+    quota = rebalanced(enrich.dedup_quota(tables.quota()), ["event_date_hour"])
+    overwrite(quota.sortWithinPartitions("event_date_hour", "msisdn"), quota_path, ["event_date_hour"], rebalance=False)
     return flows_path, quota_path
 
 

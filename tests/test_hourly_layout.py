@@ -1,9 +1,12 @@
-"""Pairs that fill tables partitioned by hour are written as they lie."""
+"""Pairs that fill tables partitioned by hour are written as they lie, and so is what a replay starts from."""
 
 from pyspark.sql import functions as F
 
+from flowtally.jobs.replay import stage_inputs
 from flowtally.plans import enrich
 from flowtally.schemas import FLOW_SCHEMA, QUOTA_SCHEMA
+from flowtally.sources.usage import UsageTables
+from support import tables_dir
 from test_layout import FLOWS, QUOTA, moves, no_broadcast, rows, sides
 
 
@@ -24,3 +27,12 @@ def test_a_place_holds_the_hours_of_one_period(spark):
     places = flows.groupBy(enrich.PERIOD).agg(F.countDistinct(F.substring("event_date_hour", 1, 13)).alias("periods"))
     assert {r["periods"] for r in places.collect()} == {1}
     assert places.count() <= 3 * 3 * enrich.PLACES
+
+
+def test_a_replay_starts_from_every_flow_tag_that_can_pair(spark, tmp_path):
+    tables = UsageTables(spark, tables_dir("odd"))
+    flows, quota = (spark.read.parquet(path) for path in stage_inputs(tables, str(tmp_path), ("A", "B")))
+    expected = enrich.dedup_flows(tables.all_flows(), extra_keys=("region",)).where("msisdn is not null")
+    columns = [F.col(c).cast("string") for c in expected.columns if c != "event_date_hour"]
+    assert rows(flows.select(*columns)) == rows(expected.select(*columns))
+    assert quota.count() == enrich.dedup_quota(tables.quota()).count()
