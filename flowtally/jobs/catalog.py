@@ -20,7 +20,7 @@ from flowtally.jobs.steps import LoadTime
 from flowtally.jobs.warehouse import Warehouse
 from flowtally.operators.aggregates import union_all
 from flowtally.plans.cursors import cursor_row, read_positions
-from flowtally.plans.usage import consolidated_rows, daily_totals
+from flowtally.plans.usage import consolidated_rows, daily_totals, laid_out_by_date
 from flowtally.schemas import (
     CONSOLIDATED_SCHEMA,
     CURSOR_SCHEMA,
@@ -86,7 +86,8 @@ class CatalogWarehouse(Warehouse):
         """A target's committed rows: those of jobs that the cursor history names."""
         jobs = self.cursors().where(F.col("tgt_tbl_name") == target).select(F.col("lst_updtd_job_id").alias("job_id")).distinct()
         rows = self.spark.table(target)
-        return rows.join(jobs, "job_id", "left_semi").select(rows.columns)
+        # One id a commit: few enough to send to the rows, which mostly share one and would meet in one task.
+        return rows.join(F.broadcast(jobs), "job_id", "left_semi").select(rows.columns)
 
     def commit(self, rows: DataFrame) -> None:
         insert_select(rows, CURSOR_TABLE)
@@ -110,7 +111,7 @@ def consolidate_through(wh: CatalogWarehouse, after: str, upper: str, run_id: st
     if after >= upper:
         return 0
     rows = consolidated_rows(union_all([wh.table(target).where(_hours(after, upper)) for target in REGION_TARGETS.values()]))
-    written = insert_select(with_audit(rows, run_id, UNION_STEP, load_ts), UNION_TARGET, ["event_date_hour"])
+    written = insert_select(with_audit(rows, run_id, UNION_STEP, load_ts), UNION_TARGET)  # read hour by hour
     wh.commit(cursor_row(wh.spark, UNION_TARGET, upper, f"{run_id}.{UNION_STEP}"))
     return written
 
@@ -119,8 +120,8 @@ def total_through(wh: CatalogWarehouse, after: str, upper: str, run_id: str, loa
     """Append the partial daily totals of the consolidated hours after `after` through `upper`."""
     if after >= upper:
         return 0
-    totals = daily_totals(wh.table(UNION_TARGET).where(_hours(after, upper)))
-    written = insert_select(with_audit(totals, run_id, DAILY_STEP, load_ts), DAILY_TARGET, ["event_date"])
+    totals = daily_totals(laid_out_by_date(wh.table(UNION_TARGET).where(_hours(after, upper))))
+    written = insert_select(with_audit(totals, run_id, DAILY_STEP, load_ts), DAILY_TARGET)
     wh.commit(cursor_row(wh.spark, DAILY_TARGET, upper, f"{run_id}.{DAILY_STEP}"))
     return written
 
