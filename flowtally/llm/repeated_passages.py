@@ -93,11 +93,20 @@ def _by_bucket(shard: int, buckets: int, keys: np.ndarray, *more: np.ndarray) ->
     return pa.table(columns, names=["bucket", "shard", "keys", "docs", "places"][: len(columns)])
 
 
-def _shared_within(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Sorted anchors that several of the documents have."""
-    order = np.lexsort((docs, anchors))
-    anchors, docs = anchors[order], docs[order]
-    return np.unique(anchors[1:][(anchors[1:] == anchors[:-1]) & (docs[1:] != docs[:-1])])
+def _shared_within(parts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Sorted values that several documents have, of parts that hold values and their documents."""
+    # Neighbours often repeat a value; only what is left and occurs again has to be sorted by document.
+    news = [np.r_[True, (np.diff(values) != 0) | (np.diff(docs) != 0)][: len(values)] for values, docs in parts]
+    parts = [(values[new], docs[new]) for new, (values, docs) in zip(news, parts)]
+    every = _joined([values for values, _ in parts], np.uint64)
+    every.sort()
+    again = every[1:][every[1:] == every[:-1]]
+    held = [_holds(again, values) for values, _ in parts]
+    values = _joined([values[h] for h, (values, _) in zip(held, parts)], np.uint64)
+    docs = _joined([docs[h] for h, (_, docs) in zip(held, parts)], np.int64)
+    order = np.lexsort((docs, values))
+    values, docs = values[order], docs[order]
+    return np.unique(values[1:][(values[1:] == values[:-1]) & (docs[1:] != docs[:-1])])
 
 
 def _report_anchors(buckets: int) -> Callable:
@@ -121,18 +130,22 @@ def _received(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 def _report_edges(buckets: int) -> Callable:
     def report(key: tuple[pa.Scalar, ...], shard: pa.Table, anchors: pa.Table) -> pa.Table:
-        blocks = [(*_edges(*b), b[0].grams(EDGE_WORDS), b[0], b[2]) for b in _blocks(shard)]
-        shared = np.union1d(_received(anchors, "keys", np.uint64), _shared_within(_joined([b[0] for b in blocks], np.uint64), _joined([b[1] for b in blocks], np.int64)))
+        found = []
+        for block, doc_ids, first_places in _blocks(shard):
+            anchor, doc, at = _edges(block, doc_ids, first_places)
+            found.append((anchor, doc, block.grams(EDGE_WORDS)[at], _places(block, first_places, at).astype(np.int32)))
+        shared = np.union1d(_received(anchors, "keys", np.uint64), _shared_within([f[:2] for f in found]))
         edges, docs, places = [], [], []
-        for anchor, doc, at, grams, block, first_places in blocks:
+        while found:  # each part goes as soon as its shared edges are taken
+            anchor, doc, edge, place = found.pop()
             known = _holds(shared, anchor)
-            edges.append(grams[at[known]])
+            edges.append(edge[known])
             docs.append(doc[known])
-            places.append(_places(block, first_places, at[known]))
-        edges, docs, places = _joined(edges, np.uint64), _joined(docs, np.int64), _joined(places, np.int64)
+            places.append(place[known])
+        edges, docs, places = _joined(edges, np.uint64), _joined(docs, np.int64), _joined(places, np.int32)
         order = np.lexsort((places, docs, edges))
         order = order[np.r_[True, edges[order][1:] != edges[order][:-1]]] if len(order) else order
-        return _by_bucket(key[0].as_py(), buckets, edges[order], docs[order], places[order].astype(np.int32))
+        return _by_bucket(key[0].as_py(), buckets, edges[order], docs[order], places[order])
 
     return report
 
@@ -171,26 +184,26 @@ def _compact_paths(key: tuple[pa.Scalar, ...], shard: pa.Table, sources: pa.Tabl
     keys, docs, places = _received(sources, "keys", np.uint64), _received(sources, "docs", np.int64), _received(sources, "places", np.int32)
     order = np.argsort(keys, kind="stable")
     keys, docs, places = keys[order], docs[order], places[order].astype(np.int64)
-    blocks = [(*_edges(*b), b[0], b[2]) for b in _blocks(shard)]
+    parts = []
+    for block, doc_ids, first_places in _blocks(shard):
+        _, doc, at = _edges(block, doc_ids, first_places)
+        parts.append((block.grams(EDGE_WORDS)[at], doc, _places(block, first_places, at).astype(np.int32)))
     # Edges that only documents of this shard share have their source here.
-    local = _shared_within(_joined([b[3].grams(EDGE_WORDS)[b[2]] for b in blocks], np.uint64), _joined([b[1] for b in blocks], np.int64))
+    local = _shared_within([p[:2] for p in parts])
     local_docs, local_places = np.full(len(local), np.iinfo(np.int64).max), np.zeros(len(local), np.int64)
     found = []
-    for _, doc, at, block, first_places in blocks:
-        edge = block.grams(EDGE_WORDS)[at]
+    for edge, doc, place in parts:
         known = _holds(local, edge)
-        place = _places(block, first_places, at)
         found.append((np.searchsorted(local, edge[known]), doc[known], place[known]))
     if found:
         number, doc, place = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((place, doc, number))
         order = order[np.r_[True, number[order][1:] != number[order][:-1]]] if len(order) else order
         local_docs[number[order]], local_places[number[order]] = doc[order], place[order]
-    rows: list[tuple] = []
-    for _, doc, at, block, first_places in blocks:
-        edge = block.grams(EDGE_WORDS)[at]
-        text = block.text_of_word()[at]
-        source, source_place = np.full(len(at), np.iinfo(np.int64).max), np.zeros(len(at), np.int64)
+    del found
+    paths = [_paths_table(key[0].as_py(), *[np.zeros(0, np.int64)] * 5, [])]
+    for (edge, doc, place), (block, _, _) in zip(parts, _blocks(shard)):
+        source, source_place = np.full(len(edge), np.iinfo(np.int64).max), np.zeros(len(edge), np.int64)
         for own, own_docs, own_places in ((local, local_docs, local_places), (keys, docs, places)):
             known = _holds(own, edge)
             number = np.searchsorted(own, edge[known])
@@ -198,18 +211,21 @@ def _compact_paths(key: tuple[pa.Scalar, ...], shard: pa.Table, sources: pa.Tabl
         repeated = np.flatnonzero(source < doc)
         if not len(repeated):
             continue
-        at, text, doc, source, source_place = (x[repeated] for x in (at, text, doc, source, source_place))
+        at = np.flatnonzero(block.whole_grams(EDGE_WORDS))
+        text = block.text_of_word()[at]
+        at, text, doc, place, source, source_place = (x[repeated] for x in (at, text, doc, place, source, source_place))
         goes_on = (np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(source) == 0) & (np.diff(source_place) == 1)
         begin = np.flatnonzero(np.r_[True, ~goes_on])
-        end = np.r_[begin[1:], len(at)] - 1
+        stop = at[np.r_[begin[1:], len(at)] - 1] + EDGE_WORDS
         plain, begins = _plain_words(block)
-        place = _places(block, first_places, at)
-        for b, e in zip(begin.tolist(), end.tolist()):
-            stop = int(at[e]) + EDGE_WORDS
-            rows.append((int(doc[b]), int(place[b]), stop - int(at[b]), int(source[b]), int(source_place[b]), _digest(plain[begins[at[b]] : begins[stop]])))
-    columns = list(zip(*rows)) or [()] * 6
-    kinds = [pa.int64()] * 5 + [pa.binary()]
-    return pa.table([pa.array([key[0].as_py()] * len(rows), pa.int32()), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=[f.split()[0] for f in _PATH_SCHEMA.split(", ")])
+        digests = [_digest(plain[b:e]) for b, e in zip(begins[at[begin]].tolist(), begins[stop].tolist())]
+        paths.append(_paths_table(key[0].as_py(), doc[begin], place[begin], stop - at[begin], source[begin], source_place[begin], digests))
+    return pa.concat_tables(paths)
+
+
+def _paths_table(shard: int, docs: np.ndarray, starts: np.ndarray, words: np.ndarray, sources: np.ndarray, source_starts: np.ndarray, digests: list[bytes]) -> pa.Table:
+    numbers = [pa.array(x, pa.int64()) for x in (docs, starts.astype(np.int64), words, sources, source_starts)]
+    return pa.table([pa.array(np.full(len(docs), shard), pa.int32()), *numbers, pa.array(digests, pa.binary())], names=[f.split()[0] for f in _PATH_SCHEMA.split(", ")])
 
 
 def _check_sources(shard: pa.Table, paths: pa.Table) -> pa.Table:

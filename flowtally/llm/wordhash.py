@@ -1,19 +1,20 @@
 """Words and their 64-bit hashes for whole columns of text at a time, in numpy.
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage
-return. Texts are taken in blocks of a few megabytes (a longer text makes a block of its own), so
-the arrays of a task stay small whatever the length of its column.
+return. Texts are taken in blocks of a megabyte (a longer text makes a block of its own). Hashing takes
+some 40 bytes for each byte of a block, so a task needs little memory whatever the length of its column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -51,7 +52,10 @@ class WordBlock:
     starts: np.ndarray  # where each word begins in data
     ends: np.ndarray
     word_bounds: np.ndarray  # number of the first word of each text; one more entry than texts
-    hashes: np.ndarray
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_words(self.data, self.starts, self.ends)
 
     @property
     def texts(self) -> int:
@@ -66,8 +70,8 @@ class WordBlock:
 
     def whole_grams(self, size: int) -> np.ndarray:
         """For each entry of `grams(size)`, whether all its words lie in one text."""
-        left = np.repeat(self.word_bounds[1:], np.diff(self.word_bounds)) - np.arange(len(self.hashes))
-        return left[: max(len(self.hashes) - size + 1, 0)] >= size
+        left = np.repeat(self.word_bounds[1:], np.diff(self.word_bounds)) - np.arange(len(self.starts))
+        return left[: max(len(self.starts) - size + 1, 0)] >= size
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -127,4 +131,4 @@ def _block(first: int, data: np.ndarray, bounds: np.ndarray, lower: bool) -> Wor
     inner = bounds[(bounds > 0)]
     stops[inner] = inside[inner - 1]
     ends = np.flatnonzero(stops)
-    return WordBlock(first, data, bounds, starts, ends, np.searchsorted(starts, bounds), hash_words(data, starts, ends))
+    return WordBlock(first, data, bounds, starts, ends, np.searchsorted(starts, bounds))
